@@ -67,6 +67,20 @@ DEFAULT_ARTIST = "ミナトリウム"
 DEFAULT_PHRASES = ("チャンネル登録", "高評価", "配信中", "公開中", "コメントしてね")
 
 
+# A word character as Python's Unicode ``\w`` has it.  Java's ``(?U)\w`` also
+# counts combining marks such as the emoji variation selector, which would hide
+# a word boundary after an emoji, so boundaries are spelled as lookarounds.
+_WORD = r"[\p{L}\p{N}_]"
+_NOT_AFTER_WORD = rf"(?<!{_WORD})"
+
+
+def _word_start(text: str) -> str:
+    """The lookaround that ``\b`` stands for just before ``text``."""
+    first = text[:1]
+    is_word = first.isalnum() or first == "_"
+    return _NOT_AFTER_WORD if is_word else rf"(?<={_WORD})"
+
+
 def _literal(text: str) -> str:
     return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"
 
@@ -92,13 +106,12 @@ def clean_light(c: Column | str, artist: str = DEFAULT_ARTIST,
     s = F.regexp_replace(s, r"@[A-Za-z0-9_]+", " ")
     s = F.regexp_replace(s, r"[『【(（][^】』)）]{1,40}[】』)）]", " ")
     if artist:
-        s = F.regexp_replace(
-            s, rf"(?U)\b{_literal(artist)}{WS}*/{WS}*[^ ]+", " ")
+        s = F.regexp_replace(s, rf"{_word_start(artist)}{_literal(artist)}{WS}*/{WS}*[^ ]+", " ")
     if phrases:
         s = F.regexp_replace(s, "|".join(_literal(p) for p in phrases), " ")
     light_mark = r"\p{Nd}{1,2}:\p{Nd}{2}(?::\p{Nd}{2})?"
     s = F.regexp_replace(
-        s, rf"(?U)(?:\b|{WS}){light_mark}(?:{WS}*[-–—~〜]{WS}*{light_mark})?", " ")
+        s, rf"(?:{_NOT_AFTER_WORD}|{WS}){light_mark}(?:{WS}*[-–—~〜]{WS}*{light_mark})?", " ")
     s = F.regexp_replace(s, rf"{WS}+", " ")
     return strip_unicode(s)
 
