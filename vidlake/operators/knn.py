@@ -52,7 +52,7 @@ def _collect_queries(block: DataFrame, match: Sequence[str]) -> dict:
     return out
 
 
-def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None):
+def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None, probe: str | None = None):
     def best(scores, ids, ties, keep):
         """Indices of the best ``keep`` candidates: score, then tie column or id."""
         if len(scores) == 0:
@@ -73,11 +73,18 @@ def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None):
         for pdf in batches:
             if pdf.empty:
                 continue
-            for key, sub in pdf.groupby(list(match), sort=False, dropna=False):
+            by = list(match) + ([probe] if probe else [])
+            for key, sub in pdf.groupby(by, sort=False, dropna=False):
                 key = key if isinstance(key, tuple) else (key,)
-                if key not in queries:
+                group = key[:len(match)]
+                if group not in queries:
                     continue
-                qids, qmat, qnorm = queries[key]
+                qids, qmat, qnorm = queries[group][:3]
+                if probe:
+                    wanted = (queries[group][3] == key[-1]).any(axis=1)
+                    if not wanted.any():
+                        continue
+                    qids, qmat, qnorm = qids[wanted], qmat[wanted], qnorm[wanted]
                 for start in range(0, len(sub), SCORE_BLOCK_ROWS):
                     part = sub.iloc[start:start + SCORE_BLOCK_ROWS]
                     mat = np.vstack([np.asarray(v, dtype=np.float64) for v in part["_vec"].values])
@@ -160,3 +167,82 @@ def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: st
     out = ranked.select(F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(corpus_id), "score",
                         *([tie] if tie else []))
     return out
+
+
+def _probes(centroids: np.ndarray, qmat: np.ndarray, n_probe: int) -> np.ndarray:
+    unit = qmat / np.maximum(np.linalg.norm(qmat, axis=1, keepdims=True), 1e-300)
+    sims = unit @ centroids.T
+    n_probe = min(n_probe, centroids.shape[0])
+    return np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+
+
+def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: str,
+                 match: Sequence[str] = ("encoder",), k: int = 5, n_lists: int | None = None,
+                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10,
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Approximate cosine top-k with an inverted-file index (IVF).
+
+    The unit corpus vectors of each (match, dimension) group are clustered
+    with Spark ML's k-means into ``n_lists`` lists (about the square root of
+    the group size by default).  Each query probes its ``n_probe`` nearest
+    lists (a quarter of them by default) and is scored only against vectors
+    in those lists, inside the corpus scan, so the work per query falls with
+    ``n_probe / n_lists``.  Returned scores are exact cosines of the returned
+    pairs; recall depends on ``n_probe``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    from vidlake.functions.vector import l2_normalize
+
+    match = list(dict.fromkeys([*match, "_dim"]))
+    extra = [m for m in match if m != "_dim"]
+    corpus_rows = corpus.filter(F.col("embedding").isNotNull()).select(
+        F.col(corpus_id).alias("_cid"), F.col("embedding").alias("_vec"), F.size("embedding").alias("_dim"),
+        *extra, l2_norm("embedding").alias("_n")).filter(F.col("_n") > 0)
+    groups = corpus_rows.groupBy(*match).agg(F.count(F.lit(1)).alias("n")).collect()
+    assigned, centroids = [], {}
+    for g in groups:
+        key = tuple(g[m] for m in match)
+        lists = n_lists or max(1, min(1024, int(round(math.sqrt(g["n"])))))
+        cond = None
+        for m in match:
+            c = F.col(m) == F.lit(g[m])
+            cond = c if cond is None else cond & c
+        part = corpus_rows.filter(cond).withColumn(
+            "_features", array_to_vector(l2_normalize("_vec", F.col("_n"))))
+        model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
+                       predictionCol="_list").fit(part)
+        centroids[key] = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+        assigned.append(model.transform(part).drop("_features", "_n"))
+    if not assigned:
+        schema = "question_id long, rank int, vec_id long, similarity double"
+        return corpus.sparkSession.createDataFrame([], schema)
+    cand_corpus = assigned[0]
+    for a in assigned[1:]:
+        cand_corpus = cand_corpus.unionByName(a)
+    q = queries.filter(F.col("embedding").isNotNull()).select(
+        F.col(query_id).alias("_qid"), F.col("embedding").alias("_qvec"), F.size("embedding").alias("_dim"),
+        *extra).filter(l2_norm("_qvec") > 0)
+    schema = T.StructType([T.StructField("_qid", T.LongType()), T.StructField("_cid", T.LongType()),
+                           T.StructField("score", T.DoubleType())])
+    spark = corpus.sparkSession
+    parts = []
+    for block in _query_blocks(q, "_dim", max_broadcast_bytes):
+        collected = _collect_queries(block, match)
+        shipped = {}
+        for key, (ids, mat, norms) in collected.items():
+            if key not in centroids:
+                continue
+            lists = centroids[key].shape[0]
+            probe = n_probe or max(2, math.ceil(lists / 4))
+            shipped[key] = (ids, mat, norms, _probes(centroids[key], mat, probe))
+        bc = spark.sparkContext.broadcast(shipped)
+        parts.append(cand_corpus.mapInPandas(_scorer(bc, match, k, "cosine", None, probe="_list"), schema))
+    cand = parts[0]
+    for p in parts[1:]:
+        cand = cand.unionByName(p)
+    w = Window.partitionBy("_qid").orderBy(F.col("score").desc(), F.col("_cid").asc())
+    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select(F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(corpus_id),
+                         F.col("score").alias("similarity"))

@@ -67,6 +67,12 @@ def knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return knn(_questions(spark, tables_dir), _vectors(spark, tables_dir), k)
 
 
+def approx_knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Approximate ``k`` nearest comment vectors per question via an inverted-file index."""
+    return K.approx_top_k(_questions(spark, tables_dir), _vectors(spark, tables_dir),
+                          query_id="question_id", corpus_id="vec_id", match=("encoder",), k=k)
+
+
 def retrieve_distinct(questions: DataFrame, vectors: DataFrame, k: int = 8) -> DataFrame:
     """Per question the ``k`` most similar distinct texts among vectors of its length.
 
