@@ -28,6 +28,33 @@ DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 SCORE_BLOCK_ROWS = 4096
 
 
+def _sequential_dot(a: np.ndarray, b: np.ndarray, rowwise: bool = False) -> np.ndarray:
+    """Dot products summed in index order, so a score never depends on how rows were batched.
+
+    ``a @ b.T`` for (n, d) and (m, d); with ``rowwise`` the n dot products of
+    matching rows.  Matrix libraries pick summation orders by shape, which
+    changes the last bits and can flip exact ties between runs.
+    """
+    if rowwise:
+        acc = np.zeros(a.shape[0])
+        for j in range(a.shape[1]):
+            acc += a[:, j] * b[:, j]
+        return acc
+    acc = np.zeros((a.shape[0], b.shape[0]))
+    for j in range(a.shape[1]):
+        acc += np.outer(a[:, j], b[:, j])
+    return acc
+
+
+def _sequential_sq_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances of (n, d) against (m, d), summed in index order."""
+    acc = np.zeros((a.shape[0], b.shape[0]))
+    for j in range(a.shape[1]):
+        diff = a[:, j][:, None] - b[:, j][None, :]
+        acc += diff * diff
+    return acc
+
+
 def _query_blocks(queries: DataFrame, dim_col: str, max_bytes: int) -> list[DataFrame]:
     stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(dim_col).alias("d")).first()
     n, d = stats["n"] or 0, stats["d"] or 0
@@ -48,7 +75,7 @@ def _collect_queries(block: DataFrame, match: Sequence[str]) -> dict:
     out = {}
     for key, (ids, vecs) in groups.items():
         mat = np.vstack(vecs)
-        out[key] = (np.asarray(ids, dtype=np.int64), mat, np.linalg.norm(mat, axis=1))
+        out[key] = (np.asarray(ids, dtype=np.int64), mat, np.sqrt(_sequential_dot(mat, mat, rowwise=True)))
     return out
 
 
@@ -91,15 +118,15 @@ def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None, prob
                     ids = part["_cid"].to_numpy(dtype=np.int64)
                     ties = part[tie].to_numpy(dtype=object) if tie else None
                     if metric == "cosine":
-                        cnorm = np.linalg.norm(mat, axis=1)
+                        cnorm = np.sqrt(_sequential_dot(mat, mat, rowwise=True))
                         ok = cnorm > 0
                         mat, ids, cnorm = mat[ok], ids[ok], cnorm[ok]
                         ties = ties[ok] if ties is not None else None
                         if len(ids) == 0:
                             continue
-                        scores = np.clip((qmat @ mat.T) / np.outer(qnorm, cnorm), -1.0, 1.0)
+                        scores = np.clip(_sequential_dot(qmat, mat) / np.outer(qnorm, cnorm), -1.0, 1.0)
                     else:
-                        scores = np.vstack([np.sqrt(((mat - qv) ** 2).sum(axis=1)) for qv in qmat])
+                        scores = np.sqrt(_sequential_sq_distance(qmat, mat))
                     for qi, qid in enumerate(qids):
                         if metric == "cosine" and qnorm[qi] == 0:
                             continue
