@@ -238,6 +238,11 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus
             cond = c if cond is None else cond & c
         part = corpus_rows.filter(cond).withColumn(
             "_features", array_to_vector(l2_normalize("_vec", F.col("_n"))))
+        if lists < 2:
+            # Too few vectors to cluster: one list that every query probes.
+            centroids[key] = np.zeros((1, int(g["_dim"])))
+            assigned.append(part.withColumn("_list", F.lit(0)).drop("_features", "_n"))
+            continue
         model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
                        predictionCol="_list").fit(part)
         centroids[key] = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
