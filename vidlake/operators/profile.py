@@ -34,26 +34,97 @@ def ranked(df: DataFrame, order: Sequence[Column], n: int | None = None,
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
+                    ranges: int | None = None) -> dict:
+    """Exact quantiles by linear interpolation at position p·(count−1), without one task
+    ever holding a whole column.
+
+    Values are first counted per (column, value), so a value repeated many
+    times is one row.  Those pairs are range-partitioned by value; a first job
+    returns each range's bounds and row count (a few numbers per range), from
+    which the driver finds the range holding each wanted rank.  A second job
+    ranks values only inside those ranges, each range in its own task.
+    Returns ``{column: [quantile per prob]}`` (None for a column with no values).
+    """
+    spark = df.sparkSession
+    long = _unpivot(df, cols).filter(F.col("value").isNotNull())
+    pairs = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = pairs.repartitionByRange(parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
+    summary = (ranged.groupBy("_pid", "column_name")
+               .agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("c").alias("n")).collect())
+    by_col: dict = {}
+    for r in summary:
+        by_col.setdefault(r["column_name"], []).append((r["lo"], r["hi"], r["n"]))
+    wanted = []
+    for col, spans in by_col.items():
+        spans.sort()
+        total = sum(n for _, _, n in spans)
+        offsets, acc = [], 0
+        for lo, hi, n in spans:
+            offsets.append((lo, hi, acc, n))
+            acc += n
+        for p in probs:
+            pos = p * (total - 1)
+            for rank in {int(pos // 1), min(int(pos // 1) + 1, total - 1)}:
+                for lo, hi, start, n in offsets:
+                    if start <= rank < start + n:
+                        wanted.append((col, float(lo), float(hi), int(start), int(rank)))
+    result = {c: [None] * len(probs) for c in cols}
+    if not wanted:
+        return result
+    spans_df = spark.createDataFrame(sorted({w[:4] for w in wanted}),
+                                     "t_col string, t_lo double, t_hi double, t_start long")
+    ranks_df = spark.createDataFrame([(w[0], w[1], w[4]) for w in wanted], "r_col string, r_lo double, r_rank long")
+    cand = pairs.join(F.broadcast(spans_df), (F.col("column_name") == F.col("t_col"))
+                      & (F.col("value") >= F.col("t_lo")) & (F.col("value") <= F.col("t_hi")))
+    w = Window.partitionBy("t_col", "t_lo").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cand = cand.withColumn("_end", F.col("t_start") + F.sum("c").over(w))
+    cand = cand.withColumn("_begin", F.col("_end") - F.col("c"))
+    picked = cand.join(F.broadcast(ranks_df), (F.col("t_col") == F.col("r_col")) & (F.col("t_lo") == F.col("r_lo"))
+                       & (F.col("r_rank") >= F.col("_begin")) & (F.col("r_rank") < F.col("_end")))
+    at = {(r["r_col"], r["r_rank"]): r["value"] for r in picked.select("r_col", "r_rank", "value").collect()}
+    for col, spans in by_col.items():
+        total = sum(n for _, _, n in spans)
+        values = []
+        for p in probs:
+            pos = p * (total - 1)
+            lo_rank = int(pos // 1)
+            hi_rank = min(lo_rank + 1, total - 1)
+            a, b = at[(col, lo_rank)], at[(col, hi_rank)]
+            values.append(a + (pos - lo_rank) * (b - a))
+        result[col] = values
+    return result
+
+
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False,
              accuracy: int = 10000) -> DataFrame:
     """One row per column: count, mean, stddev, min, q25, q50, q75, max.
 
-    Quartiles interpolate linearly at position p·(count−1), as pandas does.
-    ``approx`` uses Greenwald-Khanna sketches instead (values present in the
-    column, rank error at most count/accuracy), whose size does not grow with
-    the table.  Nulls are ignored; an all-null column has only its count.
+    Quartiles interpolate linearly at position p·(count−1), as pandas does,
+    computed by ``exact_quantiles``.  ``approx`` uses Greenwald-Khanna
+    sketches instead (values present in the column, rank error at most
+    count/accuracy), one pass and fixed memory.  Nulls are ignored; an
+    all-null column has only its count.
     """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(x, [0.25, 0.5, 0.75]))
+             else F.array(*[F.lit(None).cast("double")] * 3))
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), q.alias("_q"),
             F.max(x).alias("max")).alias(c))
     row = df.agg(*aggs)
     out = row.select(F.inline(F.array(*[F.col(c) for c in cols])))
+    if not approx:
+        exact = exact_quantiles(df, cols)
+        spark = df.sparkSession
+        qdf = spark.createDataFrame([(c, *exact[c]) for c in cols],
+                                    "column_name string, e25 double, e50 double, e75 double")
+        out = out.join(F.broadcast(qdf), "column_name").withColumn(
+            "_q", F.array(F.col("e25"), F.col("e50"), F.col("e75")))
     return out.select(
         "column_name", "count", "mean", "stddev", "min",
         F.col("_q")[0].cast("double").alias("q25"), F.col("_q")[1].cast("double").alias("q50"),
@@ -127,32 +198,28 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], log: bool = True) ->
     """Pearson correlation for every ordered pair, each over its rows where both are non-null.
 
     Null when fewer than two such rows or when either side is constant there;
-    the diagonal is exactly 1 where defined.  One aggregation computes all
-    pairs.
+    the diagonal is exactly 1 where defined.  Each row is expanded into its
+    column pairs where both values are present, and one grouped aggregation
+    (partial on the map side, a handful of groups) computes all pairs.
     """
     scaled = df.select(*[(log_scale(c) if log else F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            if j < i:
-                continue
-            both = F.col(x).isNotNull() & F.col(y).isNotNull()
-            xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
-            aggs += [F.count_if(both).alias(f"_n_{i}_{j}"), F.covar_samp(xs, ys).alias(f"_c_{i}_{j}"),
-                     F.stddev_samp(xs).alias(f"_sx_{i}_{j}"), F.stddev_samp(ys).alias(f"_sy_{i}_{j}")]
-    row = scaled.agg(*aggs)
-    items = []
-    for i, x in enumerate(cols):
-        for j, y in enumerate(cols):
-            a, b = min(i, j), max(i, j)
-            n, cov = F.col(f"_n_{a}_{b}"), F.col(f"_c_{a}_{b}")
-            sx, sy = F.col(f"_sx_{a}_{b}"), F.col(f"_sy_{a}_{b}")
-            defined = (n >= 2) & (sx > 0) & (sy > 0)
-            value = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(
-                F.lit(-1.0), F.try_divide(cov, sx * sy)))
-            items.append(F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
-                                  n.alias("n_pairs"), F.when(defined, value).alias("correlation")))
-    return row.select(F.inline(F.array(*items)))
+    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
+    items = [F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), F.col(x).alias("x"), F.col(y).alias("y"))
+             for x, y in pairs]
+    long = scaled.select(F.inline(F.array(*items))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("x", "y").alias("_cov"),
+        F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"))
+    grid = scaled.sparkSession.createDataFrame(pairs, "a string, b string")
+    stats = grid.join(F.broadcast(stats), ["a", "b"], "left")
+    defined = (F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))))
+    both = F.array(F.struct(F.col("a").alias("x_column"), F.col("b").alias("y_column")),
+                   F.struct(F.col("b").alias("x_column"), F.col("a").alias("y_column")))
+    out = stats.select(F.explode(F.when(F.col("a") == F.col("b"), F.slice(both, 1, 1)).otherwise(both)).alias("p"),
+                       F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), F.when(defined, value).alias("correlation"))
+    return out.select("p.x_column", "p.y_column", "n_pairs", "correlation")
 
 
 def first_known_by(df: DataFrame, key: str, cols: Sequence[str], order: str,
