@@ -52,3 +52,18 @@ def test_frequency_and_weights(spark, sf001):
     top = max(counts.values())
     weights = {r["term"]: r["weight"] for r in term_weights(spark, sf001).collect()}
     assert weights == {t: c / top for t, c in counts.items()}
+
+
+def test_supplied_analyzer(spark):
+    from vidlake.operators.terms import terms
+    df = spark.createDataFrame([("c1", "a bb a"), ("c2", None)], "comment_id string, clean_text string")
+    rows = terms(df, "comment_id", "clean_text", analyzer=str.split).orderBy("position").collect()
+    assert [(r["comment_id"], r["position"], r["term"]) for r in rows] == [("c1", 0, "a"), ("c1", 1, "bb"),
+                                                                         ("c1", 2, "a")]
+
+
+def test_run_id_from_execution():
+    from vidlake.sources.landed import run_id_from
+    # A made-up execution id of a workflow run.
+    assert run_id_from("workflow:weekly:execution:abc-123") == "abc-123"
+    assert run_id_from(None, "req-9") == "req-9"

@@ -65,3 +65,14 @@ def current_from_raw(raw: DataFrame, entity: Entity) -> DataFrame:
     """The current view straight from landed rows, in one aggregation."""
     typed = drop_missing(type_entity(raw, entity), entity.required)
     return current_view(typed, entity)
+
+
+def filter_hits(df: DataFrame, col: str, minimum) -> DataFrame:
+    """Rows whose ``col`` is at least ``minimum``; null never qualifies."""
+    return df.filter(F.col(col) >= F.lit(minimum))
+
+
+def drop_blank(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose text is non-null and not empty after Unicode stripping."""
+    from vidlake.functions.text import strip_unicode
+    return df.filter(F.col(col).isNotNull() & (F.length(strip_unicode(col)) > 0))

@@ -44,3 +44,11 @@ def cap_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
                   page_size: int = 100) -> DataFrame:
     """At most ``min(page_size, cap)`` rows per group, as one API page would return."""
     return first_per_group(df, keys, order, min(page_size, cap))
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; missing columns become null."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

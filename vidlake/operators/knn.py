@@ -24,8 +24,9 @@ from vidlake.functions.vector import l2_norm
 
 # Bound on the query vectors shipped to every task at once (float64 bytes).
 DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-# Corpus rows scored per matrix product inside a task.
+# Corpus rows scored at once inside a task, and the most scores held in memory at once.
 SCORE_BLOCK_ROWS = 4096
+MAX_SCORES_IN_MEMORY = 1 << 23
 
 
 def _sequential_dot(a: np.ndarray, b: np.ndarray, rowwise: bool = False) -> np.ndarray:
@@ -112,8 +113,9 @@ def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None, prob
                     if not wanted.any():
                         continue
                     qids, qmat, qnorm = qids[wanted], qmat[wanted], qnorm[wanted]
-                for start in range(0, len(sub), SCORE_BLOCK_ROWS):
-                    part = sub.iloc[start:start + SCORE_BLOCK_ROWS]
+                step = max(16, min(SCORE_BLOCK_ROWS, MAX_SCORES_IN_MEMORY // max(len(qids), 1)))
+                for start in range(0, len(sub), step):
+                    part = sub.iloc[start:start + step]
                     mat = np.vstack([np.asarray(v, dtype=np.float64) for v in part["_vec"].values])
                     ids = part["_cid"].to_numpy(dtype=np.int64)
                     ties = part[tie].to_numpy(dtype=object) if tie else None

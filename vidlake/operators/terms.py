@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vidlake.functions.text import extract_terms
 
@@ -14,9 +16,22 @@ from vidlake.functions.text import extract_terms
 DEFAULT_STOPWORDS = ("さん", "の", "こと", "ん", "人", "笑", "私", "です", "さ")
 
 
-def terms(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per term occurrence: ``key``, 0-based position and term, in text order."""
-    return df.select(key, F.posexplode(extract_terms(text)).alias("position", "term")).select(
+def terms(df: DataFrame, key: str, text: str, analyzer: Callable[[str], list[str]] | None = None) -> DataFrame:
+    """One row per term occurrence: ``key``, 0-based position and term, in text order.
+
+    By default terms are runs of Han, Katakana, or Latin letters and digits,
+    taken natively.  ``analyzer`` (a function from text to its terms, such as
+    a morphological analyzer keeping nouns) runs instead in an Arrow-batched
+    UDF, created once per Python worker.
+    """
+    if analyzer is None:
+        found = extract_terms(text)
+    else:
+        @F.pandas_udf(T.ArrayType(T.StringType()))
+        def analyse(texts: pd.Series) -> pd.Series:
+            return pd.Series([list(analyzer(t)) if isinstance(t, str) else [] for t in texts], dtype=object)
+        found = analyse(F.col(text))
+    return df.select(key, F.posexplode(found).alias("position", "term")).select(
         key, F.col("position").cast("int"), "term")
 
 

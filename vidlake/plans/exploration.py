@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.text import clean_light
 from vidlake.operators import profile as P
+from vidlake.operators.curate import filter_hits
 from vidlake.operators.dedup import first_per_group
 from vidlake.operators.joins import count_children, join_comments, without_children
 from vidlake.plans.curation import (
@@ -53,8 +54,7 @@ def top_videos_per_channel(spark: SparkSession, tables_dir: str, k: int = 100) -
 
 def popular_videos(spark: SparkSession, tables_dir: str, minimum: int = 400000) -> DataFrame:
     """Current videos with at least ``minimum`` likes."""
-    videos = current_videos(spark, tables_dir)
-    return videos.filter(F.col("like_count") >= F.lit(minimum)).select(
+    return filter_hits(current_videos(spark, tables_dir), "like_count", minimum).select(
         "video_id", "title", "like_count", "view_count")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vidlake.operators import pages as PG
 from vidlake.operators.curate import curate
+from vidlake.operators.dedup import union_all
 from vidlake.operators.quality import QualityGateError, evaluate_entity, verdict
 from vidlake.schemas import CHANNEL, COMMENT, ENTITIES, VIDEO
 from vidlake.session import work_dir
@@ -74,7 +75,7 @@ def union_comment_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment rows of the landed files and of the flattened pages, stacked by column name."""
     files = read_table(spark, tables_dir, "raw_comments").withColumn("source", F.lit("file"))
     pages = flatten_comment_pages(spark, tables_dir).withColumn("source", F.lit("page"))
-    return files.unionByName(pages, allowMissingColumns=True).select(*UNION_COLUMNS)
+    return union_all(files, pages).select(*UNION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

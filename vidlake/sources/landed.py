@@ -36,6 +36,13 @@ def read_raw(spark: SparkSession, path: str, entity: Entity, multiline: bool = F
     return reader.json(path)
 
 
+def run_id_from(execution_id: str | None, request_id: str | None = None) -> str | None:
+    """The run id of a workflow execution: the last ':' segment of its id, else the request id."""
+    if execution_id:
+        return execution_id.rsplit(":", 1)[-1]
+    return request_id
+
+
 def _overwrite_runs(df: DataFrame, path: str, fmt: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))

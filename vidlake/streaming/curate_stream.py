@@ -1,13 +1,13 @@
 """Curate an entity's landed files as they arrive, matching a batch curation of everything landed.
 
 Each micro-batch of new files is typed, filtered and reduced to one row per
-(run, key), and that reduction is stored as ``_state/<entity>/run_id=<r>/batch_id=<b>``.
-The runs the batch touched are then re-curated from all their stored
-reductions and their curated partitions and quality reports are overwritten.
-Because picking the greatest row is associative and idempotent, the result is
-the batch curation of all files seen so far, whatever the split into batches,
-the arrival order, late files, or a batch repeated after a restart (its
-writes are keyed by batch id and simply happen again).  Progress is kept in
+(run, key), merged with the curated rows of the runs it touches, and written
+back over those runs' curated partitions (through a snapshot keyed by batch
+id), together with their quality reports.  Each batch reads only the runs it
+touches.  Because picking the greatest row is associative and idempotent, the
+result is the batch curation of all files seen so far, whatever the split
+into batches, the arrival order, late files, or a batch repeated after a
+restart.  Progress is kept in
 the stream checkpoint, so a restart processes only files not yet committed.
 """
 
@@ -26,22 +26,42 @@ def _order(entity: Entity) -> list[str]:
     return ["published_at", *entity.tiebreak]
 
 
+def _read_or_none(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
 def curate_batch(batch: DataFrame, batch_id: int, entity: Entity, out: str) -> None:
-    """Merge one micro-batch of landed rows into the curated tables under ``out``."""
+    """Merge one micro-batch of landed rows into the curated tables under ``out``.
+
+    The batch is reduced to one row per (run, key) and merged with the
+    curated rows of the runs it touches; the merged rows are stored as that
+    batch's snapshot of those runs, then copied over the runs' curated
+    partitions.  Reading curated rows and overwriting them happen in separate
+    jobs through the snapshot, and both steps give the same rows when a batch
+    is repeated after a restart.
+    """
     spark = batch.sparkSession
-    state_path = f"{out}/_state/{entity.name}"
+    snapshot_path = f"{out}/_snapshots/{entity.name}"
     curated_path = f"{out}/curated/{entity.name}"
     quality_path = f"{out}/quality"
-    typed = drop_missing(type_entity(batch, entity), entity.required)
-    reduced = latest_per_key(typed, ["run_id", entity.key], _order(entity))
-    (reduced.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(state_path))
     runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
     if not runs:
         return
-    state = spark.read.parquet(state_path).filter(F.col("run_id").isin(runs)).drop("batch_id")
-    curated = latest_per_key(state, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
-    (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    typed = drop_missing(type_entity(batch, entity), entity.required)
+    rows = latest_per_key(typed, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
+    previous = _read_or_none(spark, curated_path)
+    if previous is not None:
+        rows = rows.unionByName(previous.filter(F.col("run_id").isin(runs)).select(*entity.curated_columns))
+    merged = latest_per_key(rows, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
+    (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(snapshot_path))
+    snapshot = (spark.read.parquet(snapshot_path)
+                .filter(F.col("run_id").isin(runs) & (F.col("batch_id") == F.lit(batch_id)))
+                .select(*entity.curated_columns))
+    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(curated_path))
     seen = spark.createDataFrame([(r,) for r in runs], "run_id string")
     written = spark.read.parquet(curated_path).filter(F.col("run_id").isin(runs))
