@@ -45,6 +45,7 @@ CASES = {
     "cap_comments_per_video": (ingestion.cap_comments_per_video, ingestion.CAP_COMMENTS_PER_VIDEO_SQL),
     "union_comment_sources": (ingestion.union_comment_sources, ingestion.UNION_COMMENT_SOURCES_SQL),
     "ingest_run": (ingestion.ingest_run, ingestion.INGEST_RUN_SQL),
+    "scheduled_run": (ingestion.scheduled_run, ingestion.SCHEDULED_RUN_SQL),
     "distinct_comment_texts": (retrieval.distinct_comment_texts, retrieval.DISTINCT_COMMENT_TEXTS_SQL),
     "normalize_vectors": (retrieval.normalize_vectors, retrieval.NORMALIZE_VECTORS_SQL),
     "pack_vectors": (retrieval.pack_vectors, retrieval.PACK_VECTORS_SQL),

@@ -178,14 +178,13 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10,
     all its non-null values; a row counts for a pair when both are non-null.
     """
     scaled = df.select(*[(log_scale(c) if log else F.col(c).cast("double")).alias(c) for c in cols])
+    # The bounds are one row of 2·len(cols) numbers, computed first and used as literals.
     stats = scaled.agg(*[F.min(c).alias(f"_lo_{i}") for i, c in enumerate(cols)],
-                       *[F.max(c).alias(f"_hi_{i}") for i, c in enumerate(cols)])
-    withb = scaled.crossJoin(F.broadcast(stats))
-    idx = {c: i for i, c in enumerate(cols)}
-    binned = withb.select(*[
+                       *[F.max(c).alias(f"_hi_{i}") for i, c in enumerate(cols)]).first()
+    binned = scaled.select(*[
         F.when(F.col(c).isNotNull(),
-               _bin(F.col(c), F.col(f"_lo_{idx[c]}"), F.col(f"_hi_{idx[c]}"), bins)).alias(c)
-        for c in cols])
+               _bin(F.col(c), F.lit(stats[f"_lo_{i}"]), F.lit(stats[f"_hi_{i}"]), bins)).alias(c)
+        for i, c in enumerate(cols)])
     pairs = [F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
                       F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
              for x, y in combinations(cols, 2)]

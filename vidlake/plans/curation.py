@@ -176,18 +176,18 @@ def _rules_sql(source: str, runs: str, entity: str, key: str, completes: list[st
     return " UNION ALL ".join(p + tail for p in parts)
 
 
-def _report_sql(videos: str, channels: str, comments: str) -> str:
+def quality_report_sql(videos: str, channels: str, comments: str, runs: str | None = None) -> str:
     body = " UNION ALL ".join([
-        _rules_sql(channels, "raw_channels", "channel", "channel_id", ["published_at"]),
-        _rules_sql(videos, "raw_videos", "video", "video_id", ["total_seconds", "published_at"]),
-        _rules_sql(comments, "raw_comments", "comment", "comment_id", ["published_at"]),
+        _rules_sql(channels, runs or "raw_channels", "channel", "channel_id", ["published_at"]),
+        _rules_sql(videos, runs or "raw_videos", "video", "video_id", ["total_seconds", "published_at"]),
+        _rules_sql(comments, runs or "raw_comments", "comment", "comment_id", ["published_at"]),
     ])
     return (f"SELECT run_id, entity, rule, \"column\", metric, CAST(threshold AS DOUBLE) AS threshold, "
             f"coalesce(metric >= threshold, false) AS passed FROM ({body})")
 
 
-QUALITY_REPORT_SQL = _report_sql(CURATED_VIDEOS_SQL, CURATED_CHANNELS_SQL, CURATED_COMMENTS_SQL)
-RAW_QUALITY_REPORT_SQL = _report_sql(TYPED_VIDEOS_SQL, TYPED_CHANNELS_SQL, TYPED_COMMENTS_SQL)
+QUALITY_REPORT_SQL = quality_report_sql(CURATED_VIDEOS_SQL, CURATED_CHANNELS_SQL, CURATED_COMMENTS_SQL)
+RAW_QUALITY_REPORT_SQL = quality_report_sql(TYPED_VIDEOS_SQL, TYPED_CHANNELS_SQL, TYPED_COMMENTS_SQL)
 QUALITY_VERDICT_SQL = f"""
 SELECT run_id, entity, count(*) AS n_rules, count(*) FILTER (WHERE NOT passed) AS failed_rules,
        count(*) FILTER (WHERE NOT passed) = 0 AS passed

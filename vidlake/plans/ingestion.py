@@ -14,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.operators import pages as PG
+from vidlake.plans.curation import (
+    CURATED_CHANNELS_SQL,
+    CURATED_COMMENTS_SQL,
+    CURATED_VIDEOS_SQL,
+    quality_report_sql,
+)
 from vidlake.operators.curate import curate
 from vidlake.operators.dedup import union_all
 from vidlake.operators.quality import QualityGateError, evaluate_entity, verdict
@@ -137,28 +143,37 @@ def ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def _landed_runs(spark: SparkSession, base: str, entity) -> DataFrame:
+    landed = read_raw(spark, f"{base}/raw/{entity.name}", entity, with_run=False)
+    if "run_id" not in landed.columns:
+        landed = landed.withColumn("run_id", F.lit(None).cast("string"))
+    return landed
+
+
 def curate_runs(spark: SparkSession, base: str, on_failure: str = "report",
-                table_prefix: str = "curated_") -> DataFrame:
+                table_prefix: str = "curated_", runs: DataFrame | None = None) -> DataFrame:
     """Curate the raw tables under ``base``, check them and write curated Parquet and reports.
 
-    Returns the quality report.  With ``on_failure="raise"`` the curated rows
-    of a suite that fails are not written and ``QualityGateError`` is raised;
-    by default failures are only reported.
+    Returns the quality report.  ``runs`` (a run_id column) lists runs to
+    report even when an entity received no rows; by default the runs found in
+    the raw files.  With ``on_failure="raise"`` the curated rows of a suite
+    that fails are not written and ``QualityGateError`` is raised; by default
+    failures are only reported.
     """
     reports = []
     registered = {}
     for entity in ENTITIES.values():
-        landed = read_raw(spark, f"{base}/raw/{entity.name}", entity, with_run=False)
+        landed = _landed_runs(spark, base, entity)
         curated = curate(landed, entity)
-        runs = landed.select("run_id").distinct()
+        entity_runs = runs if runs is not None else landed.select("run_id").distinct()
         if on_failure == "raise":
-            failed = verdict(evaluate_entity(curated, entity, runs)).filter(~F.col("passed"))
+            failed = verdict(evaluate_entity(curated, entity, entity_runs)).filter(~F.col("passed"))
             bad = [r["run_id"] for r in failed.select("run_id").limit(20).collect()]
             if bad:
                 raise QualityGateError(f"{entity.name}: rules fail for runs {bad}")
         path = write_curated(curated, base, entity)
         written = spark.read.parquet(path)
-        reports.append(evaluate_entity(written, entity, runs))
+        reports.append(evaluate_entity(written, entity, entity_runs))
         registered[f"{table_prefix}{entity.name}s"] = path
     report = reduce(DataFrame.unionByName, reports)
     write_quality_report(report, base)
@@ -170,7 +185,7 @@ def weekly_run(spark: SparkSession, pages: tuple[DataFrame, ...], base: str,
                on_failure: str = "report") -> DataFrame:
     """Ingest, curate, check and report: one row per run and entity."""
     _, ingested = ingest(spark, pages, base)
-    curate_runs(spark, base, on_failure)
+    curate_runs(spark, base, on_failure, runs=pages[0].select("run_id").distinct())
     report = spark.read.parquet(f"{base}/quality")
     failed = report.groupBy("run_id", "entity").agg(F.count_if(~F.col("passed")).alias("failed_rules"))
     curated = []
@@ -264,3 +279,28 @@ counts AS (
 SELECT runs.run_id, e.entity, coalesce(counts.n, 0) AS n_rows
 FROM runs CROSS JOIN (VALUES ('channel'), ('video'), ('comment')) e(entity)
 LEFT JOIN counts ON counts.run_id = runs.run_id AND counts.entity = e.entity"""
+SCHEDULED_RUN_SQL = f"""
+WITH raw_channels AS (
+  SELECT run_id, channel_id, channel_name, published_at, subscriber_count, total_views, video_count
+  FROM ({FLATTEN_CHANNEL_PAGES_SQL})),
+raw_videos AS (
+  SELECT run_id, video_id, title, published_at, view_count, like_count, comment_count, duration, tags, channel_id
+  FROM ({LOOKUP_LISTED_VIDEOS_SQL})),
+raw_comments AS (
+  SELECT run_id, video_id, comment_id, author_display_name, published_at, text_display, like_count
+  FROM ({COMMENTS_OF_TOP_VIDEOS_SQL})),
+runs AS (SELECT DISTINCT run_id FROM channel_pages),
+report AS ({quality_report_sql(CURATED_VIDEOS_SQL, CURATED_CHANNELS_SQL, CURATED_COMMENTS_SQL, runs="runs")}),
+failed AS (SELECT run_id, entity, count(*) FILTER (WHERE NOT passed) AS failed_rules FROM report GROUP BY ALL),
+raw_n AS (SELECT run_id, 'channel' AS entity, count(*) AS n FROM raw_channels GROUP BY ALL
+          UNION ALL SELECT run_id, 'video', count(*) FROM raw_videos GROUP BY ALL
+          UNION ALL SELECT run_id, 'comment', count(*) FROM raw_comments GROUP BY ALL),
+cur_n AS (SELECT run_id, 'channel' AS entity, count(*) AS n FROM ({CURATED_CHANNELS_SQL}) GROUP BY ALL
+          UNION ALL SELECT run_id, 'video', count(*) FROM ({CURATED_VIDEOS_SQL}) GROUP BY ALL
+          UNION ALL SELECT run_id, 'comment', count(*) FROM ({CURATED_COMMENTS_SQL}) GROUP BY ALL)
+SELECT runs.run_id, e.entity, coalesce(raw_n.n, 0) AS n_raw, coalesce(cur_n.n, 0) AS n_curated,
+       failed.failed_rules, failed.failed_rules = 0 AS passed
+FROM runs CROSS JOIN (VALUES ('channel'), ('video'), ('comment')) e(entity)
+LEFT JOIN raw_n ON raw_n.run_id = runs.run_id AND raw_n.entity = e.entity
+LEFT JOIN cur_n ON cur_n.run_id = runs.run_id AND cur_n.entity = e.entity
+LEFT JOIN failed ON failed.run_id = runs.run_id AND failed.entity = e.entity"""
