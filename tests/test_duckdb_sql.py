@@ -1,4 +1,4 @@
-"""Every job that has DuckDB reference SQL returns exactly the rows of that SQL at sf0.01."""
+"""Every job stated in DuckDB SQL returns exactly the rows of that SQL at sf0.01."""
 
 import duckdb
 import pytest

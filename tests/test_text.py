@@ -2,8 +2,8 @@
 
 import regex
 
-from text_reference import clean_light as py_light
-from text_reference import clean_strict as py_strict
+from text_rules import clean_light as py_light
+from text_rules import clean_strict as py_strict
 from vidlake.plans.curation import current_comments
 from vidlake.plans.text_analysis import (
     clean_comments_light,

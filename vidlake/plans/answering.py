@@ -235,7 +235,7 @@ def chat_replies(spark: SparkSession, tables_dir: str, model: Callable) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the landed tables.
+# DuckDB statements of what the jobs above return, over views named after the landed tables.
 
 def _reference_sql():
     from vidlake.plans.retrieval import KNN_COMMENTS_SQL, RETRIEVE_DISTINCT_COMMENTS_SQL

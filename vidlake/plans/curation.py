@@ -101,7 +101,7 @@ def key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, over views named
+# DuckDB statements of what the jobs above return, over views named
 # after the landed tables.  Tests compare the jobs with these.
 
 _INSTANT_SQL = ("CASE WHEN regexp_full_match({c}, "

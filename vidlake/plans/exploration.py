@@ -131,7 +131,7 @@ def blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the landed tables.
+# DuckDB statements of what the jobs above return, over views named after the landed tables.
 
 _CH, _CC, _CV = CURRENT_CHANNELS_SQL, CURRENT_COMMENTS_SQL, CURRENT_VIDEOS_SQL
 

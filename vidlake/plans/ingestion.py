@@ -208,7 +208,7 @@ def scheduled_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the landed tables.
+# DuckDB statements of what the jobs above return, over views named after the landed tables.
 
 def _whole_sql(x: str) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END, 0)"

@@ -106,7 +106,7 @@ def nearest_vectors_l2(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the landed tables.
+# DuckDB statements of what the jobs above return, over views named after the landed tables.
 
 _WS_SQL = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 _STRIP_SQL = "regexp_replace({c}, '^WS+|WS+$', '', 'g')".replace("WS", _WS_SQL.replace("{", "{{").replace("}", "}}"))

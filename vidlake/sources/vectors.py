@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_index(df: DataFrame, path: str) -> str:
-    """Write a vector table (replacing what was there) and return its path."""
-    df.write.mode("overwrite").parquet(path)
+def save_index(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Write a vector table and return its path.
+
+    An existing table at ``path`` is an error unless ``replace`` is set.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return path
 
 
