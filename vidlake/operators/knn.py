@@ -207,13 +207,13 @@ def _probes(centroids: np.ndarray, qmat: np.ndarray, n_probe: int) -> np.ndarray
 
 def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: str,
                  match: Sequence[str] = ("encoder",), k: int = 5, n_lists: int | None = None,
-                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10,
+                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10, max_train: int = 200_000,
                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Approximate cosine top-k with an inverted-file index (IVF).
 
     The unit corpus vectors of each (match, dimension) group are clustered
     with Spark ML's k-means into ``n_lists`` lists (about the square root of
-    the group size by default).  Each query probes its ``n_probe`` nearest
+    the group size by default), fitted on at most about ``max_train`` of them.  Each query probes its ``n_probe`` nearest
     lists (a quarter of them by default) and is scored only against vectors
     in those lists, inside the corpus scan, so the work per query falls with
     ``n_probe / n_lists``.  Returned scores are exact cosines of the returned
@@ -245,8 +245,10 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus
             centroids[key] = np.zeros((1, int(g["_dim"])))
             assigned.append(part.withColumn("_list", F.lit(0)).drop("_features", "_n"))
             continue
+        # Centroids are fitted on a bounded sample; every vector is still assigned to a list.
+        train = part if g["n"] <= max_train else part.sample(fraction=max_train / g["n"], seed=seed)
         model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="_list").fit(part)
+                       predictionCol="_list").fit(train)
         centroids[key] = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         assigned.append(model.transform(part).drop("_features", "_n"))
     if not assigned:
