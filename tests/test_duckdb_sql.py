@@ -48,6 +48,7 @@ CASES = {
     "scheduled_run": (ingestion.scheduled_run, ingestion.SCHEDULED_RUN_SQL),
     "distinct_comment_texts": (retrieval.distinct_comment_texts, retrieval.DISTINCT_COMMENT_TEXTS_SQL),
     "normalize_vectors": (retrieval.normalize_vectors, retrieval.NORMALIZE_VECTORS_SQL),
+    "widen_vectors": (retrieval.widen_vectors, retrieval.WIDEN_VECTORS_SQL),
     "pack_vectors": (retrieval.pack_vectors, retrieval.PACK_VECTORS_SQL),
     "scan_vectors": (retrieval.scan_vectors, retrieval.SCAN_VECTORS_SQL),
     "vector_profile": (retrieval.vector_profile, retrieval.VECTOR_PROFILE_SQL),

@@ -173,3 +173,7 @@ p AS (SELECT q.question_id, c.vec_id, c.text,
 SELECT question_id, CAST(rank AS INTEGER) AS rank, vec_id, distance, text
 FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, vec_id) AS rank FROM p)
 WHERE rank <= 3"""
+WIDEN_VECTORS_SQL = (
+    "SELECT vec_id, text, "
+    + ", ".join(f'embedding[{i + 1}] AS "{name}"' for i, name in enumerate(V.column_names(384)))
+    + " FROM comment_vectors WHERE len(embedding) = 384")
