@@ -63,3 +63,31 @@ def test_array_wrapped_sample_reads_in_line_mode(spark, scratch):
     assert df.count() == 5
     typed = df.withColumn("run_id", F.lit("r"))
     assert curate(typed, VIDEO).count() == 3
+
+
+def test_gate_refuses_to_write_failing_runs(spark, scratch):
+    import pytest
+    from vidlake.operators.quality import QualityGateError
+    from vidlake.plans.ingestion import curate_runs
+    from vidlake.sources.landed import write_raw
+
+    # Made-up landed rows: run r1 has channel timestamps mostly missing, so completeness fails.
+    channels = spark.createDataFrame(
+        [("r1", f"c{i}", "n", None if i < 5 else "2025-01-01T00:00:00Z", 1, 1, 1) for i in range(10)],
+        "run_id string, channel_id string, channel_name string, published_at string, subscriber_count long, "
+        "total_views long, video_count long")
+    videos = spark.createDataFrame([("r1", "v1", "t", "2025-01-01T00:00:00Z", 1, 1, 1, "PT1S", "", "c1")],
+                                   "run_id string, video_id string, title string, published_at string, "
+                                   "view_count long, like_count long, comment_count long, duration string, "
+                                   "tags string, channel_id string")
+    comments = spark.createDataFrame([("r1", "v1", "k1", "a", "2025-01-01T00:00:00Z", "hi", 1)],
+                                     "run_id string, video_id string, comment_id string, author_display_name string, "
+                                     "published_at string, text_display string, like_count long")
+    base = f"{scratch}/lake"
+    write_raw({"channel": channels, "video": videos, "comment": comments}, base)
+    with pytest.raises(QualityGateError):
+        curate_runs(spark, base, on_failure="raise")
+    assert not os.path.exists(f"{base}/curated/channel")
+    report = curate_runs(spark, base)
+    failed = {(r["entity"], r["rule"], r["column"]) for r in report.filter(~F.col("passed")).collect()}
+    assert failed == {("channel", "completeness", "published_at")}

@@ -80,14 +80,21 @@ def write_quality_report(report: DataFrame, base: str) -> str:
 def register_tables(spark: SparkSession, tables: dict[str, str]) -> None:
     """Make curated folders queryable in SQL as external tables; a failure only warns.
 
-    ``tables`` maps a table name to its folder.  New run partitions are
+    ``tables`` maps a table name to its folder.  An existing external table of
+    that name is pointed at the folder; a managed table of that name is left
+    alone (with a warning), since its data is not ours.  New run partitions are
     discovered and cached metadata is refreshed.
     """
     for name, path in tables.items():
         try:
             if spark.catalog.tableExists(name):
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
-            spark.catalog.createTable(name, path=path, source="parquet")
+                if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    warnings.warn(f"table {name} exists and is not external; not registering {path}",
+                                  RuntimeWarning, stacklevel=2)
+                    continue
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            else:
+                spark.catalog.createTable(name, path=path, source="parquet")
             try:
                 spark.catalog.recoverPartitions(name)
             except Exception:
