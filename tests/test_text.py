@@ -67,3 +67,35 @@ def test_run_id_from_execution():
     # A made-up execution id of a workflow run.
     assert run_id_from("workflow:weekly:execution:abc-123") == "abc-123"
     assert run_id_from(None, "req-9") == "req-9"
+
+
+def test_blank_profile_and_corpus_match_python(spark, sf001, odd):
+    from vidlake.plans.exploration import blank_profile, video_comments
+    from vidlake.plans.text_analysis import corpus_texts
+    for tables in (sf001, odd):
+        texts = list(_texts(spark, tables).values())
+
+        def counts(values):
+            return (len(values), sum(v is None for v in values),
+                    sum(v is not None and v.strip() == "" for v in values))
+        got = {r["stage"]: (r["n_rows"], r["n_null"], r["n_blank"]) for r in blank_profile(spark, tables).collect()}
+        assert got == {"raw": counts(texts), "cleaned": counts([py_light(t) for t in texts])}
+        joined = video_comments(spark, tables).select("comment_id", "video_id", "title", "text_display").collect()
+        want = sorted((r["comment_id"], r["video_id"], r["title"], py_strict(r["text_display"])) for r in joined
+                      if r["comment_id"] is not None and r["text_display"] is not None
+                      and py_strict(r["text_display"]) != "")
+        assert sorted(tuple(r) for r in corpus_texts(spark, tables).collect()) == want
+
+
+def test_fixed_chunks_match_python(spark, sf001):
+    from vidlake.plans.documents import chunk_documents_fixed, read_sheet_documents
+    docs = read_sheet_documents(spark, sf001).collect()
+    want = set()
+    for d in docs:
+        n = len(d["text"])
+        k = 0
+        while n > 0 and (k == 0 or k * 1600 + 400 < n):
+            want.add((d["path"], d["row_no"], k, k * 1600, d["text"][k * 1600:k * 1600 + 2000]))
+            k += 1
+    got = {tuple(r) for r in chunk_documents_fixed(spark, sf001).collect()}
+    assert got == want

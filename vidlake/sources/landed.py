@@ -102,8 +102,3 @@ def register_tables(spark: SparkSession, tables: dict[str, str]) -> None:
             spark.catalog.refreshTable(name)
         except Exception as exc:
             warnings.warn(f"could not register table {name}: {exc}", RuntimeWarning, stacklevel=2)
-
-
-def count_by_run(df: DataFrame) -> DataFrame:
-    """Rows per run_id."""
-    return df.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
