@@ -181,3 +181,14 @@ def test_answer_skips_blank_and_hitless(spark):
     assert rows[2]["status"] == "blank_question" and rows[2]["prompt"] is None
     assert rows[3]["status"] == "no_hits" and rows[3]["answer"] is None
     assert rows[1]["citations"] == [" 1. good song | sim=" + f"{1 / (1.01 ** 0.5):.6f}"]
+
+
+def test_generate_in_batches(spark):
+    sizes = spark.sparkContext.accumulator(0)
+
+    def model(prompts, **_):
+        sizes.add(1)
+        return [p * 2 for p in prompts]
+    df = spark.createDataFrame([(i, str(i)) for i in range(7)] + [(99, None)], "id long, prompt string").coalesce(1)
+    rows = {r["id"]: r["response"] for r in generate(df, "prompt", model, ["id"], batch_size=3).collect()}
+    assert rows[5] == "55" and rows[99] is None and sizes.value == 3

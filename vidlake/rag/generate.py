@@ -33,10 +33,13 @@ def _to_python(value):
 
 def generate(df: DataFrame, prompt: str, model: Callable | None = None, keep: Sequence[str] = (),
              model_factory: Callable | None = None, options: dict | None = None,
-             response: str = "response") -> DataFrame:
+             response: str = "response", batch_size: int | None = None) -> DataFrame:
     """``keep`` columns, the prompt, the model's ``response`` and a per-row ``error``.
 
-    A null prompt is not sent; its response and error stay null.
+    A null prompt is not sent; its response and error stay null.  With
+    ``batch_size`` the model is called with lists of up to that many prompts
+    and must return a list of responses; a failing call marks every prompt
+    of its batch.
     """
     if (model is None) == (model_factory is None):
         raise ValueError("pass exactly one of model or model_factory")
@@ -49,6 +52,11 @@ def generate(df: DataFrame, prompt: str, model: Callable | None = None, keep: Se
     def run(batches):
         client = model if model is not None else model_factory()
         for pdf in batches:
+            if batch_size:
+                out = pdf.copy()
+                out[response], out["error"] = _call_in_batches(client, list(pdf[prompt]), batch_size, options)
+                yield out
+                continue
             responses, errors = [], []
             for value in pdf[prompt]:
                 if value is None or (isinstance(value, float) and pd.isna(value)):
@@ -70,6 +78,22 @@ def generate(df: DataFrame, prompt: str, model: Callable | None = None, keep: Se
     return df.select(*keep, prompt).mapInPandas(run, schema)
 
 
+def _call_in_batches(client, prompts: list, size: int, options: dict) -> tuple[list, list]:
+    responses: list = [None] * len(prompts)
+    errors: list = [None] * len(prompts)
+    todo = [i for i, p in enumerate(prompts) if p is not None and not (isinstance(p, float) and pd.isna(p))]
+    for start in range(0, len(todo), size):
+        idx = todo[start:start + size]
+        try:
+            outs = client([_to_python(prompts[i]) for i in idx], **options)
+            for i, out in zip(idx, outs):
+                responses[i] = out if isinstance(out, str) or out is None else json.dumps(out)
+        except Exception as exc:
+            for i in idx:
+                errors[i] = f"{type(exc).__name__}: {exc}"
+    return responses, errors
+
+
 def prompt_hash(prompt: str) -> F.Column:
     """A stable key for a prompt (text or messages)."""
     col = F.col(prompt)
