@@ -3,9 +3,10 @@
 Plan: the query vectors are collected once (their size is checked against a
 bound and they are processed in blocks beyond it) and broadcast; the corpus
 is scanned once with ``mapInPandas``, where each task scores its rows against
-the broadcast queries as NumPy matrix products and keeps only its best ``k``
-per query; the survivors are shuffled by query and cut to the global best
-``k``.  No query-corpus pair is ever materialised as a row, and the shuffle
+the broadcast queries as NumPy matrix products, rescores the few candidates
+near each query's k-th score with index-order sums (so results are exact and
+do not depend on batching), and keeps only its best ``k`` per query; the
+survivors are shuffled by query and cut to the global best ``k``.  No query-corpus pair is ever materialised as a row, and the shuffle
 carries at most ``k`` rows per query per task.
 """
 
@@ -29,31 +30,18 @@ SCORE_BLOCK_ROWS = 4096
 MAX_SCORES_IN_MEMORY = 1 << 23
 
 
-def _sequential_dot(a: np.ndarray, b: np.ndarray, rowwise: bool = False) -> np.ndarray:
-    """Dot products summed in index order, so a score never depends on how rows were batched.
-
-    ``a @ b.T`` for (n, d) and (m, d); with ``rowwise`` the n dot products of
-    matching rows.  Matrix libraries pick summation orders by shape, which
-    changes the last bits and can flip exact ties between runs.
-    """
-    if rowwise:
-        acc = np.zeros(a.shape[0])
-        for j in range(a.shape[1]):
-            acc += a[:, j] * b[:, j]
-        return acc
-    acc = np.zeros((a.shape[0], b.shape[0]))
-    for j in range(a.shape[1]):
-        acc += np.outer(a[:, j], b[:, j])
-    return acc
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Each row summed strictly in index order (a running sum), so a score never
+    depends on how rows were batched; matrix libraries choose summation orders
+    by shape, which changes the last bits and can flip exact ties."""
+    if x.shape[1] == 0:
+        return np.zeros(x.shape[0])
+    return np.cumsum(x, axis=1)[:, -1]
 
 
-def _sequential_sq_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances of (n, d) against (m, d), summed in index order."""
-    acc = np.zeros((a.shape[0], b.shape[0]))
-    for j in range(a.shape[1]):
-        diff = a[:, j][:, None] - b[:, j][None, :]
-        acc += diff * diff
-    return acc
+# Candidates within this margin of the k-th fast score are rescored exactly.
+# Fast (BLAS) scores differ from index-order sums by far less.
+FAST_SCORE_MARGIN = 1e-9
 
 
 def _query_blocks(queries: DataFrame, dim_col: str, max_bytes: int) -> list[DataFrame]:
@@ -76,7 +64,7 @@ def _collect_queries(block: DataFrame, match: Sequence[str]) -> dict:
     out = {}
     for key, (ids, vecs) in groups.items():
         mat = np.vstack(vecs)
-        out[key] = (np.asarray(ids, dtype=np.int64), mat, np.sqrt(_sequential_dot(mat, mat, rowwise=True)))
+        out[key] = (np.asarray(ids, dtype=np.int64), mat, np.sqrt(_row_sums(mat * mat)))
     return out
 
 
@@ -119,21 +107,36 @@ def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None, prob
                     mat = np.vstack([np.asarray(v, dtype=np.float64) for v in part["_vec"].values])
                     ids = part["_cid"].to_numpy(dtype=np.int64)
                     ties = part[tie].to_numpy(dtype=object) if tie else None
+                    csq = _row_sums(mat * mat)
                     if metric == "cosine":
-                        cnorm = np.sqrt(_sequential_dot(mat, mat, rowwise=True))
-                        ok = cnorm > 0
-                        mat, ids, cnorm = mat[ok], ids[ok], cnorm[ok]
+                        ok = csq > 0
+                        mat, ids, csq = mat[ok], ids[ok], csq[ok]
                         ties = ties[ok] if ties is not None else None
                         if len(ids) == 0:
                             continue
-                        scores = np.clip(_sequential_dot(qmat, mat) / np.outer(qnorm, cnorm), -1.0, 1.0)
+                        cnorm = np.sqrt(csq)
+                        fast = -((qmat @ mat.T) / np.outer(qnorm, cnorm))
                     else:
-                        scores = np.sqrt(_sequential_sq_distance(qmat, mat))
+                        fast = (qnorm ** 2)[:, None] + csq[None, :] - 2.0 * (qmat @ mat.T)
                     for qi, qid in enumerate(qids):
                         if metric == "cosine" and qnorm[qi] == 0:
                             continue
+                        row = fast[qi]
+                        margin = FAST_SCORE_MARGIN * (1.0 if metric == "cosine"
+                                                      else qnorm[qi] ** 2 + csq.max() + 1.0)
+                        if len(row) > k:
+                            cut = np.partition(row, k - 1)[k - 1]
+                            cand = np.nonzero(row <= cut + margin)[0]
+                        else:
+                            cand = np.arange(len(row))
+                        if metric == "cosine":
+                            exact = np.clip(_row_sums(mat[cand] * qmat[qi]) / (qnorm[qi] * cnorm[cand]), -1.0, 1.0)
+                        else:
+                            diff = mat[cand] - qmat[qi]
+                            exact = np.sqrt(_row_sums(diff * diff))
                         prev = state.get(qid)
-                        s, i, t = scores[qi], ids, ties
+                        s, i = exact, ids[cand]
+                        t = ties[cand] if ties is not None else None
                         if prev is not None:
                             s = np.concatenate([prev[0], s])
                             i = np.concatenate([prev[1], i])
@@ -199,7 +202,7 @@ def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: st
 
 
 def _probes(centroids: np.ndarray, qmat: np.ndarray, n_probe: int) -> np.ndarray:
-    unit = qmat / np.maximum(np.linalg.norm(qmat, axis=1, keepdims=True), 1e-300)
+    unit = qmat / np.maximum(np.sqrt(_row_sums(qmat * qmat))[:, None], 1e-300)
     sims = unit @ centroids.T
     n_probe = min(n_probe, centroids.shape[0])
     return np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
