@@ -91,6 +91,8 @@ def test_verdict_counts_failures(spark):
 
 def test_curated_plan_reduces_before_the_shuffle(spark, sf001):
     from vidlake.plans.curation import curate_comments
-    plan = curate_comments(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan
+    df = curate_comments(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -11,19 +11,15 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the greatest by ``order``, each column descending, nulls last.
 
-    Every other column rides along in the same struct, so rows that tie on all
-    of ``order`` are identical in what is returned and the result does not
-    depend on partitioning.  This is a plain aggregation: Spark reduces each
-    map partition to one row per key before the shuffle, so a key holding a
-    large share of the rows (a hot video, repeated copies) never reaches one
-    task whole.  Struct ordering puts nulls first, so ``max`` puts them last.
+    Rows that tie on all of ``order`` are identical in every returned column
+    when ``order`` holds all non-key columns, as curation arranges, so the
+    result does not depend on partitioning.  ``row_number() == 1`` lets Spark
+    put a partial group limit before the shuffle: each map task keeps one row
+    per key, so a key holding a large share of the rows (a hot video,
+    repeated copies) never reaches one task whole.
     """
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_best")
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return out.select(*keys, *[F.col("_best")[c].alias(c) for c in order + rest])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
