@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,13 +211,14 @@ def _probes(centroids: np.ndarray, qmat: np.ndarray, n_probe: int) -> np.ndarray
 
 def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: str,
                  match: Sequence[str] = ("encoder",), k: int = 5, n_lists: int | None = None,
-                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10, max_train: int = 200_000,
+                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10, max_train: int = 50_000,
                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """Approximate cosine top-k with an inverted-file index (IVF).
 
     The unit corpus vectors of each (match, dimension) group are clustered
-    with Spark ML's k-means into ``n_lists`` lists (about the square root of
-    the group size by default), fitted on at most about ``max_train`` of them.  Each query probes its ``n_probe`` nearest
+    with Spark ML's k-means into ``n_lists`` lists (a quarter of the square
+    root of the group size by default, at most 1024), fitted on at most about
+    ``max_train`` of them.  Each query probes its ``n_probe`` nearest
     lists (a quarter of them by default) and is scored only against vectors
     in those lists, inside the corpus scan, so the work per query falls with
     ``n_probe / n_lists``.  Returned scores are exact cosines of the returned
@@ -232,11 +234,12 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus
     corpus_rows = corpus.filter(F.col("embedding").isNotNull()).select(
         F.col(corpus_id).alias("_cid"), F.col("embedding").alias("_vec"), F.size("embedding").alias("_dim"),
         *extra, l2_norm("embedding").alias("_n")).filter(F.col("_n") > 0)
+    spark = corpus.sparkSession
     groups = corpus_rows.groupBy(*match).agg(F.count(F.lit(1)).alias("n")).collect()
     assigned, centroids = [], {}
     for g in groups:
         key = tuple(g[m] for m in match)
-        lists = n_lists or max(1, min(1024, int(round(math.sqrt(g["n"])))))
+        lists = n_lists or max(1, min(1024, int(round(math.sqrt(g["n"]) / 4))))
         cond = None
         for m in match:
             c = F.col(m) == F.lit(g[m])
@@ -249,9 +252,15 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus
             assigned.append(part.withColumn("_list", F.lit(0)).drop("_features", "_n"))
             continue
         # Centroids are fitted on a bounded sample; every vector is still assigned to a list.
+        # The sample is kept in memory while k-means passes over it (max_train rows at most).
         train = part if g["n"] <= max_train else part.sample(fraction=max_train / g["n"], seed=seed)
-        model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="_list").fit(train)
+        train = (train.select("_features").repartition(spark.sparkContext.defaultParallelism)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
+                           predictionCol="_list").fit(train)
+        finally:
+            train.unpersist()
         centroids[key] = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         assigned.append(model.transform(part).drop("_features", "_n"))
     if not assigned:
