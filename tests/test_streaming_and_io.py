@@ -91,3 +91,18 @@ def test_gate_refuses_to_write_failing_runs(spark, scratch):
     report = curate_runs(spark, base)
     failed = {(r["entity"], r["rule"], r["column"]) for r in report.filter(~F.col("passed")).collect()}
     assert failed == {("channel", "completeness", "published_at")}
+
+
+def test_registering_leaves_managed_tables_alone(spark, scratch):
+    import warnings
+    from vidlake.sources.landed import register_tables
+    spark.range(3).write.mode("overwrite").saveAsTable("vidlake_managed_probe")
+    path = f"{scratch}/t"
+    spark.range(5).withColumn("run_id", F.lit("r")).write.partitionBy("run_id").parquet(path)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        register_tables(spark, {"vidlake_managed_probe": path, "vidlake_external_probe": path})
+    assert spark.table("vidlake_managed_probe").count() == 3
+    assert spark.table("vidlake_external_probe").count() == 5
+    assert any("not external" in str(w.message) for w in caught)
+    spark.sql("DROP TABLE vidlake_managed_probe")
