@@ -32,6 +32,11 @@ def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A written table of narrow rows, marked for broadcast if it has at most ``rows`` of them."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def bound_batches(spark: SparkSession, limit: int = 16 << 20) -> None:
     """Have Spark hand Python tasks at most ``limit`` bytes of rows at a time, however long the texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
