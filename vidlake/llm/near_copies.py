@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.blocks import bound_batches, keep, mix, run_starts, small, text_bytes
+from vidlake.llm.blocks import bound_batches, keep, mix, run_starts, slices, small, text_bytes
 from vidlake.llm.components import components
 from vidlake.sources.tables import read_table
 
 #: Similar documents have this many groups in common on average, or more; none at all is then out of reach of chance.
 EXPECTED_GROUPS = 30
-#: Documents compared in one task; larger sets of connected documents are compared slice by slice.
-SLICE_DOCS = 3000
+#: Documents, and n-grams of theirs, compared in one task; larger sets of connected documents are compared slice by slice.
+SLICE_DOCS, SLICE_NGRAMS = 3000, 4_000_000
+#: Bytes that the bitmaps of one task's documents take at most.
+BITMAP_BYTES = 64 << 20
 #: Text whose groups go to one task at least, when there are more such tasks than shuffle partitions.
 BUCKET_BYTES = 256 << 20
 LEAF = 8
@@ -67,6 +69,13 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nda
     return found
 
 
+def column_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """``shingle_sets`` of a text column, a bounded block of text at a time."""
+    raw, offsets = text_bytes(texts)
+    return [s for a, b in slices(offsets, 1 << 20)
+            for s in shingle_sets(raw[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], size)]
+
+
 def groups(shingles: np.ndarray, similarity: float) -> np.ndarray:
     """Hashes of the groups of a set: runs in hash order that end before every second or third n-gram.
 
@@ -92,7 +101,7 @@ def _digests(docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """Per document: size of its set, two hashes of the set, and its groups."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = shingle_sets(*text_bytes(b.column(1)), size)
+            sets = column_sets(b.column(1), size)
             whole = [[int(mix(s + np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for k in (3, 5)]
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(w, pa.int64()) for w in whole),
@@ -146,7 +155,7 @@ class SignatureTree:
         self.similarity = similarity
         order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
         self.order, self.sets = order, [sets[i] for i in order]
-        bits = 1 << max(6, int(len(self.sets[-1]) * 16 - 1).bit_length())
+        bits = 1 << max(6, min(int(len(self.sets[-1]) * 16 - 1).bit_length(), (8 * BITMAP_BYTES // len(sets)).bit_length() - 1))
         maps = np.zeros((len(sets), bits // 8), np.uint8)
         for i, s in enumerate(self.sets):
             at = (s % np.uint64(bits)).astype(np.int64)
@@ -221,7 +230,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: in
 
     reached = components(spark, links)
     members = reached.union(reached.select("root", "root").distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / SLICE_DOCS).alias("slices"))
+    lengths = named.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n").alias("n"))
+    sizes = members.join(lengths, "node").groupBy("root").agg(
+        F.ceil(F.greatest(F.count("*") / SLICE_DOCS, F.sum("n") / SLICE_NGRAMS)).alias("slices"))
     # Each pair of slices meets in one task; nearly always there is one slice.
     placed = keep(spark, members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), "slices")).select(
         F.col("node").alias("doc_id"), "root",
@@ -231,7 +242,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: in
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_pylist()
-        tree = SignatureTree(shingle_sets(*text_bytes(table["text"]), size), similarity)
+        tree = SignatureTree(column_sets(table["text"], size), similarity)
         found = list(tree.links(lambda both, union: 100 * both >= percent * union))
         return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()), "b": pa.array([ids[b] for _, b in found], pa.int64())})
 
