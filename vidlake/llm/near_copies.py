@@ -1,7 +1,7 @@
 """Exact Jaccard join of documents on word n-grams, by signature trees.
 
 Documents that can be similar are first brought together: a document's n-grams,
-put in the order of their hashes and cut at about every third one, form small
+put in the order of their hashes and cut at about every fourth one, form small
 groups, and two similar documents have such a group in common.  Within each
 set of documents connected that way, a tree decides who is really similar.  Its
 nodes hold the combined n-gram bitmaps and the size range of the documents
@@ -24,7 +24,7 @@ from vidlake.llm.components import components
 from vidlake.sources.tables import read_table
 
 #: Similar documents have this many groups in common on average, or more; none at all is then out of reach of chance.
-EXPECTED_GROUPS = 30
+EXPECTED_GROUPS = 20
 #: Documents, and n-grams of theirs, compared in one task; larger sets of connected documents are compared slice by slice.
 SLICE_DOCS, SLICE_NGRAMS = 3000, 4_000_000
 #: Bytes that the bitmaps of one task's documents take at most.
@@ -77,24 +77,25 @@ def column_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def groups(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Hashes of the groups of a set: runs in hash order that end before every second or third n-gram.
+    """Hashes of the groups of a set: runs in hash order that end before every ``every``-th n-gram or so.
 
     A run survives in a similar set if none of it, nor the n-gram after it,
-    differs.  Sets with few n-grams are put in several orders, so that the
-    expected number of common runs stays the same.
+    differs.  Only runs of ``least`` n-grams or more count, since sets with a
+    few lines in common would share shorter ones.  Sets with few n-grams are put
+    in several orders, which keeps the expected number of common runs.
     """
-    every = np.uint64(2 if similarity < 0.85 else 3)
-    share = 1 / float(every)
-    common = share * (1 - share) * similarity ** 3.5
-    may_differ = len(shingles) * (1 / similarity - 1) >= 1 - 1e-9
-    orders = ceil(EXPECTED_GROUPS / (common * len(shingles))) if may_differ else 0
-    found = []
-    for k in range(orders):
-        h = np.sort(mix(shingles + np.uint64(k * 0x9E3779B9)))
-        starts = np.flatnonzero(np.concatenate([[True], h[1:] % every == 0]))
-        sizes = np.diff(np.append(starts, len(h)))
-        found.append(mix(np.add.reduceat(mix(h + np.uint64(1)), starts) + sizes.astype(np.uint64))[sizes > 1])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    every, least = (4, 4) if similarity >= 0.85 else (3, 3)
+    if len(shingles) * (1 / similarity - 1) < 1 - 1e-9:
+        return np.zeros(0, np.uint64)  # similar sets are equal sets
+    cut, same = 1 / every, (1 - 1 / every) * similarity
+    common = len(shingles) * (cut * similarity) ** 2 * same ** (least - 1) / (1 - same)
+    orders = np.arange(ceil(EXPECTED_GROUPS / common), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B9)
+    h = np.sort(mix(shingles + orders), axis=1)
+    starts = h % np.uint64(every) == 0
+    starts[:, 0] = True
+    starts, h = np.flatnonzero(starts), h.ravel()
+    sizes = np.diff(np.append(starts, len(h)))
+    return mix(np.add.reduceat(mix(h + np.uint64(1)), starts) + sizes.astype(np.uint64))[sizes >= least]
 
 
 def _digests(docs: DataFrame, size: int, similarity: float) -> DataFrame:
