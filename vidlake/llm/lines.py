@@ -7,7 +7,7 @@ can be off; lines whose estimate is close to the limit are counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.llm.blocks import keep
@@ -20,15 +20,21 @@ SKETCH = 10
 #: Estimates within this share of the limit are replaced by exact counts (about six standard errors).
 NEAR = 0.2
 
-_LINES = F.split(F.coalesce("text", F.lit("")), "\n")
-_ROW = {"_k1": F.xxhash64("doc_id", "source", "text"), "_k2": F.xxhash64(F.lit(1), "doc_id", "source", "text")}
+
+def _lines() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
+
+
+def _row() -> dict[str, Column]:
+    """Two hashes that identify a row by its id, site and text."""
+    return {"_k1": F.xxhash64("doc_id", "source", "text"), "_k2": F.xxhash64(F.lit(1), "doc_id", "source", "text")}
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
     """Every non-blank line with its site, its document, its number and two hashes of what it says."""
     line = F.trim("line")
-    return (docs.select(*(c.alias(k) for k, c in _ROW.items()), F.coalesce("source", F.lit("")).alias("site"),
-                        F.posexplode(_LINES).alias("number", "line"))
+    return (docs.select(*(c.alias(k) for k, c in _row().items()), F.coalesce("source", F.lit("")).alias("site"),
+                        F.posexplode(_lines()).alias("number", "line"))
             .filter(line != "")
             .select("_k1", "_k2", "site", "number", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2")))
 
@@ -60,15 +66,15 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, least_sites: int =
     common = widespread(spark, docs, least_sites)
     numbers = (_line_rows(docs).join(common, ["h1", "h2"], "left_semi")
                .groupBy("_k1", "_k2").agg(F.collect_set("number").alias("_numbers")))
-    numbered = docs.drop("n_lines", "n_removed").withColumns(_ROW).join(numbers, ["_k1", "_k2"], "left")
-    left = F.filter(_LINES, lambda line, i: ~F.array_contains("_numbers", i))
+    numbered = docs.drop("n_lines", "n_removed").withColumns(_row()).join(numbers, ["_k1", "_k2"], "left")
+    left = F.filter(_lines(), lambda line, i: ~F.array_contains("_numbers", i))
     shorter = F.array_join(left, "\n")
     takes = F.col("_numbers").isNotNull() & (2 * F.length(shorter) >= F.length("text"))
     marked = numbered.withColumn("_left", F.when(takes, shorter))
     removed = F.when(F.col("_left").isNotNull(), F.size("_numbers")).otherwise(0)
     return marked.select(
         *(F.coalesce("_left", "text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
-        F.size(F.filter(_LINES, lambda line: F.trim(line) != "")).cast("long").alias("n_lines"),
+        F.size(F.filter(_lines(), lambda line: F.trim(line) != "")).cast("long").alias("n_lines"),
         removed.cast("long").alias("n_removed"))
 
 
