@@ -96,3 +96,9 @@ def test_citation(spark):
     got = [r[0] for r in df.select(citation("r", "t", "s")).collect()]
     assert got[0] == " 3. abc | sim=0.500000"
     assert got[1].startswith("12. " + "x" * 80 + " | sim=0.12345")
+
+
+def test_endless_durations_do_not_end_the_job(spark):
+    from vidlake.functions.time import duration_seconds
+    df = spark.createDataFrame([("PT9999999999999999H",), ("PT1H2M3S",)], "d string")
+    assert [r[0] for r in df.select(duration_seconds("d")).collect()] == [0, 3723]

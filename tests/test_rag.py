@@ -97,11 +97,12 @@ def test_fixed_chunks(spark):
 
 def test_separator_chunks_cover_the_text():
     text = "\n\n".join(" ".join(f"w{i}x{j}" for j in range(120)) for i in range(12))
-    chunks = split_text(text, 300, 60)
+    chunks = [c for _, c in split_text(text, 300, 60)]
+    assert all(text[at:at + len(c)] == c for at, c in split_text(text, 300, 60))
     assert all(len(c) <= 300 for c in chunks)
     words = set(text.split())
     assert words == set(w for c in chunks for w in c.split())
-    assert [len(c) for c in split_text("a" * 4500, 2000, 400)] == [2000, 2000, 1300]
+    assert [len(c) for _, c in split_text("a" * 4500, 2000, 400)] == [2000, 2000, 1300]
 
 
 def test_separator_chunks_in_spark(spark):
@@ -192,3 +193,26 @@ def test_generate_in_batches(spark):
     df = spark.createDataFrame([(i, str(i)) for i in range(7)] + [(99, None)], "id long, prompt string").coalesce(1)
     rows = {r["id"]: r["response"] for r in generate(df, "prompt", model, ["id"], batch_size=3).collect()}
     assert rows[5] == "55" and rows[99] is None and sizes.value == 3
+
+
+def test_sheet_fields_may_be_long_and_hold_a_lone_carriage_return(spark):
+    from vidlake.sources.sheets import sheet_records
+    assert sheet_records(("a,b\n" + "x" * 200_000 + ",1\ry\n").encode()) == ["a: " + "x" * 200_000 + "\nb: 1\ry"]
+
+
+def test_faqs_call_the_model_once_per_topic(spark, scratch):
+    from vidlake.plans.answering import faqs
+
+    def model(prompt, **options):
+        with open(f"{scratch}/calls", "a") as f:
+            f.write("x")
+        return '[{"question": "q", "answer": "a"}]'
+    # Topics and comment vectors made up for the test; the blank topic is not asked about.
+    topics = spark.createDataFrame([(1, "faq", "t", "e", [1.0, 0.0]), (2, "faq", " ", "e", [1.0, 0.0])],
+                                   "question_id long, kind string, text string, encoder string, embedding array<float>")
+    vectors = spark.createDataFrame([(1, "c", "v", "title", "text", "e", [1.0, 0.0])],
+                                    "vec_id long, comment_id string, video_id string, title string, text string, "
+                                    "encoder string, embedding array<float>")
+    rows = faqs(topics, vectors, model).collect()
+    assert [(r["question_id"], r["question"], r["error"]) for r in rows] == [(1, "q", None)]
+    assert open(f"{scratch}/calls").read() == "x"

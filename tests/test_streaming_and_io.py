@@ -104,5 +104,54 @@ def test_registering_leaves_managed_tables_alone(spark, scratch):
         register_tables(spark, {"vidlake_managed_probe": path, "vidlake_external_probe": path})
     assert spark.table("vidlake_managed_probe").count() == 3
     assert spark.table("vidlake_external_probe").count() == 5
-    assert any("not external" in str(w.message) for w in caught)
+    assert any("not made here" in str(w.message) for w in caught)
     spark.sql("DROP TABLE vidlake_managed_probe")
+
+
+def _landed(spark, run, names):
+    """Raw rows of one run, made up for the test."""
+    channels = spark.createDataFrame([(run, n, n, "2025-01-01T00:00:00Z", 1, 1, 1) for n in names],
+                                     "run_id string, channel_id string, channel_name string, published_at string, "
+                                     "subscriber_count long, total_views long, video_count long")
+    videos = spark.createDataFrame([(run, n, n, "2025-01-01T00:00:00Z", 1, 1, 1, "PT1S", "", "c") for n in names],
+                                   "run_id string, video_id string, title string, published_at string, "
+                                   "view_count long, like_count long, comment_count long, duration string, "
+                                   "tags string, channel_id string")
+    comments = spark.createDataFrame([(run, "v", n, "a", "2025-01-01T00:00:00Z", "hi", 1) for n in names],
+                                     "run_id string, video_id string, comment_id string, author_display_name string, "
+                                     "published_at string, text_display string, like_count long")
+    return {"channel": channels, "video": videos, "comment": comments}
+
+
+def test_a_run_leaves_others_alone(spark, scratch):
+    from vidlake.plans.ingestion import curate_runs
+    from vidlake.sources import landed
+    base = f"{scratch}/lake"
+    files = lambda run: {f: os.path.getmtime(f"{base}/curated/video/run_id={run}/{f}")
+                         for f in os.listdir(f"{base}/curated/video/run_id={run}")}
+    runs = lambda *r: spark.createDataFrame([(x,) for x in r], "run_id string")
+    landed.write_raw(_landed(spark, "007", ["a", "b"]), base, ["007"])
+    curate_runs(spark, base, runs=runs("007"))
+    before = files("007")
+    landed.write_raw(_landed(spark, "7", ["c"]), base, ["7"])
+    report = curate_runs(spark, base, runs=runs("7"))
+    assert files("007") == before
+    assert {r["run_id"] for r in report.select("run_id").distinct().collect()} == {"7"}
+    count = lambda: {r["run_id"]: r["count"] for r in landed.read_curated(
+        spark, f"{base}/curated/video", VIDEO).groupBy("run_id").count().collect()}
+    assert count() == {"007": 2, "7": 1}
+    assert {r["run_id"] for r in spark.table("curated_videos").collect()} == {"007", "7"}
+    landed.write_raw(_landed(spark, "7", []), base, ["7"])
+    curate_runs(spark, base, runs=runs("7"))
+    assert count() == {"007": 2}
+
+
+def test_stream_survives_a_crash_between_snapshot_and_copy(spark, scratch):
+    import shutil
+    from vidlake.streaming.curate_stream import curate_batch
+    rows = lambda names: _landed(spark, "r", names)["video"].withColumn("landed_at", F.current_timestamp())
+    curate_batch(rows(["a", "b", "c"]), 0, VIDEO, scratch)
+    # The state that a crash leaves after the old folder is gone and before the new one is in place.
+    shutil.rmtree(f"{scratch}/curated/{VIDEO.name}/run_id=r")
+    curate_batch(rows(["d"]), 1, VIDEO, scratch)
+    assert {r["video_id"] for r in read_curated(spark, scratch, VIDEO).collect()} == {"a", "b", "c", "d"}

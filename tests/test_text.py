@@ -2,8 +2,7 @@
 
 import regex
 
-from text_rules import clean_light as py_light
-from text_rules import clean_strict as py_strict
+from vidlake.functions.text import clean_light, clean_strict
 from vidlake.plans.curation import current_comments
 from vidlake.plans.text_analysis import (
     clean_comments_light,
@@ -21,13 +20,21 @@ def _texts(spark, tables):
             current_comments(spark, tables).select("comment_id", "text_display").collect()}
 
 
-def test_cleaners_match_python(spark, sf001, odd):
-    for tables in (sf001, odd):
-        texts = _texts(spark, tables)
-        strict = {r[0]: r[1] for r in clean_comments_strict(spark, tables).collect()}
-        light = {r[0]: r[1] for r in clean_comments_light(spark, tables).collect()}
-        assert strict == {k: py_strict(v) for k, v in texts.items()}
-        assert light == {k: py_light(v) for k, v in texts.items()}
+# Comments made up for the test, each for one step of the cleaners, with what must be left.
+STRICT = {
+    "a<br>b": "ab", "x [1:23] y": "x y", "so 1:23 good": "so good", "hi @some_one there": "hi there",
+    "wow!!! (really)": "wow really", "many   spaces ": "many spaces", "歌が、好き！": "歌が好き", "": "", None: "",
+}
+LIGHT = {
+    "a<br>b": "a b", "see http://example.com/x now": "see now", "#tag song": "song", "hi @some_one there": "hi there",
+    "【公式】歌": "歌", "wow!!! fine": "wow!!! fine", "全角　空白": "全角 空白", "チャンネル登録 ok": "ok", "": "", None: "",
+}
+
+
+def test_cleaners_step_by_step(spark):
+    for cases, clean in ((STRICT, clean_strict), (LIGHT, clean_light)):
+        rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", clean("t").alias("c")).collect()
+        assert {r["t"]: r["c"] for r in rows} == cases
 
 
 def test_terms_match_python(spark, sf001):
@@ -69,22 +76,22 @@ def test_run_id_from_execution():
     assert run_id_from(None, "req-9") == "req-9"
 
 
-def test_blank_profile_and_corpus_match_python(spark, sf001, odd):
+def test_blank_profile_and_corpus_follow_the_cleaners(spark, sf001, odd):
     from vidlake.plans.exploration import blank_profile, video_comments
     from vidlake.plans.text_analysis import corpus_texts
     for tables in (sf001, odd):
         texts = list(_texts(spark, tables).values())
+        cleaned = [r["clean_text"] for r in clean_comments_light(spark, tables).collect()]
 
         def counts(values):
             return (len(values), sum(v is None for v in values),
                     sum(v is not None and v.strip() == "" for v in values))
         got = {r["stage"]: (r["n_rows"], r["n_null"], r["n_blank"]) for r in blank_profile(spark, tables).collect()}
-        assert got == {"raw": counts(texts), "cleaned": counts([py_light(t) for t in texts])}
-        joined = video_comments(spark, tables).select("comment_id", "video_id", "title", "text_display").collect()
-        want = sorted((r["comment_id"], r["video_id"], r["title"], py_strict(r["text_display"])) for r in joined
-                      if r["comment_id"] is not None and r["text_display"] is not None
-                      and py_strict(r["text_display"]) != "")
-        assert sorted(tuple(r) for r in corpus_texts(spark, tables).collect()) == want
+        assert got == {"raw": counts(texts), "cleaned": counts(cleaned)}
+        joined = video_comments(spark, tables).filter("comment_id is not null and text_display is not null").select(
+            "comment_id", "video_id", "title", clean_strict("text_display").alias("c")).collect()
+        assert sorted(tuple(r) for r in corpus_texts(spark, tables).collect()) == sorted(
+            tuple(r) for r in joined if r["c"] != "")
 
 
 def test_fixed_chunks_match_python(spark, sf001):

@@ -38,10 +38,13 @@ def duration_seconds(c: Column | str) -> Column:
 
     3600·H + 60·M + S where each of H, M, S is the first digit run immediately
     followed by that upper-case letter, 0 if there is none.  Days are ignored,
-    a month reads as minutes, ``PT1.5S`` gives 5 and null gives 0.
+    a month reads as minutes, ``PT1.5S`` gives 5 and null gives 0.  So does a
+    duration whose seconds are too many for a long.
     """
     c = _col(c)
-    return _unit(c, "H") * 3600 + _unit(c, "M") * 60 + _unit(c, "S")
+    hours = F.try_multiply(_unit(c, "H"), F.lit(3600))
+    minutes = F.try_multiply(_unit(c, "M"), F.lit(60))
+    return F.coalesce(F.try_add(F.try_add(hours, minutes), _unit(c, "S")), F.lit(0).cast("long"))
 
 
 def strict_duration_seconds(c: Column | str) -> Column:

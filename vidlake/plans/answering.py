@@ -137,14 +137,13 @@ def answer_questions(spark: SparkSession, tables_dir: str, model: Callable | Non
 
 def faqs(questions: DataFrame, vectors: DataFrame, model: Callable, k: int = 15, n: int = 6) -> DataFrame:
     """FAQ rows per topic question: retrieve ``k`` comments, prompt without the topic, parse the JSON."""
-    topics = questions.filter(F.col("kind") == "faq")
+    topics = questions.filter((F.col("kind") == "faq") & ~F.coalesce(is_blank("text"), F.lit(True)))
     hits = knn(topics, vectors, k, digits=None)
     ctx = context_column(hits, style="bullet")
     prompts = topics.select("question_id").join(ctx, "question_id").select(
         "question_id", render_prompt("faqs", context=F.col("context"), n=n).alias("prompt"))
     out = generate(prompts, "prompt", model, ["question_id"])
-    parsed = parse_faqs(out, "question_id", "response", n)
-    return parsed.join(out.select("question_id", "error"), "question_id", "left")
+    return parse_faqs(out, "question_id", "response", n, keep=["error"])
 
 
 def generate_faqs(spark: SparkSession, tables_dir: str, model: Callable, n: int = 6) -> DataFrame:
@@ -154,7 +153,7 @@ def generate_faqs(spark: SparkSession, tables_dir: str, model: Callable, n: int
 
 def improvements(questions: DataFrame, vectors: DataFrame, model: Callable, k: int = 12) -> DataFrame:
     """Improvement rows per issue question from ``k`` retrieved comments."""
-    issues = questions.filter(F.col("kind") == "suggest").select(
+    issues = questions.filter((F.col("kind") == "suggest") & ~F.coalesce(is_blank("text"), F.lit(True))).select(
         "question_id", "text", "encoder", "embedding")
     hits = knn(issues, vectors, k, digits=None)
     ctx = context_column(hits, style="paragraph")
@@ -162,8 +161,7 @@ def improvements(questions: DataFrame, vectors: DataFrame, model: Callable, k: i
         ctx, "question_id").select("question_id", render_prompt(
             "improvements", question=F.col("question"), context=F.col("context")).alias("prompt"))
     out = generate(prompts, "prompt", model, ["question_id"])
-    parsed = parse_improvements(out, "question_id", "response", 7)
-    return parsed.join(out.select("question_id", "error"), "question_id", "left")
+    return parse_improvements(out, "question_id", "response", 7, keep=["error"])
 
 
 def suggest_improvements(spark: SparkSession, tables_dir: str, model: Callable) -> DataFrame:

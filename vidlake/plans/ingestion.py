@@ -27,6 +27,7 @@ from vidlake.schemas import CHANNEL, COMMENT, ENTITIES, VIDEO
 from vidlake.session import work_dir
 from vidlake.sources.landed import (
     read_raw,
+    read_curated,
     register_tables,
     write_curated,
     write_quality_report,
@@ -124,7 +125,7 @@ def _run_entity_grid(runs: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, pages: tuple[DataFrame, ...], base: str) -> tuple[dict, DataFrame]:
     """Write the raw tables of every run in the channel pages; returns the manifest and row counts."""
     tables = raw_tables(*pages)
-    manifest = write_raw(tables, base)
+    manifest = write_raw(tables, base, [r["run_id"] for r in pages[0].select("run_id").distinct().collect() if r["run_id"]])
     counts = []
     for name, path in manifest["paths"].items():
         written = read_raw(spark, path, ENTITIES[name], with_run=False)
@@ -154,43 +155,57 @@ def curate_runs(spark: SparkSession, base: str, on_failure: str = "report",
                 table_prefix: str = "curated_", runs: DataFrame | None = None) -> DataFrame:
     """Curate the raw tables under ``base``, check them and write curated Parquet and reports.
 
-    Returns the quality report.  ``runs`` (a run_id column) lists runs to
-    report even when an entity received no rows; by default the runs found in
-    the raw files.  With ``on_failure="raise"`` the curated rows of a suite
-    that fails are not written and ``QualityGateError`` is raised; by default
+    Returns the quality report.  ``runs`` (a run_id column) names the runs to
+    curate, also those for which an entity received no rows; other runs are
+    neither read nor written.  By default it is all runs in the raw files.  With
+    ``on_failure="raise"`` nothing is curated if a rule of any entity fails:
+    the report is stored and ``QualityGateError`` points to it.  By default
     failures are only reported.
     """
     reports = []
     registered = {}
+    curated = {}
     for entity in ENTITIES.values():
         landed = _landed_runs(spark, base, entity)
-        curated = curate(landed, entity)
+        if runs is not None:
+            landed = landed.join(runs.select("run_id").distinct(), "run_id", "left_semi")
         entity_runs = runs if runs is not None else landed.select("run_id").distinct()
-        if on_failure == "raise":
-            failed = verdict(evaluate_entity(curated, entity, entity_runs)).filter(~F.col("passed"))
-            bad = [r["run_id"] for r in failed.select("run_id").limit(20).collect()]
-            if bad:
-                raise QualityGateError(f"{entity.name}: rules fail for runs {bad}")
-        path = write_curated(curated, base, entity)
-        written = spark.read.parquet(path)
+        curated[entity.name] = curate(landed, entity), entity_runs
+    if on_failure == "raise":
+        checked = reduce(DataFrame.unionByName, [
+            evaluate_entity(rows, ENTITIES[name], entity_runs) for name, (rows, entity_runs) in curated.items()])
+        path = write_quality_report(checked, base)
+        named = None if runs is None else runs.select("run_id").distinct()
+        stored = spark.read.schema(checked.schema).parquet(path)
+        stored = stored if named is None else stored.join(named, "run_id", "left_semi")
+        failing = stored.filter(~F.col("passed")).select("run_id", "entity").distinct().count()
+        if failing:
+            raise QualityGateError(f"rules fail for {failing} runs and entities; see {path}")
+    for entity in ENTITIES.values():
+        rows, entity_runs = curated[entity.name]
+        given = None if runs is None else [r["run_id"] for r in runs.select("run_id").distinct().collect() if r["run_id"]]
+        path = write_curated(rows, base, entity, given)
+        written = read_curated(spark, path, entity)
+        if runs is not None:
+            written = written.join(runs.select("run_id").distinct(), "run_id", "left_semi")
         reports.append(evaluate_entity(written, entity, entity_runs))
         registered[f"{table_prefix}{entity.name}s"] = path
     report = reduce(DataFrame.unionByName, reports)
     write_quality_report(report, base)
     register_tables(spark, registered)
-    return spark.read.parquet(f"{base}/quality")
+    stored = spark.read.schema(report.schema).parquet(f"{base}/quality")
+    return stored if runs is None else stored.join(runs.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def weekly_run(spark: SparkSession, pages: tuple[DataFrame, ...], base: str,
                on_failure: str = "report") -> DataFrame:
     """Ingest, curate, check and report: one row per run and entity."""
     _, ingested = ingest(spark, pages, base)
-    curate_runs(spark, base, on_failure, runs=pages[0].select("run_id").distinct())
-    report = spark.read.parquet(f"{base}/quality")
+    report = curate_runs(spark, base, on_failure, runs=pages[0].select("run_id").distinct())
     failed = report.groupBy("run_id", "entity").agg(F.count_if(~F.col("passed")).alias("failed_rules"))
     curated = []
     for entity in ENTITIES.values():
-        curated.append(spark.read.parquet(f"{base}/curated/{entity.name}")
+        curated.append(read_curated(spark, f"{base}/curated/{entity.name}", entity)
                        .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_curated"))
                        .withColumn("entity", F.lit(entity.name)))
     out = (ingested.withColumnRenamed("n_rows", "n_raw")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidlake.sources.tables import path_exists
+
 
 def _to_python(value):
     if hasattr(value, "tolist"):
@@ -105,18 +107,19 @@ def generate_once(df: DataFrame, prompt: str, model: Callable | None, path: str,
                   options: dict | None = None) -> DataFrame:
     """Like ``generate``, but answers are stored under ``path`` by prompt hash.
 
-    Only prompts whose hash is not stored yet reach the model; the result is
-    read back from storage joined to ``df``.
+    Only prompts without a stored answer reach the model, so failed calls are
+    tried again; the result is read back from storage joined to ``df``.
     """
     spark = df.sparkSession
     keyed = df.withColumn("prompt_hash", prompt_hash(prompt))
-    try:
-        done = spark.read.parquet(path).select("prompt_hash")
+    todo = keyed
+    if path_exists(spark, path):
+        done = spark.read.parquet(path).filter("error is null").select("prompt_hash")
         todo = keyed.join(done, "prompt_hash", "left_anti")
-    except Exception:
-        todo = keyed
     todo = todo.dropDuplicates(["prompt_hash"]).filter(F.col("prompt_hash").isNotNull())
     fresh = generate(todo, prompt, model, ["prompt_hash"], model_factory, options)
     fresh.select("prompt_hash", "response", "error").write.mode("append").parquet(path)
-    stored = spark.read.parquet(path).dropDuplicates(["prompt_hash"])
+    # An answer goes before the errors of earlier tries.
+    best = F.min_by(F.struct("response", "error"), F.col("error").isNotNull()).alias("best")
+    stored = spark.read.parquet(path).groupBy("prompt_hash").agg(best).select("prompt_hash", "best.*")
     return keyed.join(stored, "prompt_hash", "left").select(*keep, prompt, "prompt_hash", "response", "error")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,14 @@ def sheet_records(content: bytes, encoding: str = "utf-8") -> list[str]:
     text = bytes(content).decode(encoding)
     if text.startswith("﻿"):
         text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""))
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    # Only LF and CRLF end a record; the parser would also stop at a lone CR, so that travels as a private mark.
+    lone, mark = re.compile(r"\r(?!\n)"), next(m for m in map(chr, range(0xE000, 0xF8FF)) if m not in text)
+    reader = csv.reader(io.StringIO(lone.sub(mark, text), newline=""))
     header = None
     docs = []
     for record in reader:
+        record = [v.replace(mark, "\r") for v in record]
         if not record:
             continue
         if header is None:

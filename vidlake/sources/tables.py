@@ -13,6 +13,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, in whatever store Spark reads it from; a store that fails raises."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+
+
 def read_tables(spark: SparkSession, path: str, glob: str = "*.parquet",
                 recursive: bool = False) -> DataFrame:
     """Load every Parquet part file under ``path`` whose name matches ``glob``.

@@ -15,29 +15,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vidlake.operators.curate import drop_missing, type_entity
 from vidlake.operators.dedup import latest_per_key
 from vidlake.operators.quality import evaluate_entity
 from vidlake.schemas import Entity, landed_schema
+from vidlake.sources import landed
+from vidlake.sources.tables import path_exists
 
 
 def _order(entity: Entity) -> list[str]:
     return ["published_at", *entity.tiebreak]
 
 
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+def _before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """Each run's rows as of the last batch before ``batch_id`` that touched it; none before the first batch.
+
+    Snapshots are never replaced by later batches, so they are whole even if a
+    crash has left a run's curated folder half written.
+    """
+    if not path_exists(spark, path):
         return None
+    stored = (spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
+              .filter(F.col("batch_id") < batch_id))
+    last = stored.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(last, ["run_id", "batch_id"], "left_semi").select(*schema.names)
 
 
 def curate_batch(batch: DataFrame, batch_id: int, entity: Entity, out: str) -> None:
     """Merge one micro-batch of landed rows into the curated tables under ``out``.
 
-    The batch is reduced to one row per (run, key) and merged with the
-    curated rows of the runs it touches; the merged rows are stored as that
+    The batch is reduced to one row per (run, key) and merged with the last
+    snapshot of the runs it touches; the merged rows are stored as that
     batch's snapshot of those runs, then copied over the runs' curated
     partitions.  Reading curated rows and overwriting them happen in separate
     jobs through the snapshot, and both steps give the same rows when a batch
@@ -52,19 +62,20 @@ def curate_batch(batch: DataFrame, batch_id: int, entity: Entity, out: str) -> N
         return
     typed = drop_missing(type_entity(batch, entity), entity.required)
     rows = latest_per_key(typed, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
-    previous = _read_or_none(spark, curated_path)
+    previous = _before(spark, snapshot_path, batch_id, rows.schema)
     if previous is not None:
         rows = rows.unionByName(previous.filter(F.col("run_id").isin(runs)).select(*entity.curated_columns))
     merged = latest_per_key(rows, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
     (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(snapshot_path))
-    snapshot = (spark.read.parquet(snapshot_path)
+    stored = StructType([*merged.schema.fields, StructField("batch_id", LongType())])
+    snapshot = (spark.read.schema(stored).parquet(snapshot_path)
                 .filter(F.col("run_id").isin(runs) & (F.col("batch_id") == F.lit(batch_id)))
                 .select(*entity.curated_columns))
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(curated_path))
     seen = spark.createDataFrame([(r,) for r in runs], "run_id string")
-    written = spark.read.parquet(curated_path).filter(F.col("run_id").isin(runs))
+    written = landed.read_curated(spark, curated_path, entity).filter(F.col("run_id").isin(runs))
     report = evaluate_entity(written, entity, seen)
     (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", "entity").parquet(quality_path))
@@ -98,4 +109,4 @@ def run_until_caught_up(spark: SparkSession, landing: str, entity: Entity, out:
 
 def read_curated(spark: SparkSession, out: str, entity: Entity) -> DataFrame:
     """The curated table of ``entity`` under ``out``, in curated column order."""
-    return spark.read.parquet(f"{out}/curated/{entity.name}").select(*entity.curated_columns)
+    return landed.read_curated(spark, f"{out}/curated/{entity.name}", entity)
