@@ -35,7 +35,7 @@ def test_blocks_give_the_same_answer(spark, sf001):
     q, c = read_table(spark, sf001, "questions"), read_table(spark, sf001, "comment_vectors")
     one = K.top_k(q, c, query_id="question_id", corpus_id="vec_id", match=("encoder",), k=5)
     many = K.top_k(q, c, query_id="question_id", corpus_id="vec_id", match=("encoder",), k=5,
-                   max_broadcast_bytes=20000)
+                   blocks=(3, 4))
     assert sorted(one.collect()) == sorted(many.collect())
 
 

@@ -1,296 +1,194 @@
-"""Exact nearest-neighbour search of a table of queries against a vector corpus.
+"""Nearest-neighbour search of a table of queries against a vector corpus.
 
-Plan: the query vectors are collected once (their size is checked against a
-bound and they are processed in blocks beyond it) and broadcast; the corpus
-is scanned once with ``mapInPandas``, where each task scores its rows against
-the broadcast queries as NumPy matrix products, rescores the few candidates
-near each query's k-th score with index-order sums (so results are exact and
-do not depend on batching), and keeps only its best ``k`` per query; the
-survivors are shuffled by query and cut to the global best ``k``.  No query-corpus pair is ever materialised as a row, and the shuffle
-carries at most ``k`` rows per query per task.
+Exact search is a block product: queries and corpus are dealt into blocks, and
+each pair of blocks meets in one task, which scores them with matrix products and
+keeps the best ``k`` per query.  Candidates near a query's k-th score are rescored
+with sums in index order, so results don't depend on how rows were dealt.
+Neither table passes through the driver, and only survivors are shuffled again.
+
+Approximate search clusters the corpus into lists once (``build_index``) and
+then searches the lists whose centres are nearest to a query (``search_index``).
 """
 
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidlake.functions.vector import l2_norm
-
-# Bound on the query vectors shipped to every task at once (float64 bytes).
-DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-# Corpus rows scored at once inside a task, and the most scores held in memory at once.
-SCORE_BLOCK_ROWS = 4096
-MAX_SCORES_IN_MEMORY = 1 << 23
-
-
-def _row_sums(x: np.ndarray) -> np.ndarray:
-    """Each row summed strictly in index order (a running sum), so a score never
-    depends on how rows were batched; matrix libraries choose summation orders
-    by shape, which changes the last bits and can flip exact ties."""
-    if x.shape[1] == 0:
-        return np.zeros(x.shape[0])
-    return np.cumsum(x, axis=1)[:, -1]
-
+from vidlake.functions.vector import l2_norm, l2_normalize
 
-# Candidates within this margin of the k-th fast score are rescored exactly.
-# Fast (BLAS) scores differ from index-order sums by far less.
+# Rows of a block at most on average; smaller corpora are still dealt to all cores, in blocks of LEAST_ROWS.
+BLOCK_ROWS = 16384
+LEAST_ROWS = 1024
+# Scores, and pairs scored once more, that a task holds at a time.
+SCORES_IN_MEMORY = 1 << 22
+PAIRS_IN_MEMORY = 1 << 13
+# Matrix products differ from sums in index order by far less than this.
 FAST_SCORE_MARGIN = 1e-9
 
 
-def _query_blocks(queries: DataFrame, dim_col: str, max_bytes: int) -> list[DataFrame]:
-    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.max(dim_col).alias("d")).first()
-    n, d = stats["n"] or 0, stats["d"] or 0
-    blocks = max(1, math.ceil(n * max(d, 1) * 8 / max_bytes))
-    if blocks == 1:
-        return [queries]
-    keyed = queries.withColumn("_block", F.pmod(F.xxhash64("_qid"), F.lit(blocks)))
-    return [keyed.filter(F.col("_block") == b).drop("_block") for b in range(blocks)]
-
-
-def _collect_queries(block: DataFrame, match: Sequence[str]) -> dict:
-    groups: dict = {}
-    for row in block.toLocalIterator():
-        key = tuple(row[m] for m in match)
-        groups.setdefault(key, ([], []))
-        groups[key][0].append(row["_qid"])
-        groups[key][1].append(np.asarray(row["_qvec"], dtype=np.float64))
-    out = {}
-    for key, (ids, vecs) in groups.items():
-        mat = np.vstack(vecs)
-        out[key] = (np.asarray(ids, dtype=np.int64), mat, np.sqrt(_row_sums(mat * mat)))
-    return out
-
-
-def _scorer(bc, match: Sequence[str], k: int, metric: str, tie: str | None, probe: str | None = None):
-    def best(scores, ids, ties, keep):
-        """Indices of the best ``keep`` candidates: score, then tie column or id."""
-        if len(scores) == 0:
-            return []
-        if len(scores) > keep:
-            cut = (np.partition(-scores, keep - 1)[keep - 1] if metric == "cosine"
-                   else np.partition(scores, keep - 1)[keep - 1])
-            idx = np.nonzero((-scores if metric == "cosine" else scores) <= cut)[0]
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Each row summed strictly in index order; matrix libraries choose summation orders by shape,
+    which changes the last bits and can flip exact ties."""
+    return np.cumsum(x, axis=1)[:, -1] if x.shape[1] else np.zeros(len(x))
+
+
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    values = table[column].combine_chunks().flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    return values.reshape(table.num_rows, table["_dim"][0].as_py())
+
+
+def _cell_search(keys: Sequence[str], k: int, cosine: bool, tie: str | None):
+    """The best ``k`` rows of one corpus block for every query of one query block."""
+    order_by = [(c, "ascending") for c in ([tie] if tie else []) + ["_cid"]]
+
+    def pick(queries: pa.Table, corpus: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+        if queries.num_rows and corpus.num_rows:
+            corpus = corpus.sort_by(order_by)
+            q, c = _matrix(queries, "_qvec"), _matrix(corpus, "_vec")
+            # Equal vectors score equally, so of each only the first k can be among the best.
+            first = pd.Series([v.tobytes() for v in c])
+            rows = np.flatnonzero(first.groupby(first).cumcount().to_numpy() < k)
+            found = _best_pairs(q, c[rows], k, cosine)
+            found[1] = rows[found[1]]
+        columns = [queries[x].take(pa.array(found[0])) for x in keys]
+        columns += [corpus[x].take(pa.array(found[1])) for x in ["_cid"] + ([tie] if tie else [])]
+        return pa.table([*columns, pa.array(found[2])], [*keys, "_cid", *([tie] if tie else []), "score"])
+
+    return pick
+
+
+def _best_pairs(q: np.ndarray, c: np.ndarray, k: int, cosine: bool) -> list[np.ndarray]:
+    """Query and corpus row numbers and exact scores; ties go to the smaller corpus row number."""
+    q_squares, c_squares = _row_sums(q * q), _row_sums(c * c)
+    q_rows, c_rows = (np.flatnonzero(x > 0) if cosine else np.arange(len(x)) for x in (q_squares, c_squares))
+    found = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+    if not len(c_rows):
+        return [x[0] for x in found]
+    c, c_squares = c[c_rows], c_squares[c_rows]
+    step = max(1, SCORES_IN_MEMORY // len(c))
+    for at in range(0, len(q_rows), step):
+        rows = q_rows[at:at + step]
+        fast = q[rows] @ c.T
+        if cosine:
+            fast /= -np.sqrt(np.outer(q_squares[rows], c_squares))
+            margin = FAST_SCORE_MARGIN
         else:
-            idx = np.arange(len(scores))
-        sign = -1.0 if metric == "cosine" else 1.0
-        order = sorted(idx, key=lambda i: (sign * scores[i], ties[i] if ties is not None else ids[i]))
-        return order[:keep]
-
-    def run(batches):
-        queries = bc.value
-        state: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            by = list(match) + ([probe] if probe else [])
-            for key, sub in pdf.groupby(by, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                group = key[:len(match)]
-                if group not in queries:
-                    continue
-                qids, qmat, qnorm = queries[group][:3]
-                if probe:
-                    wanted = (queries[group][3] == key[-1]).any(axis=1)
-                    if not wanted.any():
-                        continue
-                    qids, qmat, qnorm = qids[wanted], qmat[wanted], qnorm[wanted]
-                step = max(16, min(SCORE_BLOCK_ROWS, MAX_SCORES_IN_MEMORY // max(len(qids), 1)))
-                for start in range(0, len(sub), step):
-                    part = sub.iloc[start:start + step]
-                    mat = np.vstack([np.asarray(v, dtype=np.float64) for v in part["_vec"].values])
-                    ids = part["_cid"].to_numpy(dtype=np.int64)
-                    ties = part[tie].to_numpy(dtype=object) if tie else None
-                    csq = _row_sums(mat * mat)
-                    if metric == "cosine":
-                        ok = csq > 0
-                        mat, ids, csq = mat[ok], ids[ok], csq[ok]
-                        ties = ties[ok] if ties is not None else None
-                        if len(ids) == 0:
-                            continue
-                        cnorm = np.sqrt(csq)
-                        fast = -((qmat @ mat.T) / np.outer(qnorm, cnorm))
-                    else:
-                        fast = (qnorm ** 2)[:, None] + csq[None, :] - 2.0 * (qmat @ mat.T)
-                    for qi, qid in enumerate(qids):
-                        if metric == "cosine" and qnorm[qi] == 0:
-                            continue
-                        row = fast[qi]
-                        margin = FAST_SCORE_MARGIN * (1.0 if metric == "cosine"
-                                                      else qnorm[qi] ** 2 + csq.max() + 1.0)
-                        if len(row) > k:
-                            cut = np.partition(row, k - 1)[k - 1]
-                            cand = np.nonzero(row <= cut + margin)[0]
-                        else:
-                            cand = np.arange(len(row))
-                        if metric == "cosine":
-                            exact = np.clip(_row_sums(mat[cand] * qmat[qi]) / (qnorm[qi] * cnorm[cand]), -1.0, 1.0)
-                        else:
-                            diff = mat[cand] - qmat[qi]
-                            exact = np.sqrt(_row_sums(diff * diff))
-                        prev = state.get(qid)
-                        s, i = exact, ids[cand]
-                        t = ties[cand] if ties is not None else None
-                        if prev is not None:
-                            s = np.concatenate([prev[0], s])
-                            i = np.concatenate([prev[1], i])
-                            t = np.concatenate([prev[2], t]) if t is not None else None
-                        keep = best(s, i, t, k)
-                        state[qid] = (s[keep], i[keep], t[keep] if t is not None else None)
-        rows = {"_qid": [], "_cid": [], "score": []}
-        if tie:
-            rows[tie] = []
-        for qid, (s, i, t) in state.items():
-            rows["_qid"] += [int(qid)] * len(s)
-            rows["_cid"] += [int(x) for x in i]
-            rows["score"] += [float(x) for x in s]
-            if tie:
-                rows[tie] += list(t)
-        if rows["_qid"]:
-            yield pd.DataFrame(rows)
-    return run
-
-
-def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: str,
-          match: Sequence[str] = ("_dim",), k: int = 5, metric: str = "cosine",
-          tie: str | None = None, query_vec: str = "embedding", corpus_vec: str = "embedding",
-          max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+            fast = q_squares[rows, None] + c_squares - 2 * fast
+            margin = FAST_SCORE_MARGIN * (q_squares[rows, None] + c_squares.max() + 1)
+        limit = np.partition(fast, k - 1, axis=1)[:, k - 1:k] if len(c) > k else np.inf
+        i, j = np.nonzero(fast <= limit + margin)
+        exact = np.empty(len(i))
+        for p in range(0, len(i), PAIRS_IN_MEMORY):
+            x, y = i[p:p + PAIRS_IN_MEMORY], j[p:p + PAIRS_IN_MEMORY]
+            if cosine:
+                norms = np.sqrt(q_squares[rows[x]]) * np.sqrt(c_squares[y])
+                exact[p:p + PAIRS_IN_MEMORY] = np.clip(_row_sums(q[rows[x]] * c[y]) / norms, -1, 1)
+            else:
+                exact[p:p + PAIRS_IN_MEMORY] = np.sqrt(_row_sums((c[y] - q[rows[x]]) ** 2))
+        order = np.lexsort((j, -exact if cosine else exact, i))
+        order = order[np.arange(len(i)) - np.searchsorted(i, i) < k]
+        for column, values in zip(found, (rows[i[order]], c_rows[j[order]], exact[order])):
+            column.append(values)
+    return [np.concatenate(column) for column in found]
+
+
+def _blocks(table: DataFrame, least: int) -> int:
+    rows = table.count()
+    return max(1, math.ceil(rows / BLOCK_ROWS), min(least, rows // LEAST_ROWS))
+
+
+def _every(blocks: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str | Sequence[str], corpus_id: str,
+          match: Sequence[str] = (), k: int = 5, metric: str = "cosine", tie: str | None = None,
+          query_vec: str = "embedding", corpus_vec: str = "embedding", blocks: tuple[int, int] | None = None) -> DataFrame:
     """The best ``k`` corpus rows per query: (query_id, rank, corpus_id, score[, tie]).
 
-    ``match`` columns must agree between a query and a candidate; ``_dim``
-    (the vector length) is always added, so vectors of different lengths
-    never meet.  ``metric`` is ``cosine`` (highest first; zero or null
-    vectors never match; clipped to [-1, 1]) or ``l2`` (Euclidean distance,
-    smallest first).  Ties go to the smaller ``tie`` value when given, else
-    to the smaller corpus id.  Scores are exact double-precision values.
+    ``query_id`` names one or more key columns.  ``match`` columns must agree
+    between a query and a candidate, and so must the vectors' lengths; nulls
+    never agree.  ``metric`` is ``cosine`` (highest first; zero or null vectors
+    never match; clipped to [-1, 1]) or ``l2`` (Euclidean distance, smallest
+    first).  Ties go to the smaller ``tie`` value when given, else to the smaller
+    corpus id.  Scores are exact double-precision values.  ``blocks`` sets how
+    many blocks queries and corpus are dealt into.
     """
-    match = list(dict.fromkeys([*match, "_dim"]))
-    q = queries.filter(F.col(query_vec).isNotNull()).select(
-        F.col(query_id).alias("_qid"), F.col(query_vec).alias("_qvec"),
-        F.size(query_vec).alias("_dim"), *[c for c in match if c != "_dim"])
-    if metric == "cosine":
-        q = q.filter(l2_norm("_qvec") > 0)
-    c_cols = [F.col(corpus_id).alias("_cid"), F.col(corpus_vec).alias("_vec"),
-              F.size(corpus_vec).alias("_dim"), *[x for x in match if x != "_dim"]]
-    if tie:
-        c_cols.append(F.col(tie))
-    c = corpus.filter(F.col(corpus_vec).isNotNull()).select(*c_cols)
-    schema = T.StructType([T.StructField("_qid", T.LongType()), T.StructField("_cid", T.LongType()),
-                           T.StructField("score", T.DoubleType())]
-                          + ([T.StructField(tie, T.StringType())] if tie else []))
-    spark = corpus.sparkSession
-    parts = []
-    for block in _query_blocks(q, "_dim", max_broadcast_bytes):
-        bc = spark.sparkContext.broadcast(_collect_queries(block, match))
-        parts.append(c.mapInPandas(_scorer(bc, match, k, metric, tie), schema))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    primary = F.col("score").desc() if metric == "cosine" else F.col("score").asc()
-    second = F.col(tie).asc() if tie else F.col("_cid").asc()
-    w = Window.partitionBy("_qid").orderBy(primary, second, F.col("_cid").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    out = ranked.select(F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(corpus_id), "score",
-                        *([tie] if tie else []))
-    return out
-
-
-def _probes(centroids: np.ndarray, qmat: np.ndarray, n_probe: int) -> np.ndarray:
-    unit = qmat / np.maximum(np.sqrt(_row_sums(qmat * qmat))[:, None], 1e-300)
-    sims = unit @ centroids.T
-    n_probe = min(n_probe, centroids.shape[0])
-    return np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+    keys = [query_id] if isinstance(query_id, str) else list(query_id)
+    extra = [tie] if tie else []
+    n_q, n_c = blocks or (_blocks(queries, 1), _blocks(corpus, corpus.sparkSession.sparkContext.defaultParallelism))
+    by = [f"_match{i}" for i in range(len(match))] + ["_dim", "_q", "_c"]
+    matched = [F.col(m).alias(f"_match{i}") for i, m in enumerate(match)]
+    q = queries.dropna(subset=[query_vec, *match]).select(
+        *keys, F.col(query_vec).alias("_qvec"), F.size(query_vec).alias("_dim"), *matched,
+        F.pmod(F.xxhash64(*keys), F.lit(n_q)).cast("int").alias("_q"), _every(n_c).alias("_c"))
+    c = corpus.dropna(subset=[corpus_vec, *match]).select(
+        F.col(corpus_id).alias("_cid"), *extra, F.col(corpus_vec).alias("_vec"), F.size(corpus_vec).alias("_dim"), *matched,
+        F.pmod(F.xxhash64(corpus_id), F.lit(n_c)).cast("int").alias("_c"), _every(n_q).alias("_q"))
+    schema = T.StructType([*(q.schema[x] for x in keys), *(c.schema[x] for x in ["_cid", *extra]),
+                           T.StructField("score", T.DoubleType())])
+    found = q.groupBy(*by).cogroup(c.groupBy(*by)).applyInArrow(_cell_search(keys, k, metric == "cosine", tie), schema)
+    best = F.col("score").desc() if metric == "cosine" else F.col("score").asc()
+    order = Window.partitionBy(*keys).orderBy(best, *extra, "_cid")
+    return found.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k).select(
+        *keys, "rank", F.col("_cid").alias(corpus_id), "score", *extra)
 
 
-def approx_top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str, corpus_id: str,
-                 match: Sequence[str] = ("encoder",), k: int = 5, n_lists: int | None = None,
-                 n_probe: int | None = None, seed: int = 7, max_iter: int = 10, max_train: int = 50_000,
-                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Approximate cosine top-k with an inverted-file index (IVF).
+def build_index(corpus: DataFrame, path: str, *, corpus_id: str, match: Sequence[str] = ("encoder",),
+                lists: int | None = None, seed: int = 7) -> None:
+    """Cluster the vectors of each ``match`` group and length into lists and save them under ``path``.
 
-    The unit corpus vectors of each (match, dimension) group are clustered
-    with Spark ML's k-means into ``n_lists`` lists (a quarter of the square
-    root of the group size by default, at most 1024), fitted on at most about
-    ``max_train`` of them.  Each query probes its ``n_probe`` nearest
-    lists (a quarter of them by default) and is scored only against vectors
-    in those lists, inside the corpus scan, so the work per query falls with
-    ``n_probe / n_lists``.  Returned scores are exact cosines of the returned
-    pairs; recall depends on ``n_probe``.
+    k-means is fitted on all unit vectors of a group; a quarter of the square
+    root of their number is the default for ``lists``.  Vectors are stored in one
+    folder per list, centres beside them.  Null and zero vectors are left out.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    from vidlake.functions.vector import l2_normalize
-
-    match = list(dict.fromkeys([*match, "_dim"]))
-    extra = [m for m in match if m != "_dim"]
-    corpus_rows = corpus.filter(F.col("embedding").isNotNull()).select(
-        F.col(corpus_id).alias("_cid"), F.col("embedding").alias("_vec"), F.size("embedding").alias("_dim"),
-        *extra, l2_norm("embedding").alias("_n")).filter(F.col("_n") > 0)
     spark = corpus.sparkSession
-    groups = corpus_rows.groupBy(*match).agg(F.count(F.lit(1)).alias("n")).collect()
-    assigned, centroids = [], {}
-    for g in groups:
-        key = tuple(g[m] for m in match)
-        lists = n_lists or max(1, min(1024, int(round(math.sqrt(g["n"]) / 4))))
-        cond = None
+    rows = corpus.dropna(subset=["embedding", *match]).select(
+        corpus_id, *match, "embedding", F.size("embedding").alias("_dim"), l2_norm("embedding").alias("_norm")).filter("_norm > 0")
+    centres = rows.select(*match, F.lit(0).alias("list"), F.array(F.lit(0.0)).alias("centre")).limit(0)
+    vectors = rows.select(corpus_id, *match, "embedding", F.lit(0).alias("list")).limit(0)
+    done = 0
+    for group in rows.groupBy(*match, "_dim").count().orderBy(*match, "_dim").collect():
+        part = rows.filter(F.col("_dim") == group["_dim"])
         for m in match:
-            c = F.col(m) == F.lit(g[m])
-            cond = c if cond is None else cond & c
-        part = corpus_rows.filter(cond).withColumn(
-            "_features", array_to_vector(l2_normalize("_vec", F.col("_n"))))
-        if lists < 2:
-            # Too few vectors to cluster: one list that every query probes.
-            centroids[key] = np.zeros((1, int(g["_dim"])))
-            assigned.append(part.withColumn("_list", F.lit(0)).drop("_features", "_n"))
-            continue
-        # Centroids are fitted on a bounded sample; every vector is still assigned to a list.
-        # The sample is kept in memory while k-means passes over it (max_train rows at most).
-        train = part if g["n"] <= max_train else part.sample(fraction=max_train / g["n"], seed=seed)
-        train = (train.select("_features").repartition(spark.sparkContext.defaultParallelism)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            model = KMeans(k=lists, seed=seed, maxIter=max_iter, featuresCol="_features",
-                           predictionCol="_list").fit(train)
-        finally:
-            train.unpersist()
-        centroids[key] = np.vstack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-        assigned.append(model.transform(part).drop("_features", "_n"))
-    if not assigned:
-        schema = "question_id long, rank int, vec_id long, similarity double"
-        return corpus.sparkSession.createDataFrame([], schema)
-    cand_corpus = assigned[0]
-    for a in assigned[1:]:
-        cand_corpus = cand_corpus.unionByName(a)
-    q = queries.filter(F.col("embedding").isNotNull()).select(
-        F.col(query_id).alias("_qid"), F.col("embedding").alias("_qvec"), F.size("embedding").alias("_dim"),
-        *extra).filter(l2_norm("_qvec") > 0)
-    schema = T.StructType([T.StructField("_qid", T.LongType()), T.StructField("_cid", T.LongType()),
-                           T.StructField("score", T.DoubleType())])
-    spark = corpus.sparkSession
-    parts = []
-    for block in _query_blocks(q, "_dim", max_broadcast_bytes):
-        collected = _collect_queries(block, match)
-        shipped = {}
-        for key, (ids, mat, norms) in collected.items():
-            if key not in centroids:
-                continue
-            lists = centroids[key].shape[0]
-            probe = n_probe or max(2, math.ceil(lists / 4))
-            shipped[key] = (ids, mat, norms, _probes(centroids[key], mat, probe))
-        bc = spark.sparkContext.broadcast(shipped)
-        parts.append(cand_corpus.mapInPandas(_scorer(bc, match, k, "cosine", None, probe="_list"), schema))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    w = Window.partitionBy("_qid").orderBy(F.col("score").desc(), F.col("_cid").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select(F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(corpus_id),
-                         F.col("score").alias("similarity"))
+            part = part.filter(F.col(m) == group[m])
+        part = part.withColumn("features", array_to_vector(l2_normalize("embedding", F.col("_norm"))))
+        model = KMeans(k=lists or max(2, round(math.sqrt(group["count"]) / 4)), seed=seed, maxIter=10,
+                       predictionCol="own").fit(part)
+        found = [(*(group[m] for m in match), done + i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+        centres = centres.union(spark.createDataFrame(found, centres.schema))
+        vectors = vectors.union(model.transform(part).select(corpus_id, *match, "embedding", F.col("own") + done))
+        done += len(found)
+    centres.write.parquet(os.path.join(path, "centres"))
+    vectors.repartition("list").write.partitionBy("list").parquet(os.path.join(path, "vectors"))
+
+
+def search_index(spark: SparkSession, path: str, queries: DataFrame, *, query_id: str, corpus_id: str,
+                 match: Sequence[str] = ("encoder",), k: int = 5, probed: float = 0.25) -> DataFrame:
+    """Approximate cosine top-k from a saved index: (query_id, rank, corpus_id, similarity).
+
+    Each query is compared with the vectors of the lists whose centres are
+    nearest to it, the share ``probed`` of all lists and two at least.  Lists that
+    no query probes aren't read.  Similarities are exact; recall rises with ``probed``.
+    """
+    centres = spark.read.parquet(os.path.join(path, "centres"))
+    n = centres.groupBy(*match, F.size("centre").alias("dim")).count().agg(F.max("count")).first()[0] or 0
+    near = top_k(queries, centres, query_id=query_id, corpus_id="list", match=match, corpus_vec="centre",
+                 k=max(2, math.ceil(n * probed))).select(query_id, "list").distinct()
+    wanted = [r["list"] for r in near.select("list").distinct().collect()]  # a list number each, no vectors
+    vectors = spark.read.parquet(os.path.join(path, "vectors")).filter(F.col("list").isin(wanted))
+    return top_k(queries.join(near, query_id), vectors, query_id=query_id, corpus_id=corpus_id,
+                 match=[*match, "list"], k=k).withColumnRenamed("score", "similarity")

@@ -194,13 +194,11 @@ def chunk_index(vectors: DataFrame, dim: int = 384) -> DataFrame:
 
 def chat_context(user_turns: DataFrame, chunks: DataFrame, k: int = 3, dim: int = 384) -> DataFrame:
     """(conv_id, turn, context): the ``k`` chunks nearest to each user turn's text, blank-line joined."""
-    queries = embed(user_turns.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("q"))
-                    .withColumn("_qid", F.xxhash64("conv_id", "turn")), "q", None, dim=dim)
-    hits = K.top_k(queries, chunks, query_id="_qid", corpus_id="vec_id", match=(), k=k, metric="l2",
-                   query_vec="embedding", corpus_vec="embedding")
-    hits = hits.join(chunks.select("vec_id", "text"), "vec_id")
-    ctx = context_column(hits, key="_qid", style="paragraph")
-    return queries.select("_qid", "conv_id", "turn").join(ctx, "_qid", "left").drop("_qid")
+    queries = embed(user_turns.select("conv_id", "turn", F.coalesce("text", F.lit("")).alias("q")), "q", None, dim=dim)
+    hits = K.top_k(queries, chunks, query_id=["conv_id", "turn"], corpus_id="vec_id", k=k, metric="l2")
+    hits = hits.join(chunks.select("vec_id", "text"), "vec_id").withColumn("key", F.struct("conv_id", "turn"))
+    ctx = context_column(hits, key="key", style="paragraph").select("key.*", "*").drop("key")
+    return queries.select("conv_id", "turn").join(ctx, ["conv_id", "turn"], "left")
 
 
 def messages_for(turns: DataFrame, vectors: DataFrame, only_last: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vidlake.functions.text import strip_unicode
 from vidlake.operators import knn as K
 from vidlake.operators import vectors as V
+from vidlake.session import work_dir
 from vidlake.sources.tables import read_table
 
 
@@ -68,9 +69,10 @@ def knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 
 def approx_knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Approximate ``k`` nearest comment vectors per question via an inverted-file index."""
-    return K.approx_top_k(_questions(spark, tables_dir), _vectors(spark, tables_dir),
-                          query_id="question_id", corpus_id="vec_id", match=("encoder",), k=k)
+    """Approximate ``k`` nearest comment vectors per question, from an index built and saved first."""
+    path = work_dir(spark, "vector-lists")
+    K.build_index(_vectors(spark, tables_dir), path, corpus_id="vec_id")
+    return K.search_index(spark, path, _questions(spark, tables_dir), query_id="question_id", corpus_id="vec_id", k=k)
 
 
 def retrieve_distinct(questions: DataFrame, vectors: DataFrame, k: int = 8) -> DataFrame:
