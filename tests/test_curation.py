@@ -90,9 +90,21 @@ def test_verdict_counts_failures(spark):
 
 
 def test_curated_plan_reduces_before_the_shuffle(spark, sf001):
-    from vidlake.plans.curation import curate_comments
-    df = curate_comments(spark, sf001)
+    from vidlake.operators.curate import curate
+    from vidlake.plans.curation import raw
+    from vidlake.schemas import COMMENT
+    df = curate(raw(spark, sf001, COMMENT), COMMENT)
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_curated_table_report_and_registration(spark, sf001, scratch):
+    from vidlake.plans.curation import raw, store_curated
+    from vidlake.schemas import CHANNEL
+    written = store_curated(spark, raw(spark, sf001, CHANNEL), CHANNEL, scratch)
+    assert written.inputFiles()[0].removeprefix("file://").startswith(scratch)
+    assert spark.table("curated_channels").count() == written.count() > 0
+    report = spark.read.parquet(f"{scratch}/quality")
+    assert report.select("entity").distinct().collect() == [("channel",)]

@@ -4,6 +4,7 @@ import json
 import re
 
 from vidlake.operators.chunking import chunk_by_separators, chunk_fixed, split_text
+from vidlake.plans import answering
 from vidlake.plans.answering import answer, parse_faq_responses
 from vidlake.rag import chat as C
 from vidlake.rag.context import assemble_context
@@ -216,3 +217,25 @@ def test_faqs_call_the_model_once_per_topic(spark, scratch):
     rows = faqs(topics, vectors, model).collect()
     assert [(r["question_id"], r["question"], r["error"]) for r in rows] == [(1, "q", None)]
     assert open(f"{scratch}/calls").read() == "x"
+
+
+def test_last_turn_gets_caption_and_history(spark):
+    """A made-up chat: the caption joins the question, and only the last user turn is asked."""
+    turns = spark.createDataFrame(
+        [("a", 1, "user", "first", None), ("a", 2, "assistant", "reply", None), ("a", 4, "user", "what is ", bytearray(b"x")),
+         ("a", 4, "user", "what is ", bytearray(b"x")), ("a", 5, "assistant", "later", None), ("b", 1, "assistant", "alone", None)],
+        "conv_id string, turn int, role string, text string, image binary")
+    vectors = spark.createDataFrame([(1, "a guitar"), (2, "a drum"), (3, None)], "vec_id long, text string")
+    rows = answering.messages_for(turns, vectors, only_last=True, captioner=lambda image: "a guitar").collect()
+    assert [(r["conv_id"], r["turn"], r["n_messages"]) for r in rows] == [("a", 4, 4)]
+    texts = [m["content"][0]["text"] for m in rows[0]["messages"]]
+    assert texts[1:] == ["first", "reply", "what is a guitar"]
+    assert "a guitar" in texts[0]
+
+
+def test_every_template_is_reachable(spark, sf001):
+    plans = {"answer": {"k": 2, "template": "ideas", "style": "newline"},
+             "faq": {"k": 1, "template": "summary", "style": "bullet"}}
+    rows = answering.render_prompts(spark, sf001, plans).filter("prompt is not null").collect()
+    endings = {r["template"]: r["prompt"].rsplit("\n", 1)[-1] for r in rows}
+    assert endings == {"ideas": "Ideas:", "summary": "Summary:"}

@@ -66,3 +66,22 @@ def test_approximate_recall(spark, data_root):
     found = sum(len(ids & approx.get(qid, set())) for qid, ids in full.items())
     assert found >= 0.9 * 5 * len(full)
     assert all(qid in approx for qid in full)
+
+
+def test_search_reads_only_probed_lists(spark, sf001, scratch):
+    corpus = read_table(spark, sf001, "comment_vectors").filter(F.col("encoder") == "enc-mini-384")
+    K.build_index(corpus, f"{scratch}/index", corpus_id="vec_id", lists=6)
+    lists = spark.read.parquet(f"{scratch}/index/vectors")
+    one = corpus.filter("vec_id = %d" % lists.first()["vec_id"]).withColumnRenamed("vec_id", "question_id")
+    found = K.search_index(spark, f"{scratch}/index", one, query_id="question_id", corpus_id="vec_id", k=500, probed=0.1)
+    near = {r["vec_id"] for r in found.collect()}
+    touched = {r["list"] for r in lists.filter(F.col("vec_id").isin(list(near))).select("list").distinct().collect()}
+    assert one.first()["question_id"] in near and len(touched) == 2
+    assert "PartitionFilters: [list" in found._jdf.queryExecution().toString()
+
+
+def test_equal_vectors_tie_by_id(spark):
+    questions = spark.createDataFrame([("x", 1, [1.0, 0.0])], "a string, b int, embedding array<float>")
+    corpus = spark.range(200).selectExpr("id", "array(cast(1 as float), cast(0 as float)) embedding")
+    rows = K.top_k(questions, corpus, query_id=["a", "b"], corpus_id="id", k=3, blocks=(1, 4)).orderBy("rank").collect()
+    assert [tuple(r) for r in rows] == [("x", 1, 1, 0, 1.0), ("x", 1, 2, 1, 1.0), ("x", 1, 3, 2, 1.0)]

@@ -197,28 +197,24 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], log: bool = True) ->
     """Pearson correlation for every ordered pair, each over its rows where both are non-null.
 
     Null when fewer than two such rows or when either side is constant there;
-    the diagonal is exactly 1 where defined.  Each row is expanded into its
-    column pairs where both values are present, and one grouped aggregation
-    (partial on the map side, a handful of groups) computes all pairs.
+    the diagonal is exactly 1 where defined.  One aggregation holds the
+    statistics of all pairs, so no row is multiplied.
     """
     scaled = df.select(*[(log_scale(c) if log else F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    items = [F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), F.col(x).alias("x"), F.col(y).alias("y"))
-             for x, y in pairs]
-    long = scaled.select(F.inline(F.array(*items))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.covar_samp("x", "y").alias("_cov"),
-        F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"))
-    grid = scaled.sparkSession.createDataFrame(pairs, "a string, b string")
-    stats = grid.join(F.broadcast(stats), ["a", "b"], "left")
-    defined = (F.col("n_pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-    value = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))))
-    both = F.array(F.struct(F.col("a").alias("x_column"), F.col("b").alias("y_column")),
-                   F.struct(F.col("b").alias("x_column"), F.col("a").alias("y_column")))
-    out = stats.select(F.explode(F.when(F.col("a") == F.col("b"), F.slice(both, 1, 1)).otherwise(both)).alias("p"),
-                       F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), F.when(defined, value).alias("correlation"))
-    return out.select("p.x_column", "p.y_column", "n_pairs", "correlation")
+    stats, cells = [], []
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols[i:], i):
+            both = F.col(x).isNotNull() & F.col(y).isNotNull()
+            name = f"_{i}_{j}"
+            stats += [F.count_if(both).alias(f"n{name}"), F.covar_samp(x, y).alias(f"cov{name}"),
+                      F.stddev_samp(F.when(both, F.col(x))).alias(f"x{name}"),
+                      F.stddev_samp(F.when(both, F.col(y))).alias(f"y{name}")]
+            n, cov, sx, sy = (F.col(f"{s}{name}") for s in ("n", "cov", "x", "y"))
+            value = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, sx * sy)))
+            value = F.when((n >= 2) & (sx > 0) & (sy > 0), value)
+            cells += [F.struct(F.lit(p).alias("x_column"), F.lit(q).alias("y_column"), n.alias("n_pairs"),
+                               value.alias("correlation")) for p, q in dict.fromkeys([(x, y), (y, x)])]
+    return scaled.agg(*stats).select(F.inline(F.array(*cells)))
 
 
 def first_known_by(df: DataFrame, key: str, cols: Sequence[str], order: str,

@@ -22,6 +22,7 @@ from vidlake.rag.context import cite, context_column
 from vidlake.rag.generate import generate
 from vidlake.rag.parse import parse_faqs, parse_improvements
 from vidlake.rag.prompts import render_prompt
+from vidlake.session import work_dir
 from vidlake.sources.tables import read_table
 
 # Hits retrieved per question kind, and the template and context style each uses.
@@ -51,20 +52,21 @@ def cited_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cite(retrieve_distinct_comments(spark, tables_dir))
 
 
-def prompts_for(questions: DataFrame, vectors: DataFrame, n_faqs: int = 6) -> DataFrame:
+def prompts_for(questions: DataFrame, vectors: DataFrame, n_faqs: int = 6, plans: dict = PLANS) -> DataFrame:
     """One prompt per question, by kind: an answer, FAQs as JSON, or improvements.
 
-    Each kind retrieves its own number of hits; the FAQ prompt leaves the
+    ``plans`` gives each kind its number of hits, context style and template, which
+    may be any of ``TEMPLATES`` (ideas and summaries too); the FAQ prompt leaves the
     topic out (it only steers retrieval).  Blank questions get no prompt.
     """
-    k_max = max(p["k"] for p in PLANS.values())
+    k_max = max(p["k"] for p in plans.values())
     hits = knn(questions, vectors, k_max, digits=None)
-    limits = F.create_map(*[x for kind, p in PLANS.items() for x in (F.lit(kind), F.lit(p["k"]))])
+    limits = F.create_map(*[x for kind, p in plans.items() for x in (F.lit(kind), F.lit(p["k"]))])
     kinds = questions.select("question_id", "kind", strip_unicode("text").alias("question"))
     hits = hits.join(kinds.select("question_id", "kind"), "question_id").filter(
         F.col("rank") <= F.element_at(limits, F.col("kind")))
     parts = []
-    for kind, plan in PLANS.items():
+    for kind, plan in plans.items():
         ctx = context_column(hits.filter(F.col("kind") == kind), style=plan["style"])
         rows = kinds.filter(F.col("kind") == kind).join(ctx, "question_id", "left")
         question = None if plan["template"] == "faqs" else F.col("question")
@@ -78,9 +80,9 @@ def prompts_for(questions: DataFrame, vectors: DataFrame, n_faqs: int = 6) -> Da
     return out
 
 
-def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One filled prompt per question: answer, FAQ or improvement template by the question's kind."""
-    return prompts_for(_questions(spark, tables_dir), _vectors(spark, tables_dir))
+def render_prompts(spark: SparkSession, tables_dir: str, plans: dict = PLANS) -> DataFrame:
+    """One filled prompt per question, with the template that ``plans`` names for the question's kind."""
+    return prompts_for(_questions(spark, tables_dir), _vectors(spark, tables_dir), plans=plans)
 
 
 def question_prompts(questions: DataFrame) -> DataFrame:
@@ -201,14 +203,21 @@ def chat_context(user_turns: DataFrame, chunks: DataFrame, k: int = 3, dim: int
     return queries.select("conv_id", "turn").join(ctx, ["conv_id", "turn"], "left")
 
 
-def messages_for(turns: DataFrame, vectors: DataFrame, only_last: bool = False) -> DataFrame:
-    """Model input messages per user turn (or only each conversation's last user turn)."""
-    users = C.with_history(turns)
+def messages_for(turns: DataFrame, vectors: DataFrame, only_last: bool = False,
+                 captioner: Callable | None = None) -> DataFrame:
+    """Model input messages per user turn (or only each conversation's last user turn).
+
+    With a ``captioner`` the caption of a turn's image is appended to its text,
+    for retrieval as for the model.  Captions are stored, so each is made once.
+    """
+    users = C.last_with_history(turns) if only_last else C.with_history(turns)
+    if captioner is not None:
+        asked = C.with_image_query(turns.join(users.select("conv_id", "turn"), ["conv_id", "turn"], "left_semi"), captioner)
+        path = work_dir(turns.sparkSession, "captions")
+        asked.select("conv_id", "turn", "question").write.parquet(path)
+        users = users.join(turns.sparkSession.read.parquet(path), ["conv_id", "turn"]).withColumn("text", F.col("question")).drop("question")
     images = C.messages_once(turns).select("conv_id", F.col("turn").cast("int").alias("turn"), "image")
     users = users.join(images, ["conv_id", "turn"], "left")
-    if only_last:
-        last = users.groupBy("conv_id").agg(F.max("turn").alias("turn"))
-        users = users.join(last, ["conv_id", "turn"], "left_semi")
     ctx = chat_context(users.select("conv_id", "turn", "text"), chunk_index(vectors))
     return C.chat_messages(users.join(ctx, ["conv_id", "turn"], "left"))
 
@@ -223,9 +232,9 @@ def image_questions(spark: SparkSession, tables_dir: str, captioner: Callable) -
     return C.with_image_query(_turns(spark, tables_dir), captioner)
 
 
-def chat_replies(spark: SparkSession, tables_dir: str, model: Callable) -> DataFrame:
+def chat_replies(spark: SparkSession, tables_dir: str, model: Callable, captioner: Callable | None = None) -> DataFrame:
     """The next assistant reply of every conversation, at temperature zero."""
-    msgs = messages_for(_turns(spark, tables_dir), _vectors(spark, tables_dir), only_last=True)
+    msgs = messages_for(_turns(spark, tables_dir), _vectors(spark, tables_dir), only_last=True, captioner=captioner)
     out = generate(msgs, "messages", model, ["conv_id", "turn"], options={"temperature": 0.0}, response="reply")
     return out.select("conv_id", "turn", "reply", "error")
 

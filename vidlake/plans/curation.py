@@ -1,6 +1,7 @@
 """Curation jobs over the landed entity tables.
 
-curate_*   each run's landed records, typed, filtered and one per key
+curate_*   each run's landed records, typed, filtered and one per key, written,
+           checked and registered for SQL
 current_*  one latest record per key across all runs
 quality reports and verdicts over curated and over landed rows
 """
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.time import duration_seconds, strict_duration_seconds
 from vidlake.operators.curate import curate, current_from_raw, type_entity
-from vidlake.operators.quality import evaluate_entity, verdict
+from vidlake.operators.quality import QualityGateError, evaluate_entity, verdict
 from vidlake.schemas import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
+from vidlake.session import work_dir
+from vidlake.sources.landed import read_curated, register_tables, write_curated, write_quality_report
 from vidlake.sources.tables import read_table
 
 
@@ -23,19 +26,35 @@ def raw(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
     return read_table(spark, tables_dir, entity.table)
 
 
+def store_curated(spark: SparkSession, landed: DataFrame, entity: Entity, base: str, gate: bool = False) -> DataFrame:
+    """Curate landed rows, write them by run under ``base`` and return the written table.
+
+    The quality report of its runs is stored beside it and the table registered
+    for SQL as ``curated_<entity>s``.  With ``gate`` nothing is written if a rule fails.
+    """
+    rows, runs = curate(landed, entity), landed.select("run_id").distinct()
+    if gate and not evaluate_entity(rows, entity, runs).filter(~F.col("passed")).isEmpty():
+        raise QualityGateError(f"rules fail for {entity.name} rows; nothing written under {base}")
+    path = write_curated(rows, base, entity)
+    written = read_curated(spark, path, entity)
+    write_quality_report(evaluate_entity(written, entity, runs), base)
+    register_tables(spark, {f"curated_{entity.name}s": path})
+    return written
+
+
 def curate_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's video records: typed timestamp, seconds of duration, one per video."""
-    return curate(raw(spark, tables_dir, VIDEO), VIDEO)
+    return store_curated(spark, raw(spark, tables_dir, VIDEO), VIDEO, work_dir(spark, "curated"))
 
 
 def curate_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's channel records: typed timestamp, one per channel."""
-    return curate(raw(spark, tables_dir, CHANNEL), CHANNEL)
+    return store_curated(spark, raw(spark, tables_dir, CHANNEL), CHANNEL, work_dir(spark, "curated"))
 
 
 def curate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's comment records: typed timestamp, one per comment; text untouched."""
-    return curate(raw(spark, tables_dir, COMMENT), COMMENT)
+    return store_curated(spark, raw(spark, tables_dir, COMMENT), COMMENT, work_dir(spark, "curated"))
 
 
 def current_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +92,10 @@ def _report(spark: SparkSession, tables_dir: str, curated: bool) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten rules on each run's curated tables, one row per run, entity and rule."""
-    return _report(spark, tables_dir, curated=True)
+    """The ten rules on each run's curated tables, one row per run, entity and rule; stored, then read back."""
+    report = _report(spark, tables_dir, curated=True)
+    path = write_quality_report(report, work_dir(spark, "quality"))
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +105,7 @@ def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and entity, whether the whole suite passed and how many rules failed."""
-    return verdict(quality_report(spark, tables_dir))
+    return verdict(_report(spark, tables_dir, curated=True))
 
 
 def key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,16 @@ def with_history(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
                       F.size("history").cast("int").alias("n_history"))
 
 
+def last_with_history(turns: DataFrame) -> DataFrame:
+    """As ``with_history``, for each conversation's last user turn only; every message is read once."""
+    message = F.struct(F.col("turn").cast("int").alias("turn"), F.col("role"), F.col("text"))
+    grouped = messages_once(turns).groupBy("conv_id").agg(
+        F.max(F.when(F.col("role") == "user", message)).alias("last"), F.sort_array(F.collect_list(message)).alias("all"))
+    return grouped.filter("last is not null").select(
+        "conv_id", "last.turn", "last.text", F.filter("all", lambda m: m["turn"] < F.col("last.turn")).alias("history")
+    ).withColumn("n_history", F.size("history").cast("int"))
+
+
 def transcripts(turns: DataFrame) -> DataFrame:
     """Per conversation, 'role: text' lines newest first, and the number of messages."""
     msgs = messages_once(turns)
