@@ -3,11 +3,11 @@
 import duckdb
 import pytest
 
-from vidlake.plans import answering, curation, exploration, ingestion, retrieval
+from vidlake.plans import answering, curation, exploration, ingestion, retrieval, trends
 from vidlake.testing import diff, duckdb_rows, register_views, spark_rows
 
 TABLES = ["raw_comments", "raw_videos", "raw_channels", "channel_pages", "playlist_pages", "video_pages",
-          "comment_pages", "comment_vectors", "questions", "faq_responses", "chat_turns", "sheet_files"]
+          "comment_pages", "comment_vectors", "vector_runs", "question_channels", "questions", "faq_responses", "chat_turns", "sheet_files"]
 
 CASES = {
     "curate_videos": (curation.curate_videos, curation.CURATED_VIDEOS_SQL),
@@ -21,6 +21,10 @@ CASES = {
     "raw_quality_report": (curation.raw_quality_report, curation.RAW_QUALITY_REPORT_SQL),
     "quality_verdict": (curation.quality_verdict, curation.QUALITY_VERDICT_SQL),
     "key_profile": (curation.key_profile, curation.KEY_PROFILE_SQL),
+    "quarantine_rejects": (curation.quarantine_rejects, curation.QUARANTINE_REJECTS_SQL),
+    "channel_weekly_mart": (trends.channel_weekly_mart, trends.CHANNEL_WEEKLY_MART_SQL),
+    "video_growth": (trends.video_growth, trends.VIDEO_GROWTH_SQL),
+    "comment_vector_drift": (trends.comment_vector_drift, trends.COMMENT_VECTOR_DRIFT_SQL),
     "video_comments": (exploration.video_comments, exploration.VIDEO_COMMENTS_SQL),
     "videos_without_comments": (exploration.videos_without_comments, exploration.VIDEOS_WITHOUT_COMMENTS_SQL),
     "top_commented_videos": (exploration.top_commented_videos, exploration.TOP_COMMENTED_VIDEOS_SQL),
@@ -80,7 +84,8 @@ def test_matches_reference_sql(spark, duck, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["curate_comments", "current_videos", "quality_report", "video_comments",
-                                  "knn_comments", "comments_of_top_videos"])
+                                  "knn_comments", "comments_of_top_videos", "quarantine_rejects",
+                                  "channel_weekly_mart", "video_growth"])
 def test_odd_tables(spark, odd, name):
     """The copy with nulls, repeated rows and repeated keys gives the same rows as the SQL."""
     job, sql = CASES[name]

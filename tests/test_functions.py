@@ -44,6 +44,7 @@ CLEANERS = [
     ("いい曲<br>最高！", "いい曲最高", "いい曲 最高！"),
     ("[1:23] サビ 0:10〜0:30 好き", "サビ 好き", "[ ] サビ 好き"),
     ("a 1:23 2:34 b", "a b", "a b"),
+    ("a 1:2:34 b 1:02:03", "a b", "a b"),
     ("サビ1:23最高", "サビ123最高", "サビ1:23最高"),
     ("see https://example.com/a ok", "see httpsexamplecoma ok", "see ok"),
     ("@user_1 thanks #live 🎉", "thanks live", "thanks 🎉"),

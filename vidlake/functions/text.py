@@ -33,8 +33,8 @@ def is_blank(c: Column | str) -> Column:
     return c.isNotNull() & (F.length(strip_unicode(c)) == 0)
 
 
-# A time mark: 1-2 digits, a colon (ASCII or full width), 2 digits, optionally again.
-_MARK = r"\p{Nd}{1,2}[:：]\p{Nd}{2}(?:[:：]\p{Nd}{2})?"
+# A time mark: once or twice 1-2 digits and a colon (ASCII or full width), then 2 digits.
+_MARK = r"(?:\p{Nd}{1,2}[:：]){1,2}\p{Nd}{2}"
 # A range: two marks joined by a dash or tilde, one optional whitespace each side.
 _RANGE = rf"{_MARK}(?:{WS}?[-–—~〜]{WS}?{_MARK})?"
 
@@ -109,7 +109,7 @@ def clean_light(c: Column | str, artist: str = DEFAULT_ARTIST,
         s = F.regexp_replace(s, rf"{_word_start(artist)}{_literal(artist)}{WS}*/{WS}*[^ ]+", " ")
     if phrases:
         s = F.regexp_replace(s, "|".join(_literal(p) for p in phrases), " ")
-    light_mark = r"\p{Nd}{1,2}:\p{Nd}{2}(?::\p{Nd}{2})?"
+    light_mark = r"(?:\p{Nd}{1,2}:){1,2}\p{Nd}{2}"
     s = F.regexp_replace(
         s, rf"(?:{_NOT_AFTER_WORD}|{WS}){light_mark}(?:{WS}*[-–—~〜]{WS}*{light_mark})?", " ")
     s = F.regexp_replace(s, rf"{WS}+", " ")

@@ -151,18 +151,20 @@ def _bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(bins).cast("long"), raw)).cast("int")
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30, weight: str | None = None) -> DataFrame:
     """Equal-width bin counts per column; the maximum falls in the last bin.
 
-    Columns are unpivoted, the one-row min/max table is joined by column
-    name (a broadcast of a few rows), and values are counted per
-    (column, bin) with a partial aggregation.
+    Equal values are counted before they are binned, so the table is read once and
+    only distinct values are shuffled.  With ``weight`` a row counts that many times.
     """
-    long = _unpivot(df, cols).filter(F.col("value").isNotNull())
-    bounds = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    binned = long.join(F.broadcast(bounds), "column_name")
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
+    times = F.col(weight) if weight else F.lit(1)
+    values = df.select(times.alias("_times"), F.inline(F.array(*items))).filter("value is not null").groupBy(
+        "column_name", "value").agg(F.sum("_times").alias("_times"))
+    bounds = values.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    binned = values.join(F.broadcast(bounds), "column_name")  # one row per column
     binned = binned.withColumn("bin", _bin(F.col("value"), F.col("_lo"), F.col("_hi"), bins))
-    counts = binned.groupBy("column_name", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy("column_name", "bin", "_lo", "_hi").agg(F.sum("_times").alias("n"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     return counts.select(
         "column_name", "bin",
@@ -171,26 +173,30 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
 
 
 def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10,
-                 log: bool = True) -> DataFrame:
+                 log: bool = True, weight: str | None = None) -> DataFrame:
     """2-D bin counts for each column pair (x before y in ``cols``).
 
     Each axis is binned as in ``histogram`` with the column's min and max over
-    all its non-null values; a row counts for a pair when both are non-null.
+    all its non-null values; a row counts for a pair when both are non-null,
+    ``weight`` times if that column is named.
     """
-    scaled = df.select(*[(log_scale(c) if log else F.col(c).cast("double")).alias(c) for c in cols])
+    times = (F.col(weight) if weight else F.lit(1)).alias("_times")
+    scaled = df.select(times, *[(log_scale(c) if log else F.col(c).cast("double")).alias(c) for c in cols])
     # The bounds are one row of 2·len(cols) numbers, computed first and used as literals.
     stats = scaled.agg(*[F.min(c).alias(f"_lo_{i}") for i, c in enumerate(cols)],
                        *[F.max(c).alias(f"_hi_{i}") for i, c in enumerate(cols)]).first()
-    binned = scaled.select(*[
+    binned = scaled.select("_times", *[
         F.when(F.col(c).isNotNull(),
                _bin(F.col(c), F.lit(stats[f"_lo_{i}"]), F.lit(stats[f"_hi_{i}"]), bins)).alias(c)
         for i, c in enumerate(cols)])
+    # Rows in the same bins of all columns are one row before they are spread over the pairs.
+    binned = binned.groupBy(*cols).agg(F.sum("_times").alias("_times"))
     pairs = [F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"),
                       F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
              for x, y in combinations(cols, 2)]
-    cells = binned.select(F.inline(F.array(*pairs))).filter(
+    cells = binned.select("_times", F.inline(F.array(*pairs))).filter(
         F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-    return cells.groupBy("x_column", "y_column", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+    return cells.groupBy("x_column", "y_column", "x_bin", "y_bin").agg(F.sum("_times").alias("n"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], log: bool = True) -> DataFrame:

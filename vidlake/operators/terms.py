@@ -48,6 +48,6 @@ def term_counts(occurrences: DataFrame, stopwords: Sequence[str] = ()) -> DataFr
 
 def term_weights(counts: DataFrame) -> DataFrame:
     """Each term's count over the largest count (the top term weighs 1.0)."""
-    top = counts.agg(F.max("n_occurrences").cast("double").alias("_top")).first()["_top"]
+    top = counts.agg(F.max("n_occurrences")).scalar()
     return counts.select("term", "n_occurrences",
-                         (F.col("n_occurrences").cast("double") / F.lit(top).cast("double")).alias("weight"))
+                         (F.col("n_occurrences").cast("double") / top.cast("double")).alias("weight"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,22 +62,20 @@ def profile(df: DataFrame, group: str = "encoder", vec: str = "embedding") -> Da
     """Per group and dimension: count, norms, mean per-position variance and concentration.
 
     Concentration is the length of the mean unit vector of the non-zero rows:
-    1 when all point one way, near 0 when spread.  Positions are exploded and
-    aggregated per (group, dim, position), which is a partial aggregation over
-    a bounded number of groups.
+    1 when all point one way, near 0 when spread.  Both come from running sums
+    of whole vectors, so no row is taken apart.
     """
     rows = df.filter(F.col(vec).isNotNull()).select(
         group, F.size(vec).cast("int").alias("dim"), vec, l2_norm(vec).alias("_norm"))
     norms = rows.groupBy(group, "dim").agg(
         F.count(F.lit(1)).alias("n"), F.avg("_norm").alias("mean_norm"),
-        F.min("_norm").alias("min_norm"), F.max("_norm").alias("max_norm"))
-    cells = rows.select(group, "dim", "_norm", F.posexplode(vec).alias("pos", "x"))
-    per_pos = cells.groupBy(group, "dim", "pos").agg(
-        F.var_samp(F.col("x").cast("double")).alias("_var"),
-        F.avg(F.when(F.col("_norm") > 0, F.col("x").cast("double") / F.col("_norm"))).alias("_mean_unit"))
-    spread = per_pos.groupBy(group, "dim").agg(
-        F.avg("_var").alias("mean_variance"),
-        F.sqrt(F.sum(F.col("_mean_unit") * F.col("_mean_unit"))).alias("concentration"))
+        F.min("_norm").alias("min_norm"), F.max("_norm").alias("max_norm"),
+        vector_to_array(Summarizer.variance(array_to_vector(vec))).alias("_var"))
+    total = F.aggregate("_var", F.lit(0.0), lambda a, x: a + x)
+    norms = norms.withColumn("mean_variance", F.when((F.col("n") > 1) & (F.col("dim") > 0), F.try_divide(total, F.col("dim"))))
+    units = rows.filter("_norm > 0").select(group, "dim", array_to_vector(l2_normalize(vec, F.col("_norm"))).alias("_unit"))
+    spread = units.groupBy(group, "dim").agg(
+        l2_norm(vector_to_array(Summarizer.mean(F.col("_unit")))).alias("concentration"))
     out = norms.join(spread, [group, "dim"], "left")
     return out.select(group, "dim", "n", "mean_norm", "min_norm", "max_norm", "mean_variance", "concentration")
 

@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.functions.time import duration_seconds, strict_duration_seconds
+from vidlake.functions.time import duration_seconds, strict_duration_seconds, to_instant
 from vidlake.operators.curate import curate, current_from_raw, type_entity
 from vidlake.operators.quality import QualityGateError, evaluate_entity, verdict
 from vidlake.schemas import CHANNEL, COMMENT, ENTITIES, VIDEO, Entity
 from vidlake.session import work_dir
-from vidlake.sources.landed import read_curated, register_tables, write_curated, write_quality_report
+from vidlake.sources.landed import read_curated, register_tables, write_curated, write_quality_report, write_runs
 from vidlake.sources.tables import read_table
 
 
@@ -72,6 +72,36 @@ def current_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_from_raw(raw(spark, tables_dir, CHANNEL), CHANNEL)
 
 
+def rejects(landed: DataFrame, entity: Entity) -> DataFrame:
+    """The landed rows that curation drops for a missing or unreadable required value, with the ``reason``."""
+    reason = F.when(F.col(entity.key).isNull(), "missing_key")
+    if "published_at" in entity.required:
+        reason = reason.when(F.col("published_at").isNull(), "missing_timestamp").when(
+            to_instant("published_at").isNull(), "bad_timestamp")
+    return landed.withColumn("reason", reason).filter("reason is not null")
+
+
+def store_rejects(spark: SparkSession, landed: DataFrame, entity: Entity, base: str) -> DataFrame:
+    """Write rejected rows with all their columns by run under ``base`` and return the written table.
+
+    Storing runs again replaces exactly their rows, also where none are rejected any more.
+    """
+    rows = rejects(landed, entity)
+    runs = [r["run_id"] for r in landed.select("run_id").distinct().collect()]
+    path = write_runs(rows, f"{base}/quarantine/{entity.name}", runs)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed record that curation drops, set aside by entity and run, with the reason."""
+    base, parts = work_dir(spark, "rejects"), []
+    for entity in ENTITIES.values():
+        rows = store_rejects(spark, raw(spark, tables_dir, entity), entity, base)
+        parts.append(rows.select("run_id", F.lit(entity.name).alias("entity"), F.col(entity.key).alias("record_id"),
+                                 "published_at", "reason", "landed_at"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def video_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct landed duration text read by the lenient and the strict rule."""
     durations = raw(spark, tables_dir, VIDEO).select("duration").distinct()
@@ -172,6 +202,14 @@ CURRENT_CHANNELS_SQL = _latest_sql(CURATED_CHANNELS_SQL, "channel_id", _CHANNEL_
 CURRENT_COMMENTS_SQL = _latest_sql(CURATED_COMMENTS_SQL, "comment_id", _COMMENT_ORDER + ", run_id DESC",
                                    "true")
 
+QUARANTINE_REJECTS_SQL = " UNION ALL ".join(f"""
+SELECT run_id, '{entity}' AS entity, {entity}_id AS record_id, published_at,
+       CASE WHEN {entity}_id IS NULL THEN 'missing_key' WHEN published_at IS NULL THEN 'missing_timestamp'
+            ELSE 'bad_timestamp' END AS reason, landed_at
+FROM raw_{entity}s WHERE {entity}_id IS NULL{extra}"""
+    for entity, extra in (("channel", ""), *((e, f" OR {_INSTANT_SQL.format(c='published_at')} IS NULL")
+                                             for e in ("video", "comment"))))
+
 _N = r"(\d+(?:\.\d+)?)"
 _STRICT = rf"^P(?:{_N}W)?(?:{_N}D)?(?:T(?:{_N}H)?(?:{_N}M)?(?:{_N}S)?)?$"
 _STRICT_SUM = " + ".join(

@@ -73,14 +73,24 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.null_profile(video_comments(spark, tables_dir))
 
 
+def _videos_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current videos with ``joined_rows``, their number of rows once joined with comments (one at least)."""
+    videos = current_videos(spark, tables_dir).withColumnRenamed("like_count", "like_count_x")
+    counted = count_children(videos, current_comments(spark, tables_dir), "video_id", "joined_rows")
+    return counted.withColumn("joined_rows", F.greatest("joined_rows", F.lit(1)))
+
+
 def counter_histogram(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
     """Equal-width histograms of counters on the joined rows (a video counts once per comment)."""
-    return P.histogram(video_comments(spark, tables_dir), JOINED_COUNTERS, bins)
+    likes = current_comments(spark, tables_dir).withColumnRenamed("like_count", "like_count_y").join(
+        current_videos(spark, tables_dir).select("video_id"), "video_id", "left_semi")
+    return P.histogram(_videos_by_weight(spark, tables_dir), JOINED_COUNTERS[:4], bins, weight="joined_rows").unionByName(
+        P.histogram(likes, JOINED_COUNTERS[4:], bins))
 
 
 def pair_density(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """2-D bin counts of every pair of log-scaled counters on the joined rows."""
-    return P.pair_density(video_comments(spark, tables_dir), JOINED_COUNTERS[:4], bins)
+    return P.pair_density(_videos_by_weight(spark, tables_dir), JOINED_COUNTERS[:4], bins, weight="joined_rows")
 
 
 def log_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

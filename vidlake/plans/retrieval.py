@@ -75,20 +75,21 @@ def approx_knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return K.search_index(spark, path, _questions(spark, tables_dir), query_id="question_id", corpus_id="vec_id", k=k)
 
 
-def retrieve_distinct(questions: DataFrame, vectors: DataFrame, k: int = 8) -> DataFrame:
+def retrieve_distinct(questions: DataFrame, vectors: DataFrame, k: int = 8, match: tuple[str, ...] = ()) -> DataFrame:
     """Per question the ``k`` most similar distinct texts among vectors of its length.
 
     In order: stripped text, blanks dropped, one row per (length, text) with
     the smallest vec_id, zero vectors dropped, then cosine top-k with ties to
-    the smaller text.
+    the smaller text.  Columns named in ``match`` must agree between a question
+    and a vector, and texts are distinct within each of their values.
     """
     rows = vectors.filter(F.col("embedding").isNotNull()).select(
-        "vec_id", strip_unicode("text").alias("text"), "embedding", F.size("embedding").alias("_dim"))
+        "vec_id", *match, strip_unicode("text").alias("text"), F.size("embedding").alias("_dim"))
     rows = rows.filter(F.col("text").isNotNull() & (F.length("text") > 0))
-    best = rows.groupBy("_dim", "text").agg(F.min(F.struct("vec_id", "embedding")).alias("_b"))
-    corpus = V.drop_zero(best.select("text", F.col("_b.vec_id").alias("vec_id"),
-                                     F.col("_b.embedding").alias("embedding")))
-    hits = K.top_k(questions, corpus, query_id="question_id", corpus_id="vec_id", match=(), k=k,
+    # Vectors follow only once it is known whose are wanted.
+    first = rows.groupBy(*match, "_dim", "text").agg(F.min("vec_id").alias("vec_id")).drop("_dim")
+    corpus = V.drop_zero(first.join(vectors.select("vec_id", "embedding"), "vec_id"))
+    hits = K.top_k(questions, corpus, query_id="question_id", corpus_id="vec_id", match=match, k=k,
                    metric="cosine", tie="text")
     return hits.select("question_id", "rank", "text", "vec_id", "score")
 

@@ -65,6 +65,12 @@ def _overwrite_runs(df: DataFrame, path: str, fmt: str, partition_by: list[str],
             df.limit(0).drop("run_id").write.mode("overwrite").format(fmt).save(folder)
 
 
+def write_runs(df: DataFrame, path: str, run_ids: Iterable[str] | None = None) -> str:
+    """Write any table with a run_id as Parquet under ``<path>/run_id=<id>/``; returns the path."""
+    _overwrite_runs(df, path, "parquet", ["run_id"], run_ids)
+    return path
+
+
 def read_curated(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """Curated rows written under ``path``, in curated column order and with run ids as text."""
     empty = type_entity(spark.createDataFrame([], landed_schema(entity)), entity)
@@ -87,9 +93,7 @@ def write_raw(tables: dict[str, DataFrame], base: str, run_ids: Iterable[str] |
 
 def write_curated(df: DataFrame, base: str, entity: Entity, run_ids: Iterable[str] | None = None) -> str:
     """Write curated rows as Parquet under ``curated/<entity>/run_id=<id>/``; returns the path."""
-    path = f"{base.rstrip('/')}/curated/{entity.name}"
-    _overwrite_runs(df, path, "parquet", ["run_id"], run_ids)
-    return path
+    return write_runs(df, f"{base.rstrip('/')}/curated/{entity.name}", run_ids)
 
 
 def write_quality_report(report: DataFrame, base: str) -> str:
