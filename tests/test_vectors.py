@@ -1,11 +1,12 @@
 """Vector jobs: hand-made search cases, laws, and approximate recall against the exact search."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vidlake.operators import knn as K
 from vidlake.operators import vectors as V
-from vidlake.plans.retrieval import approx_knn_comments, pack_vectors, retrieve_distinct
+from vidlake.plans.retrieval import approx_knn_comments, build_comment_index, pack_vectors, retrieve_distinct
 from vidlake.sources.tables import read_table
 
 
@@ -68,6 +69,32 @@ def test_approximate_recall(spark, data_root):
     assert all(qid in approx for qid in full)
 
 
+def test_index_lists_hold_similar_vectors(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    vectors = {r["vec_id"]: np.array(r["embedding"], float) for r in read_table(spark, tables, "comment_vectors").collect()
+               if r["embedding"] is not None and any(r["embedding"])}
+    rows = build_comment_index(spark, tables).toPandas()
+    assert sorted(rows.vec_id) == sorted(vectors)
+    assert rows.groupby("list_id")[["encoder", "dim"]].nunique().max().max() == 1
+    for _, group in rows.groupby(["encoder", "dim"]):
+        units = np.array([vectors[v] / np.linalg.norm(vectors[v]) for v in group.vec_id])
+        names, own = np.unique(group.list_id, return_inverse=True)
+        n = len({vectors[v].tobytes() for v in group.vec_id})
+        assert max(1, n ** 0.5 / 4) <= len(names) <= 4 * n ** 0.5
+        centres = np.array([units[own == i].mean(axis=0) for i in range(len(names))])
+        likeness = units @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T
+        settled = likeness[np.arange(len(own)), own] >= likeness.max(axis=1) - 1e-4
+        assert settled.mean() >= 0.95
+
+
+def test_index_of_few_and_opposite_vectors(spark, scratch):
+    corpus = spark.createDataFrame([(1, "a", [1.0, 0.0]), (2, "a", [-1.0, 0.0]), (3, "b", [1.0, 0.0]), (4, "b", [0.0, 0.0]),
+                                    (5, "b", None)], "vec_id long, encoder string, embedding array<float>")
+    K.build_index(corpus, f"{scratch}/few", corpus_id="vec_id")
+    found = K.search_index(spark, f"{scratch}/few", corpus.withColumnRenamed("vec_id", "q"), query_id="q", corpus_id="vec_id", k=1)
+    assert {(r["q"], r["vec_id"]) for r in found.collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_search_reads_only_probed_lists(spark, sf001, scratch):
     corpus = read_table(spark, sf001, "comment_vectors").filter(F.col("encoder") == "enc-mini-384")
     K.build_index(corpus, f"{scratch}/index", corpus_id="vec_id", lists=6)

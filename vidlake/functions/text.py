@@ -33,6 +33,11 @@ def is_blank(c: Column | str) -> Column:
     return c.isNotNull() & (F.length(strip_unicode(c)) == 0)
 
 
+def no_text(c: Column | str) -> Column:
+    """True for null text and for text that is empty after Unicode stripping; never null."""
+    return F.length(F.coalesce(strip_unicode(c), F.lit(""))) == 0
+
+
 # A time mark: once or twice 1-2 digits and a colon (ASCII or full width), then 2 digits.
 _MARK = r"(?:\p{Nd}{1,2}[:：]){1,2}\p{Nd}{2}"
 # A range: two marks joined by a dash or tilde, one optional whitespace each side.

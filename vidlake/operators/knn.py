@@ -33,6 +33,9 @@ SCORES_IN_MEMORY = 1 << 22
 PAIRS_IN_MEMORY = 1 << 13
 # Matrix products differ from sums in index order by far less than this.
 FAST_SCORE_MARGIN = 1e-9
+# Clustering ends when no centre turns by more than this cosine distance, or after so many steps.
+RESTING = 1e-6
+MOST_STEPS = 100
 
 
 def _row_sums(x: np.ndarray) -> np.ndarray:
@@ -145,35 +148,45 @@ def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str | Sequence[str
 
 
 def build_index(corpus: DataFrame, path: str, *, corpus_id: str, match: Sequence[str] = ("encoder",),
-                lists: int | None = None, seed: int = 7) -> None:
+                keep: Sequence[str] = (), lists: int | None = None, seed: int = 7) -> None:
     """Cluster the vectors of each ``match`` group and length into lists and save them under ``path``.
 
-    k-means is fitted on all unit vectors of a group; a quarter of the square
-    root of their number is the default for ``lists``.  Vectors are stored in one
-    folder per list, centres beside them.  Null and zero vectors are left out.
+    k-means by cosine runs over all vectors of a group until its centres rest;
+    half the square root of the number of distinct vectors is the default for
+    ``lists``.  Vectors are stored with the ``keep`` columns in one folder per
+    list, and beside them the centres, each the mean of its list's unit vectors.
+    Null and zero vectors are left out.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
 
-    spark = corpus.sparkSession
     rows = corpus.dropna(subset=["embedding", *match]).select(
-        corpus_id, *match, "embedding", F.size("embedding").alias("_dim"), l2_norm("embedding").alias("_norm")).filter("_norm > 0")
-    centres = rows.select(*match, F.lit(0).alias("list"), F.array(F.lit(0.0)).alias("centre")).limit(0)
-    vectors = rows.select(corpus_id, *match, "embedding", F.lit(0).alias("list")).limit(0)
+        corpus_id, *match, *keep, "embedding", F.size("embedding").alias("_dim"), l2_norm("embedding").alias("_norm")).filter(
+        "_norm > 0").withColumn("_unit", array_to_vector(l2_normalize("embedding", F.col("_norm")))).drop("_norm")
+    listed = rows.withColumn("list", F.lit(0)).limit(0)
     done = 0
-    for group in rows.groupBy(*match, "_dim").count().orderBy(*match, "_dim").collect():
+    groups = rows.groupBy(*match, "_dim").agg(F.count_distinct(F.xxhash64("embedding")).alias("n"))
+    for group in groups.orderBy(*match, "_dim").collect():  # a row per encoder and length
         part = rows.filter(F.col("_dim") == group["_dim"])
         for m in match:
             part = part.filter(F.col(m) == group[m])
-        part = part.withColumn("features", array_to_vector(l2_normalize("embedding", F.col("_norm"))))
-        model = KMeans(k=lists or max(2, round(math.sqrt(group["count"]) / 4)), seed=seed, maxIter=10,
-                       predictionCol="own").fit(part)
-        found = [(*(group[m] for m in match), done + i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-        centres = centres.union(spark.createDataFrame(found, centres.schema))
-        vectors = vectors.union(model.transform(part).select(corpus_id, *match, "embedding", F.col("own") + done))
-        done += len(found)
-    centres.write.parquet(os.path.join(path, "centres"))
-    vectors.repartition("list").write.partitionBy("list").parquet(os.path.join(path, "vectors"))
+        k = lists or math.ceil(math.sqrt(group["n"]) / 2)
+        if k == 1:
+            listed = listed.union(part.withColumn("list", F.lit(done)))
+        else:
+            model = KMeans(k=k, seed=seed, maxIter=MOST_STEPS, tol=RESTING, distanceMeasure="cosine", featuresCol="_unit",
+                           predictionCol="own").fit(part)
+            listed = listed.union(model.transform(part).withColumn("list", F.col("own") + done).drop("own"))
+        done += k
+    vectors = os.path.join(path, "vectors")
+    listed.drop("_unit", "_dim").repartition("list").write.partitionBy("list").parquet(vectors)
+    units = corpus.sparkSession.read.parquet(vectors).withColumn("_unit", array_to_vector(l2_normalize("embedding")))
+    centres = units.groupBy(*match, "list").agg(
+        vector_to_array(Summarizer.mean(F.col("_unit"))).alias("centre"), F.min("embedding").cast("array<double>").alias("_one"))
+    # Opposite vectors may cancel out; one of them then stands for the list, so that searches find it.
+    centres.withColumn("centre", F.when(l2_norm("centre") > 0, F.col("centre")).otherwise(F.col("_one"))).drop("_one").write.parquet(
+        os.path.join(path, "centres"))
 
 
 def search_index(spark: SparkSession, path: str, queries: DataFrame, *, query_id: str, corpus_id: str,

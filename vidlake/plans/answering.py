@@ -12,13 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.functions.text import is_blank, strip_unicode
+from vidlake.functions.text import no_text, strip_unicode
 from vidlake.operators import knn as K
 from vidlake.operators.embed import embed
+from vidlake.plans.curation import current_videos
 from vidlake.plans.retrieval import knn, retrieve_distinct, retrieve_distinct_comments
 from vidlake.rag import chat as C
 from vidlake.rag.context import assemble_context as _assemble
-from vidlake.rag.context import cite, context_column
+from vidlake.rag.context import cite, context_column, ordered_texts, style_context
 from vidlake.rag.generate import generate
 from vidlake.rag.parse import parse_faqs, parse_improvements
 from vidlake.rag.prompts import render_prompt
@@ -62,22 +63,20 @@ def prompts_for(questions: DataFrame, vectors: DataFrame, n_faqs: int = 6, plans
     k_max = max(p["k"] for p in plans.values())
     hits = knn(questions, vectors, k_max, digits=None)
     limits = F.create_map(*[x for kind, p in plans.items() for x in (F.lit(kind), F.lit(p["k"]))])
-    kinds = questions.select("question_id", "kind", strip_unicode("text").alias("question"))
-    hits = hits.join(kinds.select("question_id", "kind"), "question_id").filter(
+    asked = questions.select("question_id", "kind", strip_unicode("text").alias("question")).filter(
+        F.col("kind").isin(list(plans)))
+    hits = hits.join(asked.select("question_id", "kind"), "question_id").filter(
         F.col("rank") <= F.element_at(limits, F.col("kind")))
-    parts = []
+    rows = asked.join(ordered_texts(hits), "question_id", "left")
+    prompt, template = F.lit(None).cast("string"), F.lit(None).cast("string")
     for kind, plan in plans.items():
-        ctx = context_column(hits.filter(F.col("kind") == kind), style=plan["style"])
-        rows = kinds.filter(F.col("kind") == kind).join(ctx, "question_id", "left")
         question = None if plan["template"] == "faqs" else F.col("question")
-        prompt = render_prompt(plan["template"], question=question, context=F.col("context"), n=n_faqs)
-        parts.append(rows.select("question_id", "kind", F.lit(plan["template"]).alias("template"),
-                                 F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
-                                 F.when(F.length("question") > 0, prompt).alias("prompt")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        filled = render_prompt(plan["template"], question=question, context=style_context(F.col("texts"), plan["style"]), n=n_faqs)
+        prompt = F.when(F.col("kind") == kind, filled).otherwise(prompt)
+        template = F.when(F.col("kind") == kind, plan["template"]).otherwise(template)
+    return rows.select("question_id", "kind", template.alias("template"),
+                       F.coalesce(F.array_size("texts"), F.lit(0)).cast("int").alias("n_hits"),
+                       F.when(F.length("question") > 0, prompt).alias("prompt"))
 
 
 def render_prompts(spark: SparkSession, tables_dir: str, plans: dict = PLANS) -> DataFrame:
@@ -108,17 +107,17 @@ def answer(questions: DataFrame, vectors: DataFrame, model: Callable | None = No
     Without a model the prompt and citations are returned and ``answer`` is null.
     """
     q = questions.select("question_id", strip_unicode("text").alias("question"),
-                         is_blank("text").alias("_blank"), F.col("text").isNull().alias("_null"))
+                         no_text("text").alias("_blank"))
     hits = retrieve_distinct(questions, vectors, k)
     ctx = context_column(hits, style="newline")
     cites = cite(hits).groupBy("question_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "citation"))), lambda x: x["citation"])
         .alias("citations"))
     rows = q.join(ctx, "question_id", "left").join(cites, "question_id", "left")
-    askable = ~F.col("_blank") & ~F.col("_null") & (F.coalesce("n_hits", F.lit(0)) > 0)
+    askable = ~F.col("_blank") & (F.coalesce("n_hits", F.lit(0)) > 0)
     rows = rows.withColumn("prompt", F.when(askable, render_prompt(
         "answer", question=F.col("question"), context=F.col("context"))))
-    status = (F.when(F.col("_blank") | F.col("_null"), F.lit("blank_question"))
+    status = (F.when(F.col("_blank"), F.lit("blank_question"))
               .when(F.coalesce("n_hits", F.lit(0)) == 0, F.lit("no_hits")))
     if model is None:
         out = rows.withColumn("answer", F.lit(None).cast("string")).withColumn("error", F.lit(None).cast("string"))
@@ -137,9 +136,80 @@ def answer_questions(spark: SparkSession, tables_dir: str, model: Callable | Non
     return answer(_questions(spark, tables_dir), _vectors(spark, tables_dir), model)
 
 
+NATURAL_ANSWER = (
+    "Answer the question with a short, natural summary of what the viewer comments below say about it. "
+    "Use nothing but the comments.\n\nComments:\n{context}\n\nQuestion: {question}\nAnswer:")
+
+
+def channel_vectors(vectors: DataFrame, videos: DataFrame) -> DataFrame:
+    """Comment vectors with the channel of their video."""
+    return vectors.join(videos.select("video_id", "channel_id").dropna(), "video_id")
+
+
+def with_replies(questions: DataFrame, prompts: DataFrame, template: str, model: Callable, response: str) -> DataFrame:
+    """Every question with the columns of its prompt, the model's reply, error and ``status``.
+
+    ``prompts`` has a row for each question that found comments.  Status is
+    ``blank`` for null or blank text, ``no_hits`` without comments, else
+    ``answered`` or ``error``.  Only the last two reach the model, once each.
+    """
+    rows = questions.select("question_id", strip_unicode("text").alias("question"), no_text("text").alias("_blank"))
+    ready = prompts.join(rows.filter("not _blank").select("question_id", "question"), "question_id")
+    kept = [c for c in prompts.columns if c != "question_id"]
+    ready = ready.select("question_id", *kept, render_prompt(
+        template, question=F.col("question"), context=F.col("context")).alias("prompt"))
+    asked = generate(ready, "prompt", model, ["question_id", *kept], response=response)
+    status = (F.when(F.col("_blank"), "blank").when(F.col("n_hits").isNull(), "no_hits")
+              .when(F.col("error").isNotNull(), "error").otherwise("answered"))
+    out = questions.join(rows.select("question_id", "_blank"), "question_id").join(asked, "question_id", "left")
+    return out.withColumn("status", status).withColumn("n_hits", F.coalesce("n_hits", F.lit(0)))
+
+
+def answer_by_channel(questions: DataFrame, question_channels: DataFrame, vectors: DataFrame, videos: DataFrame,
+                      model: Callable, k: int = 8) -> DataFrame:
+    """Each question answered with a summary of the ``k`` most similar distinct comments on its channel.
+
+    A question without a channel is answered from all comments.  See
+    ``with_replies`` for ``status``; blank questions have no hits or citations.
+    """
+    about = questions.join(question_channels.select("question_id", "channel_id"), "question_id", "left")
+    hits = retrieve_distinct(about.filter("channel_id is not null"), channel_vectors(vectors, videos), k, ("channel_id",))
+    hits = hits.unionByName(retrieve_distinct(about.filter("channel_id is null"), vectors, k))
+    lines = hits.join(cite(hits), ["question_id", "rank"]).groupBy("question_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "text", "citation"))).alias("h"))
+    prompts = lines.select("question_id", F.size("h").cast("int").alias("n_hits"), F.col("h.citation").alias("citations"),
+                           style_context(F.col("h.text"), "bullet").alias("context"))
+    out = with_replies(questions, prompts, NATURAL_ANSWER, model, "answer")
+    return out.select("question_id", "status", "n_hits", F.coalesce("citations", F.array().cast("array<string>")).alias("citations"),
+                      F.when(F.col("status") == "answered", strip_unicode("answer")).alias("answer"), "error")
+
+
+def answer_questions_rows(spark: SparkSession, tables_dir: str, model: Callable) -> DataFrame:
+    """Every question of kind 'answer' with its status, citations and a summary of comments on its channel."""
+    return answer_by_channel(_questions(spark, tables_dir).filter("kind = 'answer'"),
+                             read_table(spark, tables_dir, "question_channels"), _vectors(spark, tables_dir),
+                             current_videos(spark, tables_dir), model)
+
+
+def ideas_for_channels(questions: DataFrame, question_channels: DataFrame, vectors: DataFrame, videos: DataFrame,
+                       model: Callable, k: int = 8) -> DataFrame:
+    """Three to six ideas per question about a channel, drawn from that channel's ``k`` most similar comments."""
+    about = questions.join(question_channels.select("question_id", "channel_id"), "question_id")
+    hits = knn(about, channel_vectors(vectors, videos), k, digits=None, match=("encoder", "channel_id"))
+    out = with_replies(about, context_column(hits, style="newline"), "ideas", model, "ideas")
+    return out.select("question_id", "channel_id", "status", "n_hits", "context",
+                      F.when(F.col("status") == "answered", F.col("ideas")).alias("ideas"), "error")
+
+
+def channel_ideas(spark: SparkSession, tables_dir: str, model: Callable) -> DataFrame:
+    """Concrete ideas for every question about a channel, from that channel's own comments."""
+    return ideas_for_channels(_questions(spark, tables_dir), read_table(spark, tables_dir, "question_channels"),
+                              _vectors(spark, tables_dir), current_videos(spark, tables_dir), model)
+
+
 def faqs(questions: DataFrame, vectors: DataFrame, model: Callable, k: int = 15, n: int = 6) -> DataFrame:
     """FAQ rows per topic question: retrieve ``k`` comments, prompt without the topic, parse the JSON."""
-    topics = questions.filter((F.col("kind") == "faq") & ~F.coalesce(is_blank("text"), F.lit(True)))
+    topics = questions.filter((F.col("kind") == "faq") & ~no_text("text"))
     hits = knn(topics, vectors, k, digits=None)
     ctx = context_column(hits, style="bullet")
     prompts = topics.select("question_id").join(ctx, "question_id").select(
@@ -155,7 +225,7 @@ def generate_faqs(spark: SparkSession, tables_dir: str, model: Callable, n: int
 
 def improvements(questions: DataFrame, vectors: DataFrame, model: Callable, k: int = 12) -> DataFrame:
     """Improvement rows per issue question from ``k`` retrieved comments."""
-    issues = questions.filter((F.col("kind") == "suggest") & ~F.coalesce(is_blank("text"), F.lit(True))).select(
+    issues = questions.filter((F.col("kind") == "suggest") & ~no_text("text")).select(
         "question_id", "text", "encoder", "embedding")
     hits = knn(issues, vectors, k, digits=None)
     ctx = context_column(hits, style="paragraph")
@@ -239,6 +309,39 @@ def chat_replies(spark: SparkSession, tables_dir: str, model: Callable, captione
     return out.select("conv_id", "turn", "reply", "error")
 
 
+def answer_images(turns: DataFrame, vectors: DataFrame, model: Callable, captioner: Callable,
+                  encoder: Callable | None = None, k: int = 3) -> DataFrame:
+    """A reply to every user message with an image, from the ``k`` comments nearest to text and caption.
+
+    ``encoder`` must be the one that made the stored vectors; without it the
+    comment texts and the queries are both encoded natively.  Captions are stored,
+    so each is made once; earlier images are not part of the history.
+    """
+    spark = turns.sparkSession
+    asked = C.image_turns(turns)
+    path = work_dir(spark, "captions")
+    C.with_image_query(turns.filter("image is not null"), captioner).select(
+        "conv_id", "turn", "caption", F.coalesce("question", F.lit("")).alias("query")).write.parquet(path)
+    captions = spark.read.parquet(path)
+    stored = vectors if encoder is not None else chunk_index(vectors)
+    hits = K.top_k(embed(captions, "query", encoder), stored, query_id=["conv_id", "turn"], corpus_id="vec_id", k=k, metric="l2")
+    found = hits.join(vectors.select("vec_id", "text"), "vec_id").groupBy("conv_id", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "vec_id", F.coalesce("text", F.lit("")).alias("text")))).alias("h"))
+    rows = asked.join(captions, ["conv_id", "turn"]).join(found, ["conv_id", "turn"], "left")
+    messages = C.chat_messages(rows.select("conv_id", "turn", F.col("query").alias("text"), "history", "image",
+                                           style_context(F.col("h.text"), "paragraph").alias("context")))
+    replies = generate(messages, "messages", model, ["conv_id", "turn"], options={"temperature": 0.0}, response="reply")
+    return rows.join(replies.select("conv_id", "turn", "reply"), ["conv_id", "turn"]).select(
+        "conv_id", "turn", "text", "caption", "query",
+        F.coalesce("h.vec_id", F.array().cast("array<long>")).alias("vec_ids"), "n_history", "reply")
+
+
+def answer_image_turns(spark: SparkSession, tables_dir: str, model: Callable, captioner: Callable,
+                       encoder: Callable | None = None) -> DataFrame:
+    """Every chat turn with an uploaded image, captioned and answered from the comments found."""
+    return answer_images(_turns(spark, tables_dir), _vectors(spark, tables_dir), model, captioner, encoder)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over views named after the landed tables.
 

@@ -51,13 +51,14 @@ def vector_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.profile(_vectors(spark, tables_dir))
 
 
-def knn(questions: DataFrame, vectors: DataFrame, k: int = 5, digits: int | None = 4) -> DataFrame:
-    """Per question the ``k`` most similar vectors of the same encoder, with title, text and video.
+def knn(questions: DataFrame, vectors: DataFrame, k: int = 5, digits: int | None = 4,
+        match: tuple[str, ...] = ("encoder",)) -> DataFrame:
+    """Per question the ``k`` most similar vectors that agree in ``match``, with title, text and video.
 
     Similarity is ranked unrounded, then rounded half-to-even to ``digits``.
     """
     hits = K.top_k(questions, vectors, query_id="question_id", corpus_id="vec_id",
-                   match=("encoder",), k=k, metric="cosine")
+                   match=match, k=k, metric="cosine")
     sim = F.bround("score", digits) if digits is not None else F.col("score")
     return (hits.join(vectors.select("vec_id", "title", "text", "video_id"), "vec_id")
             .select("question_id", "rank", "vec_id", sim.alias("similarity"), "title", "text", "video_id"))
@@ -68,10 +69,22 @@ def knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return knn(_questions(spark, tables_dir), _vectors(spark, tables_dir), k)
 
 
+def index_comments(spark: SparkSession, vectors: DataFrame, path: str) -> DataFrame:
+    """Save the approximate search index of comment vectors, with texts and videos, under ``path``; returns its rows."""
+    K.build_index(vectors, path, corpus_id="vec_id", keep=("comment_id", "video_id", "title", "text"))
+    return spark.read.parquet(f"{path}/vectors")
+
+
+def build_comment_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The list that every comment vector has in a newly saved search index."""
+    rows = index_comments(spark, _vectors(spark, tables_dir), work_dir(spark, "comment-index"))
+    return rows.select("vec_id", "encoder", F.size("embedding").cast("int").alias("dim"), F.col("list").cast("long").alias("list_id"))
+
+
 def approx_knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest comment vectors per question, from an index built and saved first."""
     path = work_dir(spark, "vector-lists")
-    K.build_index(_vectors(spark, tables_dir), path, corpus_id="vec_id")
+    index_comments(spark, _vectors(spark, tables_dir), path)
     return K.search_index(spark, path, _questions(spark, tables_dir), query_id="question_id", corpus_id="vec_id", k=k)
 
 

@@ -44,6 +44,16 @@ def last_with_history(turns: DataFrame) -> DataFrame:
     ).withColumn("n_history", F.size("history").cast("int"))
 
 
+def image_turns(turns: DataFrame) -> DataFrame:
+    """User messages with an uploaded image: conv_id, turn, text, image, and the typed messages before it."""
+    once = messages_once(turns).withColumn("turn", F.col("turn").cast("int"))
+    asked = once.filter((F.col("role") == "user") & F.col("image").isNotNull()).select("conv_id", "turn", "text", "image")
+    told = once.join(asked.select("conv_id").distinct(), "conv_id", "left_semi").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("all"))
+    out = asked.join(told, "conv_id").withColumn("history", F.filter("all", lambda m: m["turn"] < F.col("turn"))).drop("all")
+    return out.withColumn("n_history", F.size("history").cast("int"))
+
+
 def transcripts(turns: DataFrame) -> DataFrame:
     """Per conversation, 'role: text' lines newest first, and the number of messages."""
     msgs = messages_once(turns)

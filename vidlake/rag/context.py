@@ -12,12 +12,12 @@ NEWLINE_LIMIT = 12000
 STYLES = ("newline", "bullet", "paragraph")
 
 
-def _ordered_texts(hits: DataFrame, key: str, rank: str, text: str) -> DataFrame:
-    """Per ``key`` the hit texts in rank order (null as ''); a group holds at most k hits."""
+def ordered_texts(hits: DataFrame, key: str = "question_id", rank: str = "rank", text: str = "text") -> DataFrame:
+    """(key, texts): per ``key`` the hit texts in rank order (null as ''); a group holds at most k hits."""
     return (hits.groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct(F.col(rank), F.coalesce(F.col(text), F.lit(""))
                                                        .alias("t")))).alias("_h"))
-            .select(key, F.transform("_h", lambda h: h["t"]).alias("_texts")))
+            .select(key, F.transform("_h", lambda h: h["t"]).alias("texts")))
 
 
 def style_context(texts, style: str, limit: int = NEWLINE_LIMIT):
@@ -39,19 +39,19 @@ def assemble_context(hits: DataFrame, key: str = "question_id", rank: str = "ran
     ``bullet`` prefixes each text with '- '; ``paragraph`` separates texts by
     a blank line.  Only the last is uncut, as in the apps that use them.
     """
-    grouped = _ordered_texts(hits, key, rank, text)
-    items = [F.struct(F.lit(s).alias("style"), style_context(F.col("_texts"), s, limit).alias("context"))
+    grouped = ordered_texts(hits, key, rank, text)
+    items = [F.struct(F.lit(s).alias("style"), style_context(F.col("texts"), s, limit).alias("context"))
              for s in styles]
-    return grouped.select(key, F.inline(F.array(*items)), F.size("_texts").cast("int").alias("n_hits")).select(
+    return grouped.select(key, F.inline(F.array(*items)), F.size("texts").cast("int").alias("n_hits")).select(
         key, "style", "context", "n_hits")
 
 
 def context_column(hits: DataFrame, key: str = "question_id", style: str = "newline",
                    rank: str = "rank", text: str = "text", limit: int = NEWLINE_LIMIT) -> DataFrame:
     """(key, context, n_hits) in one style."""
-    grouped = _ordered_texts(hits, key, rank, text)
-    return grouped.select(key, style_context(F.col("_texts"), style, limit).alias("context"),
-                          F.size("_texts").cast("int").alias("n_hits"))
+    grouped = ordered_texts(hits, key, rank, text)
+    return grouped.select(key, style_context(F.col("texts"), style, limit).alias("context"),
+                          F.size("texts").cast("int").alias("n_hits"))
 
 
 def cite(hits: DataFrame, key: str = "question_id", rank: str = "rank", text: str = "text",

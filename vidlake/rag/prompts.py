@@ -19,8 +19,9 @@ TEMPLATES = {
         "If the comments do not contain the answer, say that you do not know.\n\n"
         "Comments:\n{context}\n\nQuestion: {question}\nAnswer:"),
     "ideas": (
-        "Read the viewer comments below and propose between three and six ideas that respond to the "
-        "request. Give a one-sentence reason for each idea.\n\n"
+        "Read the viewer comments below and propose between three and six concrete ideas that respond to "
+        "the request, as a list. Give each idea a one-line reason and, where possible, one line on how to do "
+        "it.\n\n"
         "Comments:\n{context}\n\nRequest: {question}\nIdeas:"),
     "summary": (
         "Summarise what the viewer comments below say, in a few sentences, staying close to the text.\n\n"
