@@ -13,7 +13,7 @@ from vidlake.llm import (decontaminate, fingerprints, language, licenses, lines,
 from vidlake.llm.suffixes import suffix_array
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "ion", "us", "é")]
-SCHEMA = "doc_id long, text string, lang string, source string, k1 string, item string"
+SCHEMA = "doc_id long, text string, lang string, source string, _k1 string, item string"
 
 
 def prose(n, seed):
@@ -102,7 +102,8 @@ def test_contamination_matches_every_window(docs, texts, none, spark):
         want[i] = (len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert {r[0]: tuple(r[1:]) for r in decontaminate.contamination(spark, docs, benchmark).collect()} == want
-    assert {r["doc_id"] for r in decontaminate.clean(spark, docs, benchmark).collect()} == {i for i, w in want.items() if not w[4]}
+    assert {(r["doc_id"], r["_k1"]) for r in decontaminate.clean(spark, docs, benchmark).collect()} == {
+        (i, "clash") for i, w in want.items() if not w[4]}
     assert decontaminate.contamination(spark, docs, benchmark.limit(0)).filter("contaminated").isEmpty()
     assert decontaminate.contamination(spark, none, benchmark).isEmpty()
 
@@ -141,7 +142,11 @@ def test_language_learns_from_labels_alone(spark):
 
 def test_boilerplate_lines_go(spark):
     rows = [(i, f"{prose(30, i)}\nshared line\n{prose(30, 50 + i)}", f"s{i}") for i in range(9)] + [(20, "shared line", "s1"), (21, None, None)]
-    found = {r["doc_id"]: r for r in lines.without_boilerplate(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    docs = spark.createDataFrame([(*r, "mine", r[0], 7) for r in rows],
+                                 "doc_id long, text string, source string, _k1 string, _numbers long, n_removed int")
+    found = {r["doc_id"]: r for r in lines.without_boilerplate(spark, docs).collect()}
+    assert all((r["_k1"], r["_numbers"]) == ("mine", i) for i, r in found.items()) and len(found) == len(rows)
+    assert lines.without_boilerplate(spark, docs.limit(0)).isEmpty()
     assert all(found[i]["text"] == rows[i][1].replace("\nshared line", "") and found[i]["n_removed"] == 1 for i in range(9))
     assert found[20]["text"] == "shared line" and found[21]["text"] is None
 

@@ -21,6 +21,18 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(t).alias("a"), F.xxhash64(F.lit(1), t).alias("b"))
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores in front until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return the written table.
 

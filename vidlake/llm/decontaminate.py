@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.blocks import keep
+from vidlake.llm.blocks import keep, unused
 from vidlake.llm.words import joined_words, word_count
 from vidlake.sources.tables import read_table
 
@@ -109,9 +109,10 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, si
 
 def clean(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that repeat no benchmark window, with all their columns."""
-    keyed = docs.withColumns({"_k1": F.xxhash64("doc_id", "text"), "_k2": F.xxhash64(F.lit(1), "doc_id", "text")})
-    dirty = hits(spark, docs, benchmark, size).select(F.col("k1").alias("_k1"), F.col("k2").alias("_k2"))
-    return keyed.join(dirty, ["_k1", "_k2"], "left_anti").select(*docs.columns)
+    keys = unused(docs, "_k1", "_k2")
+    keyed = docs.withColumns(dict(zip(keys, (F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")))))
+    dirty = hits(spark, docs, benchmark, size).select("k1", "k2").toDF(*keys)
+    return keyed.join(dirty, keys, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

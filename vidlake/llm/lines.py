@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.blocks import keep
+from vidlake.llm.blocks import keep, unused
 from vidlake.sources.tables import read_table
 
 #: Sites from which on a line counts as boilerplate.
@@ -66,14 +66,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, least_sites: int =
     common = widespread(spark, docs, least_sites)
     numbers = (_line_rows(docs).join(common, ["h1", "h2"], "left_semi")
                .groupBy("_k1", "_k2").agg(F.collect_set("number").alias("_numbers")))
-    numbered = docs.drop("n_lines", "n_removed").withColumns(_row()).join(numbers, ["_k1", "_k2"], "left")
-    left = F.filter(_lines(), lambda line, i: ~F.array_contains("_numbers", i))
+    k1, k2, own, rest = unused(docs, "_k1", "_k2", "_numbers", "_left")
+    keys = dict(zip((k1, k2), _row().values()))
+    numbered = docs.withColumns(keys).drop("n_lines", "n_removed").join(numbers.toDF(k1, k2, own), [k1, k2], "left")
+    left = F.filter(_lines(), lambda line, i: ~F.array_contains(own, i))
     shorter = F.array_join(left, "\n")
-    takes = F.col("_numbers").isNotNull() & (2 * F.length(shorter) >= F.length("text"))
-    marked = numbered.withColumn("_left", F.when(takes, shorter))
-    removed = F.when(F.col("_left").isNotNull(), F.size("_numbers")).otherwise(0)
+    takes = F.col(own).isNotNull() & (2 * F.length(shorter) >= F.length("text"))
+    marked = numbered.withColumn(rest, F.when(takes, shorter))
+    removed = F.when(F.col(rest).isNotNull(), F.size(own)).otherwise(0)
     return marked.select(
-        *(F.coalesce("_left", "text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
+        *(F.coalesce(rest, "text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.size(F.filter(_lines(), lambda line: F.trim(line) != "")).cast("long").alias("n_lines"),
         removed.cast("long").alias("n_removed"))
 
