@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidlake.llm import (decontaminate, fingerprints, language, licenses, lines, near_copies, packing, personal_data,
                          preferences, repeats)
@@ -180,6 +181,26 @@ def test_fingerprints_recover_changes(spark):
     assert found == {1: (40, 20), 2: (0, 0), 3: (0, 1)}
 
 
+def test_likeness_is_exact_however_much_differs(spark):
+    lists = [([], []), ([], [5]), (range(9000), range(3000, 9000)), (range(400), range(1000, 1400)), (range(60), range(60))]
+    rows = spark.createDataFrame([(i, list(a), list(b)) for i, (a, b) in enumerate(lists)], "id long, a array<long>, b array<long>")
+    hashed = rows.select("id", *(F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"))
+    found = [r[0] for r in hashed.orderBy("id").select(fingerprints.likeness("a", "b")).collect()]
+    assert found == pytest.approx([1, 0, 0.8, 0, 1])
+
+
+def test_long_documents_have_fingerprints_with_whole_counts(spark, scratch):
+    texts = ["\n".join(f"{name} {i}" for i in range(6000)) for name in ("line", "row")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    for r in fingerprints.document_fingerprints(spark, scratch).collect():
+        cells = [r["fingerprint"][k:k + 26] for k in range(0, len(r["fingerprint"]), 26)]
+        assert sum(int(c[2:10], 16) for c in cells) == 3 * 6000
+        text, other = texts[r["doc_id"]], texts[1 - r["doc_id"]]
+        quarter = len(text) // 4
+        a, b = set(text.split("\n")), set((text[:len(text) - quarter] + other[:quarter]).split("\n"))
+        assert r["near_edited"] == pytest.approx(2 * len(a & b) / (len(a) + len(b))) and r["near_next"] == 0
+
+
 def test_every_document_meets_the_next(docs, texts):
     order = sorted(texts)
     want = {i: texts[order[(k + 1) % len(order)]] or "" for k, i in enumerate(order)}

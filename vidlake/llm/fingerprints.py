@@ -6,9 +6,10 @@ sketches has only what the texts don't share; cells left with one digest give it
 away, and taking it out of its other cells frees further ones.
 
 A sketch has strata, each with half as many digests as the one before, so that
-its size does not depend on the text.  Texts that differ a lot are compared by
-the strata that can be resolved; ``changed_paragraphs`` retries with larger
-sketches until everything is.
+its size does not depend on the text.  ``changed_paragraphs`` retries with larger
+sketches until every difference is resolved.  Where both texts are at hand, as in
+``document_fingerprints``, their digests are compared directly: that is exact for
+texts of any length, which a sketch of fixed size is not.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def _places(digest: Column, cells: int) -> Column:
 
 
 def sketches(rows: DataFrame, keys: list[str], texts: list[str], cells: int = CELLS) -> DataFrame:
-    """One row per ``keys`` with the non-empty cells of all ``texts``, in order: place, then count, xor and check of each."""
-    marked = lambda v, t: F.transform(_digests(F.col(t)), lambda d: F.struct(F.lit(v).alias("v"), d.alias("d")))
+    """One row per ``keys`` with the non-empty cells of all ``texts`` (digests), in order: place, then count, xor and check of each."""
+    marked = lambda v, t: F.transform(F.col(t), lambda d: F.struct(F.lit(v).alias("v"), d.alias("d")))
     each = F.flatten(F.array(*(marked(v, t) for v, t in enumerate(texts))))
     digest = rows.select(*keys, F.explode_outer(each).alias("x")).select(*keys, "x.v", "x.d")
     cell = digest.select(*keys, "v", "d", F.xxhash64("d").alias("check"), F.explode(_places(F.col("d"), cells)).alias("at"))
@@ -96,33 +97,17 @@ def peel(cells: Column, size: int, rounds: int = ROUNDS) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step)
 
 
-def likeness(a: str, b: str, cells: int = CELLS) -> Column:
-    """Share of paragraphs that two sketched texts have in common, from the strata whose difference resolves.
-
-    The sparsest stratum comes first; the first one that doesn't resolve ends
-    the comparison.  Texts without paragraphs are alike only among themselves.
-    """
-    in_stratum = lambda c, s: F.floor(c["at"] / (3 * cells)) == s
-    count = lambda s: F.aggregate(F.filter("cells", lambda c: in_stratum(c, s)), F.lit(0).cast("long"),
-                                  lambda n, c: n + c[f"n_{a}"] + c[f"n_{b}"]) / 3
-    start = F.struct(F.lit(True).alias("on"), F.lit(0.0).alias("all"), F.lit(0.0).alias("differ"))
-
-    def step(acc: Column, s: Column) -> Column:
-        own = F.filter(_difference(a, b), lambda c: in_stratum(c, s))
-        return F.when(~acc["on"], acc).otherwise(_let(peel(own, cells), lambda p: F.when(
-            F.size(p["left"]) > 0, F.struct(F.lit(False).alias("on"), acc["all"].alias("all"), acc["differ"].alias("differ")))
-            .otherwise(F.struct(F.lit(True).alias("on"), (acc["all"] + count(s)).alias("all"),
-                                (acc["differ"] + F.size(p["found"])).alias("differ")))))
-
-    result = F.aggregate(F.sequence(F.lit(STRATA - 1), F.lit(0), F.lit(-1)), start, step)
-    return _let(result, lambda r: F.when(r["all"] > 0, 1 - r["differ"] / r["all"]).otherwise(F.when(r["on"], 1.0).otherwise(0.0)))
+def likeness(a: str, b: str) -> Column:
+    """Share of paragraphs that two texts, given as digests, have in common; texts without paragraphs are alike only among themselves."""
+    every = F.size(a) + F.size(b)
+    return F.when(every == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / every)
 
 
 def written(text: str) -> Column:
-    """A sketch as text: place, count and xor of its non-empty cells in hexadecimal."""
+    """A sketch as text: place (2 digits), count (8) and xor (16) of its non-empty cells in hexadecimal."""
     own = F.filter("cells", lambda c: c[f"n_{text}"] != 0)
     return F.array_join(F.transform(own, lambda c: F.concat(
-        F.lpad(F.hex(c["at"]), 2, "0"), F.lpad(F.hex(c[f"n_{text}"]), 2, "0"), F.lpad(F.hex(c[f"k_{text}"]), 16, "0"))), "")
+        F.lpad(F.hex(c["at"]), 2, "0"), F.lpad(F.hex(c[f"n_{text}"]), 8, "0"), F.lpad(F.hex(c[f"k_{text}"]), 16, "0"))), "")
 
 
 def changed_paragraphs(spark: SparkSession, versions: DataFrame, cells: int = CELLS) -> DataFrame:
@@ -133,7 +118,8 @@ def changed_paragraphs(spark: SparkSession, versions: DataFrame, cells: int = CE
     """
     done, rest = [], keep(spark, versions.select("id", "old", "new").fillna("", ["old", "new"]), "versions")
     while not rest.isEmpty():
-        peeled = keep(spark, sketches(rest, ["id"], ["old", "new"], cells).select(
+        digests = rest.select("id", *(_digests(F.col(t)).alias(t) for t in ("old", "new")))
+        peeled = keep(spark, sketches(digests, ["id"], ["old", "new"], cells).select(
             "id", peel(_difference("old", "new"), cells, 3 * ROUNDS).alias("p")), "peeled")
         side = lambda n: F.transform(F.filter("p.found", lambda d: d["n"] == n), lambda d: d["k"])
         done.append(peeled.filter(F.size("p.left") == 0).select("id", side(1).alias("removed"), side(-1).alias("added")))
@@ -180,10 +166,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next", F.lit(1), quarter)))
-    keys = ["part", "row", "doc_id", "n_chars", "edited_sha256"]
+    keys = ["part", "row", "doc_id", "n_chars", "edited_sha256", "near_edited", "near_next"]
     rows = docs.select("part", "row", "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                       "text", "edited", "next")
-    found = sketches(rows, keys, ["text", "edited", "next"])
-    return found.select(
+                       *(_digests(F.col(t)).alias(t) for t in ("text", "edited", "next")))
+    rows = rows.withColumns({"near_edited": likeness("text", "edited"), "near_next": likeness("text", "next")})
+    return sketches(rows, keys, ["text", "edited"]).select(
         "doc_id", "n_chars", "edited_sha256", written("text").alias("fingerprint"), written("edited").alias("edited_fingerprint"),
-        likeness("text", "edited").alias("near_edited"), likeness("text", "next").alias("near_next"))
+        "near_edited", "near_next")
