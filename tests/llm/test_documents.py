@@ -152,6 +152,14 @@ def test_boilerplate_lines_go(spark):
     assert found[20]["text"] == "shared line" and found[21]["text"] is None
 
 
+def test_short_pages_lose_long_boilerplate(spark):
+    menu = [prose(40, 70), prose(30, 71)]
+    rows = [(i, "\n".join([menu[0], f"own {i}", menu[1]]), f"s{i}") for i in range(9)] + [(20, "\n".join(menu), "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.without_boilerplate(spark, docs).collect()}
+    assert found == {i: (f"own {i}", 2) for i in range(9)} | {20: ("\n".join(menu), 0)}
+
+
 def test_packing_keeps_every_token(docs, texts, none):
     import os
     from tokenizers import Tokenizer

@@ -55,9 +55,9 @@ def widespread(spark: SparkSession, docs: DataFrame, least_sites: int = LEAST_SI
 def without_boilerplate(spark: SparkSession, docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """``docs`` (doc_id, text, source, ...) with widespread lines taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``.  A document that consists of widespread
-    lines by more than half is a copy and not a page with boilerplate: it stays
-    whole, for document de-duplication to judge.
+    Adds ``n_lines`` and ``n_removed``.  A document without any line of its own
+    only repeats what others have: it stays whole, for document de-duplication
+    to judge.  All others lose their widespread lines, however many these are.
 
     A null text stays null and has no lines; blank lines never count.  A null
     ``source`` is a site of its own.  Equal rows are treated alike, and all
@@ -71,7 +71,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, least_sites: int =
     numbered = docs.withColumns(keys).drop("n_lines", "n_removed").join(numbers.toDF(k1, k2, own), [k1, k2], "left")
     left = F.filter(_lines(), lambda line, i: ~F.array_contains(own, i))
     shorter = F.array_join(left, "\n")
-    takes = F.col(own).isNotNull() & (2 * F.length(shorter) >= F.length("text"))
+    takes = F.col(own).isNotNull() & F.exists(left, lambda line: F.trim(line) != "")
     marked = numbered.withColumn(rest, F.when(takes, shorter))
     removed = F.when(F.col(rest).isNotNull(), F.size(own)).otherwise(0)
     return marked.select(
