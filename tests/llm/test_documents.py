@@ -121,6 +121,20 @@ def test_licenses(spark):
     assert (rows[1]["first_word"], rows[1]["last_word"], rows[1]["n_words"]) == (0, 4, 8)
 
 
+def test_license_identifiers_and_wording(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal"
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    cases = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: MIT-0": "mit-0", "License: MIT": "mit", "licensed under MIT": "mit",
+        "Licensed under the ISC": "isc", "License: Zlib": "zlib", "SPDX-License-Identifier: PostgreSQL": "postgresql", "License: NCSA": "ncsa",
+        "SPDX-License-Identifier: Artistic-2.0": "artistic-2", "SPDX-License-Identifier: PHP-3.01": "php-3", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        f"{grant} in the Software without restriction": "mit", f"{grant} with the Software without restriction": "ncsa",
+        f"{use}, provided that": "isc", f"{use}.": "0bsd", "Redistribution and use in source and binary forms, with or without": "bsd",
+        "wir gehen mit ruby und zlib": "", "this software is new": ""}
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert dict(zip(cases, (r["labels"] for r in rows))) == cases
+
+
 def test_personal_data_patterns_and_field(spark):
     # Addresses and numbers made up for the test.
     text = "call (743) 555-3824 or +1 (743) 555-3824, mail a.b@mail.example.com, 10.0.0.300 10.0.0.30, 4111 1111 1111 1111"

@@ -89,6 +89,28 @@ NAMES = [
     ("public-domain", "public", r"public domain"),
 ]
 
+#: Identifiers that say too little alone but name a licence after an opening such as "License:".
+IDENTIFIERS = {
+    "mit": "mit|x11|expat", "bsd": "bsd", "gpl": "gpl", "isc": "isc", "zlib": "zlib", "libpng": "libpng(?: 2 0)?",
+    "artistic-1": "artistic 1 0", "artistic-2": "artistic 2 0", "postgresql": "postgresql", "ncsa": "ncsa", "openssl": "openssl",
+    "python-2": "(?:python|psf) 2 0", "php-3": "php 3 01?", "ruby": "ruby", "elastic-2": "elastic 2 0", "cpl-1": "cpl 1 0",
+}
+
+#: Sentences of the licences themselves, with their labels.
+WORDING = [
+    ("boost-1", r"permission is hereby granted free of charge to any person or organization"),
+    ("ncsa", r"permission is hereby granted free of charge to any person (?:[^ ]+ ){1,14}deal with the software"),
+    ("mit", r"permission is hereby granted free of charge(?: to any person obtaining a copy)?"),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("isc", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", r"redistribution and use in source and binary forms"),
+    ("bsd-3", r"neither the names? of (?:[^ ]+ ){1,16}may be used to endorse"),
+    ("bsd-4", r"all advertising materials mentioning features or use of this software"),
+    ("zlib", r"this software is provided as is without any express or implied warranty"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+]
+
 #: How a text brings up a licence, surest first: first words, what precedes the name, confidence.
 FORMS = [
     ("spdx", r"spdx licen[cs]e identifier ", 1.0),
@@ -100,15 +122,17 @@ FORMS = [
 #: Keywords that are ordinary words count only before these.
 FOLLOWED = {
     "under": "the mit license", "licensed": "under", "released": "under", "distributed": "under",
-    "spdx": "licen[cs]e", "all": "rights reserved", "public": "domain", "do": "what the fuck", "new": "bsd",
+    "spdx": "licen[cs]e", "all": "(?:rights reserved|advertising materials)", "public": "domain", "do": "what the fuck", "new": "bsd",
     "modified": "bsd", "revised": "bsd", "original": "bsd", "simplified": "bsd", "zero": "clause",
+    "permission": "(?:is hereby granted free|to use copy modify)", "redistribution": "and use in source", "neither": "the names? of",
+    "this": "(?:software is provided as is|is free and unencumbered)",
     "general": "public", "lesser": "general", "library": "general", "common": "(?:public|development)",
     "open": "(?:software|data|database|rail)", "university": "of illinois", "server": "side public",
     "business": "source", "academic": "free", "european": "union public", "universal": "permissive",
 }
 
 #: Words of a text that a rule sees from its keyword on.
-REACH = 24
+REACH = 28
 
 
 class Rule(NamedTuple):
@@ -121,10 +145,12 @@ class Rule(NamedTuple):
 
 
 def rules() -> list[Rule]:
-    """All rules in their order: the fixed phrases, then every licence name in every form, per first word."""
+    """All rules in their order: the fixed phrases, the licences' wording, then every licence name in every form, per first word."""
     found = [(p.split()[0], p, label, 0.9, True) for p, label in PHRASES.items()]
+    found += [(p.split()[0], p, label, 0.95, False) for label, p in WORDING]
     for opening, before, confidence in FORMS:
         for label, first, name in NAMES:
+            name = f"{name}|{IDENTIFIERS[label]}" if opening and label in IDENTIFIERS else name
             found += [(w, f"{before}(?:{name})", label, confidence, False) for w in (opening or first).split()]
     return [Rule(rank, w, f"^(?:{p})(?![^ ])", *rest) for rank, (w, p, *rest) in enumerate(found)]
 
