@@ -28,8 +28,8 @@ ANCHOR_BLOCK, ROW_BLOCK = 4096, 65536
 LEAST_BLOCK = 2048
 #: Bits of an anchor's components when it is compared with one-bit codes.
 ANCHOR_BITS = 6
-#: Rows scored at a time, best prospects first.
-STEP = 128
+#: Rows scored first, best prospects first; every further step takes twice as many.
+STEP = 256
 #: Share of the lengths' product by which rounding may move a bound.
 SLACK = 1e-7
 
@@ -80,20 +80,19 @@ class Scores:
     def __init__(self, anchor: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray):
         self.anchor, self.rows, self.low, self.high = anchor, rows, low, high
         self.known, self.value = np.zeros(len(rows), bool), np.zeros(len(rows), np.int64)
+        self.order = np.argsort(-high)
 
     def best(self, among: np.ndarray, k: int, least: float = -np.inf, most: float = np.inf) -> np.ndarray:
-        """The ``k`` best row numbers of ``among`` with scores from ``least`` to ``most``; ties to the smaller number."""
-        among = among[(self.high[among] >= least) & (self.low[among] <= most)]
-        among = among[np.argsort(-self.high[among], kind="stable")]
-        found = among[:0]
-        for at in range(0, len(among), STEP):
-            if len(found) == k and self.high[among[at]] < self.value[found[-1]]:
-                break
-            part = among[at:at + STEP]
+        """The ``k`` best row numbers marked in ``among`` with scores from ``least`` to ``most``; ties to the smaller number."""
+        among = self.order[(among & (self.high >= least) & (self.low <= most))[self.order]]
+        found, at, step = among[:0], 0, STEP
+        while at < len(among) and (len(found) < k or self.high[among[at]] >= self.value[found[-1]]):
+            part = among[at:at + step]
             new = part[~self.known[part]]
             self.value[new], self.known[new] = self.rows[new] @ self.anchor, True
             found = np.concatenate([found, part[(self.value[part] >= least) & (self.value[part] <= most)]])
             found = found[np.lexsort((found, -self.value[found]))][:k]
+            at, step = at + step, 2 * step
         return found
 
 
@@ -175,10 +174,10 @@ def hard_negatives(spark: SparkSession, rows: DataFrame, is_anchor: Column, *, p
             codes = block.encoded()
             for label in np.unique(anchor.labels):
                 own = np.flatnonzero(block.labels == label)
-                part = [c[own] for c in codes]
+                part, vectors = [c[own] for c in codes], block.vectors[own]
                 for i in np.flatnonzero(anchor.labels == label):
-                    scores = Scores(anchor.vectors[i], block.vectors[own], *intervals(anchor.vectors[i], turn, *part))
-                    best = scores.best(np.flatnonzero(block.ids[own] != anchor.ids[i]), positives)
+                    scores = Scores(anchor.vectors[i], vectors, *intervals(anchor.vectors[i], turn, *part))
+                    best = scores.best(block.ids[own] != anchor.ids[i], positives)
                     found += zip([anchor.ids[i]] * len(best), block.ids[own[best]], scores.value[best])
         return _table(found, ["anchor_id", "positive_id", "positive_score"])
 
@@ -189,7 +188,7 @@ def hard_negatives(spark: SparkSession, rows: DataFrame, is_anchor: Column, *, p
             codes = block.encoded()
             for i, near in enumerate(anchor.rows["positives"].to_pylist()):
                 scores = Scores(anchor.vectors[i], block.vectors, *intervals(anchor.vectors[i], turn, *codes))
-                others = np.flatnonzero((block.labels != anchor.labels[i]) & (block.ids != anchor.ids[i]))
+                others = (block.labels != anchor.labels[i]) & (block.ids != anchor.ids[i])
                 for positive in near:
                     score = positive["positive_score"]
                     best = scores.best(others, negatives, -(-least * score // 100), most * score // 100)
