@@ -174,6 +174,55 @@ def test_short_pages_lose_long_boilerplate(spark):
     assert found == {i: (f"own {i}", 2) for i in range(9)} | {20: ("\n".join(menu), 0)}
 
 
+def test_articles_and_code_survive_line_removal(spark):
+    """An article on nine sites stays in one place; braces and copies of a program stay everywhere."""
+    article = "\n\n".join(prose(40, 900 + i) for i in range(6))
+    code = "void run() {\n  call();\n}\n"
+    rows = [(i, f"By reporter {prose(3, 950 + i)}\n{article}", f"s{i}") for i in range(3, 12)]
+    rows += [(100 + i, f"{code}void f{i}() {{\n  {prose(4, 970 + i)}();\n}}", f"s{i}") for i in range(9)]
+    rows += [(200, "\n".join(["menu", *(prose(30, 980 + i) for i in range(2000))]), "s1")] + [(201 + i, f"own {i}\nmenu", f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in lines.without_boilerplate(spark, docs).collect()}
+    assert found[3] == rows[0][1] and [found[i] for i in range(4, 12)] == [
+        t.split("\n")[0] + "\n" * 5 for _, t, _ in rows[1:9]]
+    assert all(found[100 + i].count("}") == 2 for i in range(9))
+    assert found[200] == rows[18][1][5:] and found[203] == "own 2"
+
+
+def test_line_removal_matches_a_plain_statement(spark):
+    """Short widespread lines go wherever a document has lines of its own."""
+    pick = random.Random(8)
+    shared = [prose(3, 300 + i) for i in range(30)]
+    rows = [(i, "\n".join(pick.choice([*shared, "", "---", f"own {pick.random()}"]) for _ in range(12)), f"s{pick.randrange(12)}")
+            for i in range(200)]
+    sites = {}
+    for _, text, source in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(source)
+    common = {line for line in shared if len(sites.get(line, ())) >= 8}
+    want = {}
+    for i, text, _ in rows:
+        own = [line for line in text.split("\n") if line not in common]
+        want[i] = "\n".join(own) if any(c.isalpha() for line in own for c in line) else text
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert common and {r["doc_id"]: r["text"] for r in lines.without_boilerplate(spark, docs).collect()} == want
+
+
+def test_one_of_each_tells_rows_with_one_id_apart(spark):
+    a, b, c = prose(60, 1), prose(60, 2), prose(60, 3)
+    rows = [(1, a, "x"), (1, a, "x"), (2, a + " end", "x"), (2, b, "x"), (3, c, "x"), (4, c, "x"), (None, b + " end", "x"), (None, None, "x"),
+            (None, None, "x")]
+    left = near_copies.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string, _row string")).collect()
+    assert sorted((r["text"] or "").removesuffix(" end") for r in left) == sorted(["", a, b, c])
+    assert {r["doc_id"] for r in left if r["text"] == c} == {3}
+
+
+def test_short_benchmark_items_drop_no_long_text(spark):
+    docs = spark.createDataFrame([(1, f"yes {prose(150, 1)}"), (2, "Yes!"), (3, prose(30, 5)), (4, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "Yes"), ("b", prose(12, 5))], "item_id string, text string")
+    assert {r["doc_id"] for r in decontaminate.clean(spark, docs, benchmark).collect()} == {1, 4}
+
+
 def test_packing_keeps_every_token(docs, texts, none):
     import os
     from tokenizers import Tokenizer

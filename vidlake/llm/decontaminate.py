@@ -52,7 +52,7 @@ def _document_words(docs: DataFrame) -> DataFrame:
 
 def hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
          block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Documents with benchmark windows in them, keyed by ``k1``, ``k2``: words hit and ids of the items."""
+    """Documents with benchmark windows in them, keyed by ``k1``, ``k2``: words hit, ids of the items, longest window."""
     wanted = keep(spark, windows(benchmark, size), "benchmark-windows")
     words = _document_words(docs)
     vocabulary = keep(spark, wanted.select(F.explode("words").alias("word")).distinct(), "benchmark-words")
@@ -82,7 +82,8 @@ def hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int =
     union = F.aggregate("spans", start, lambda acc, s: F.struct(
         F.greatest(acc["end"], s["end"]).alias("end"),
         (acc["hit"] + F.greatest(s["end"] - F.greatest(acc["end"], s["first"]), F.lit(0))).alias("hit")))
-    return spans.select("k1", "k2", union["hit"].alias("n_hit"), "items")
+    longest = F.array_max(F.transform("spans", lambda s: s["end"] - s["first"]))
+    return spans.select("k1", "k2", union["hit"].alias("n_hit"), "items", longest.alias("longest"))
 
 
 def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -107,12 +108,19 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, si
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def clean(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs`` that repeat no benchmark window, with all their columns."""
-    keys = unused(docs, "_k1", "_k2")
-    keyed = docs.withColumns(dict(zip(keys, (F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")))))
-    dirty = hits(spark, docs, benchmark, size).select("k1", "k2").toDF(*keys)
-    return keyed.join(dirty, keys, "left_anti").select(*docs.columns)
+def clean(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+          least_share: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that repeat no benchmark passage, with all their columns.
+
+    A window of ``size`` words is evidence enough to drop a document.  Items with
+    fewer words, such as "yes", turn up by chance: they only count where at least
+    ``least_share`` of the document's words are hit.
+    """
+    k1, k2, hit, longest = unused(docs, "_k1", "_k2", "_hit", "_longest")
+    keyed = docs.withColumns({k1: F.xxhash64("doc_id", "text"), k2: F.xxhash64(F.lit(1), "doc_id", "text")})
+    dirty = hits(spark, docs, benchmark, size).select("k1", "k2", "n_hit", "longest").toDF(k1, k2, hit, longest)
+    by_chance = (F.col(longest) < size) & (F.col(hit) < least_share * word_count(joined_words(F.col("text"))))
+    return keyed.join(dirty, [k1, k2], "left").filter(F.col(hit).isNull() | by_chance).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.llm.blocks import bound_batches, keep, mix, run_starts, slices, small, text_bytes
+from vidlake.llm.blocks import bound_batches, keep, mix, run_starts, slices, small, text_bytes, unused
 from vidlake.llm.components import components
 from vidlake.sources.tables import read_table
 
@@ -255,10 +255,23 @@ def near_copies(spark: SparkSession, docs: DataFrame, size: int = 5, percent: in
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every component, the one with the smallest id; rows without an id all stay."""
-    found = near_copies(spark, docs, size, percent)
-    gone = keep(spark, found.filter("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(small(gone), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of every component, the one with the smallest id.
+
+    Rows that share an id, or have none, are told apart by their texts, and then
+    a hash of both stands for the id.  Of rows equal in id and text one stays.
+    """
+    unclear = keep(spark, docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id"), "repeated-ids")
+    row, repeated, other = unused(docs, "_row", "_repeated", "_other")
+    if unclear.isEmpty():
+        named = docs.withColumn(row, F.col("doc_id").cast("long"))
+    else:
+        marked = docs.join(small(unclear.select(F.col("doc_id").alias(other), F.lit(True).alias(repeated))),
+                           F.col("doc_id").eqNullSafe(F.col(other)), "left").drop(other)
+        named = marked.withColumn(row, F.when(F.col(repeated), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long")))
+        named = named.filter(F.col(repeated).isNull()).union(named.filter(repeated).dropDuplicates([row]))
+    found = near_copies(spark, named.select(F.col(row).alias("doc_id"), "text"), size, percent)
+    gone = keep(spark, found.filter("component_id <> doc_id").select(F.col("doc_id").alias(row)).distinct(), "near-copies")
+    return named.join(small(gone), row, "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
