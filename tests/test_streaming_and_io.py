@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from vidlake.operators.curate import curate
@@ -146,12 +147,50 @@ def test_a_run_leaves_others_alone(spark, scratch):
     assert count() == {"007": 2}
 
 
-def test_stream_survives_a_crash_between_snapshot_and_copy(spark, scratch):
-    import shutil
-    from vidlake.streaming.curate_stream import curate_batch
+def test_stream_survives_a_stop_before_new_rows_are_named(spark, scratch, monkeypatch):
+    from vidlake.sources.published import Published
+    from vidlake.streaming.curate_stream import curate_batch, curated_table, quality_table
     rows = lambda names: _landed(spark, "r", names)["video"].withColumn("landed_at", F.current_timestamp())
-    curate_batch(rows(["a", "b", "c"]), 0, VIDEO, scratch)
-    # The state that a crash leaves after the old folder is gone and before the new one is in place.
-    shutil.rmtree(f"{scratch}/curated/{VIDEO.name}/run_id=r")
-    curate_batch(rows(["d"]), 1, VIDEO, scratch)
-    assert {r["video_id"] for r in read_curated(spark, scratch, VIDEO).collect()} == {"a", "b", "c", "d"}
+    found = lambda: {r["video_id"] for r in read_curated(spark, scratch, VIDEO).collect()}
+    tables = curated_table(scratch, VIDEO), quality_table(scratch, VIDEO)
+    curate_batch(rows(["a", "b", "c"]), VIDEO, *tables)
+
+    def stop(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Published, "_commit", stop)
+        with pytest.raises(OSError):
+            curate_batch(rows(["d"]), VIDEO, *tables)
+    assert found() == {"a", "b", "c"}
+    again = curated_table(scratch, VIDEO), quality_table(scratch, VIDEO)
+    for _ in range(2):  # a restart repeats the batch, also if it had been complete
+        curate_batch(rows(["d"]), VIDEO, *again)
+        assert found() == {"a", "b", "c", "d"}
+
+
+def test_published_parts_are_replaced_whole(spark, scratch):
+    from vidlake.sources.published import Published
+    rows = lambda *r: spark.createDataFrame(r, "run_id string, x int")
+    table, schema = Published(f"{scratch}/t"), rows(("a", 1)).schema
+    table.publish(rows(("a b/=", 1), ("b", 2), ("b", 3)), ["a b/=", "b"])
+    old = table.read(spark, schema)
+    table.publish(rows(("b", 4)), ["b"])
+    assert spark_rows(old) == spark_rows(rows(("a b/=", 1), ("b", 2), ("b", 3)))  # a reader of the state before can finish
+    assert spark_rows(table.read(spark, schema)) == spark_rows(rows(("a b/=", 1), ("b", 4)))
+    for x in range(5, 9):
+        table.publish(table.read(spark, schema, ["b"]).withColumn("x", F.lit(x)), ["b"], {"notes": rows(("n", x))})
+    assert len(table.unused_versions(spark)) == 1 and table.read_beside(spark, "notes", schema).first()["x"] == 8
+    table.publish(spark.createDataFrame([], schema), ["b"])
+    assert [r["run_id"] for r in Published(f"{scratch}/t").read(spark, schema).collect()] == ["a b/="]
+    table.publish(spark.createDataFrame([], schema), ["a b/="])
+    assert table.read(spark, schema).isEmpty()
+
+
+def test_an_emptied_run_loses_its_old_rows(spark, scratch):
+    from vidlake.plans.curation import store_curated
+    both = _landed(spark, "r", ["a"])["video"].union(_landed(spark, "s", ["b"])["video"])
+    assert store_curated(spark, both, VIDEO, scratch).count() == 2
+    emptied = _landed(spark, "r", ["a"])["video"].withColumn("video_id", F.lit(None).cast("string"))
+    assert store_curated(spark, emptied, VIDEO, scratch).isEmpty()
+    assert [r["run_id"] for r in spark.table("curated_videos").collect()] == ["s"]

@@ -27,7 +27,9 @@ def raw(spark: SparkSession, tables_dir: str, entity: Entity) -> DataFrame:
 
 
 def store_curated(spark: SparkSession, landed: DataFrame, entity: Entity, base: str, gate: bool = False) -> DataFrame:
-    """Curate landed rows, write them by run under ``base`` and return the written table.
+    """Curate landed rows, write them by run under ``base`` and return what these runs now hold.
+
+    A run that has no rows left after curation loses the rows of earlier times.
 
     The quality report of its runs is stored beside it and the table registered
     for SQL as ``curated_<entity>s``.  With ``gate`` nothing is written if a rule fails.
@@ -35,8 +37,9 @@ def store_curated(spark: SparkSession, landed: DataFrame, entity: Entity, base:
     rows, runs = curate(landed, entity), landed.select("run_id").distinct()
     if gate and not evaluate_entity(rows, entity, runs).filter(~F.col("passed")).isEmpty():
         raise QualityGateError(f"rules fail for {entity.name} rows; nothing written under {base}")
-    path = write_curated(rows, base, entity)
-    written = read_curated(spark, path, entity)
+    ids = [r["run_id"] for r in runs.collect() if r["run_id"] is not None]
+    path = write_curated(rows, base, entity, ids)
+    written = read_curated(spark, path, entity).filter(F.col("run_id").isin(ids))
     write_quality_report(evaluate_entity(written, entity, runs), base)
     register_tables(spark, {f"curated_{entity.name}s": path})
     return written

@@ -128,7 +128,7 @@ def ingest(spark: SparkSession, pages: tuple[DataFrame, ...], base: str) -> tupl
     manifest = write_raw(tables, base, [r["run_id"] for r in pages[0].select("run_id").distinct().collect() if r["run_id"]])
     counts = []
     for name, path in manifest["paths"].items():
-        written = read_raw(spark, path, ENTITIES[name], with_run=False)
+        written = read_raw(spark, path, ENTITIES[name], with_run=False).filter(F.col("run_id").isin(manifest["run_ids"]))
         counts.append(written.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
                       .withColumn("entity", F.lit(name)))
     runs = pages[0].select("run_id").distinct()
@@ -165,10 +165,11 @@ def curate_runs(spark: SparkSession, base: str, on_failure: str = "report",
     reports = []
     registered = {}
     curated = {}
+    given = None if runs is None else [r["run_id"] for r in runs.select("run_id").distinct().collect() if r["run_id"]]
     for entity in ENTITIES.values():
         landed = _landed_runs(spark, base, entity)
         if runs is not None:
-            landed = landed.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+            landed = landed.filter(F.col("run_id").isin(given))
         entity_runs = runs if runs is not None else landed.select("run_id").distinct()
         curated[entity.name] = curate(landed, entity), entity_runs
     if on_failure == "raise":
@@ -183,11 +184,10 @@ def curate_runs(spark: SparkSession, base: str, on_failure: str = "report",
             raise QualityGateError(f"rules fail for {failing} runs and entities; see {path}")
     for entity in ENTITIES.values():
         rows, entity_runs = curated[entity.name]
-        given = None if runs is None else [r["run_id"] for r in runs.select("run_id").distinct().collect() if r["run_id"]]
         path = write_curated(rows, base, entity, given)
         written = read_curated(spark, path, entity)
         if runs is not None:
-            written = written.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+            written = written.filter(F.col("run_id").isin(given))
         reports.append(evaluate_entity(written, entity, entity_runs))
         registered[f"{table_prefix}{entity.name}s"] = path
     report = reduce(DataFrame.unionByName, reports)
@@ -200,13 +200,13 @@ def curate_runs(spark: SparkSession, base: str, on_failure: str = "report",
 def weekly_run(spark: SparkSession, pages: tuple[DataFrame, ...], base: str,
                on_failure: str = "report") -> DataFrame:
     """Ingest, curate, check and report: one row per run and entity."""
-    _, ingested = ingest(spark, pages, base)
+    manifest, ingested = ingest(spark, pages, base)
     report = curate_runs(spark, base, on_failure, runs=pages[0].select("run_id").distinct())
     failed = report.groupBy("run_id", "entity").agg(F.count_if(~F.col("passed")).alias("failed_rules"))
     curated = []
     for entity in ENTITIES.values():
         curated.append(read_curated(spark, f"{base}/curated/{entity.name}", entity)
-                       .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_curated"))
+                       .filter(F.col("run_id").isin(manifest["run_ids"])).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_curated"))
                        .withColumn("entity", F.lit(entity.name)))
     out = (ingested.withColumnRenamed("n_rows", "n_raw")
            .join(reduce(DataFrame.unionByName, curated), ["run_id", "entity"], "left")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from vidlake.functions.text import strip_unicode
 from vidlake.operators import knn as K
 from vidlake.operators import vectors as V
+from vidlake.operators.runs import run_starts
 from vidlake.session import work_dir
 from vidlake.sources.tables import read_table
+from vidlake.sources.vectors import replace_table
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +71,27 @@ def knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return knn(_questions(spark, tables_dir), _vectors(spark, tables_dir), k)
 
 
+def replace_by_run(spark: SparkSession, runs: DataFrame, vectors: DataFrame, name: str, base: str) -> DataFrame:
+    """Replace the SQL table ``name`` by the vectors of one run after the other; returns the table after the last.
+
+    ``runs`` (run_id, vec_id, indexed_at) says which vectors a run held.  Runs
+    follow each other by their earliest ``indexed_at``, then by id.
+    """
+    wide = vectors.select("vec_id", "text", "encoder", F.col("embedding").cast("array<double>").alias("embedding"))
+    held = runs.select("run_id", "vec_id").distinct()
+    order = run_starts(runs, "indexed_at").orderBy("run_start", "run_id").collect()  # a row per weekly run
+    for run in [r["run_id"] for r in order] or [None]:
+        rows = held.filter(F.col("run_id") == run).join(wide, "vec_id").select("run_id", *wide.columns)
+        replace_table(rows, name, base)
+    return spark.table(name)
+
+
+def replace_vector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL table ``searchable_vectors`` after every weekly run has replaced it."""
+    return replace_by_run(spark, read_table(spark, tables_dir, "vector_runs"), _vectors(spark, tables_dir),
+                          "searchable_vectors", work_dir(spark, "vector-table"))
+
+
 def index_comments(spark: SparkSession, vectors: DataFrame, path: str) -> DataFrame:
     """Save the approximate search index of comment vectors, with texts and videos, under ``path``; returns its rows."""
     K.build_index(vectors, path, corpus_id="vec_id", keep=("comment_id", "video_id", "title", "text"))
@@ -193,3 +216,9 @@ WIDEN_VECTORS_SQL = (
     "SELECT vec_id, text, "
     + ", ".join(f'embedding[{i + 1}] AS "{name}"' for i, name in enumerate(V.column_names(384)))
     + " FROM comment_vectors WHERE len(embedding) = 384")
+
+REPLACE_VECTOR_TABLE_SQL = """
+WITH last AS (SELECT run_id FROM vector_runs GROUP BY run_id ORDER BY min(indexed_at) DESC, run_id DESC LIMIT 1)
+SELECT DISTINCT run_id, v.vec_id, v.text, v.encoder, CAST(v.embedding AS DOUBLE[]) AS embedding
+FROM last JOIN vector_runs USING (run_id) JOIN comment_vectors v USING (vec_id)
+"""

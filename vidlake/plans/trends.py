@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,17 +53,21 @@ def channel_weeks(channels: DataFrame, videos: DataFrame, comments: DataFrame) -
                       gain("subscriber_count", "_before").alias("new_subscribers"), "total_views", *counts)
 
 
-def write_channel_mart(spark: SparkSession, mart: DataFrame, base: str) -> DataFrame:
-    """Write the mart by run under ``base``, register it as ``channel_weekly_mart`` and return what was written."""
-    path = write_runs(mart, f"{base}/channel_weekly_mart")
+def write_channel_mart(spark: SparkSession, mart: DataFrame, base: str, run_ids: Iterable[str] | None = None) -> DataFrame:
+    """Write the mart by run under ``base``, register it as ``channel_weekly_mart`` and return what was written.
+
+    Runs named in ``run_ids`` that have no rows end up empty.
+    """
+    path = write_runs(mart, f"{base}/channel_weekly_mart", run_ids)
     register_tables(spark, {"channel_weekly_mart": path})
     return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
 
 
 def channel_weekly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly reporting mart: one row per run and channel, written and registered for SQL."""
-    mart = channel_weeks(*(raw(spark, tables_dir, e) for e in (CHANNEL, VIDEO, COMMENT)))
-    return write_channel_mart(spark, mart, work_dir(spark, "marts"))
+    landed = [raw(spark, tables_dir, e) for e in (CHANNEL, VIDEO, COMMENT)]
+    runs = [r["run_id"] for r in landed[0].select("run_id").distinct().collect() if r["run_id"] is not None]
+    return write_channel_mart(spark, channel_weeks(*landed), work_dir(spark, "marts"), runs)
 
 
 def video_growth(spark: SparkSession, tables_dir: str) -> DataFrame:

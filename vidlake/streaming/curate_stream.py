@@ -1,10 +1,10 @@
 """Curate an entity's landed files as they arrive, matching a batch curation of everything landed.
 
 Each micro-batch of new files is typed, filtered and reduced to one row per
-(run, key), merged with the curated rows of the runs it touches, and written
-back over those runs' curated partitions (through a snapshot keyed by batch
-id), together with their quality reports.  Each batch reads only the runs it
-touches.  Because picking the greatest row is associative and idempotent, the
+(run, key), merged with the curated rows of the runs it touches, and published in
+their place together with the runs' quality reports.  Each batch reads and writes
+only the runs it touches, once, and readers see a run's old rows until its new ones
+are complete.  Because picking the greatest row is associative and idempotent, the
 result is the batch curation of all files seen so far, whatever the split
 into batches, the arrival order, late files, or a batch repeated after a
 restart.  Progress is kept in
@@ -14,71 +14,36 @@ the stream checkpoint, so a restart processes only files not yet committed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from vidlake.operators.curate import drop_missing, type_entity
 from vidlake.operators.dedup import latest_per_key
 from vidlake.operators.quality import evaluate_entity
 from vidlake.schemas import Entity, landed_schema
-from vidlake.sources import landed
-from vidlake.sources.tables import path_exists
+from vidlake.sources.published import Published
 
 
-def _order(entity: Entity) -> list[str]:
-    return ["published_at", *entity.tiebreak]
+def curated_table(out: str, entity: Entity) -> Published:
+    return Published(f"{out}/curated/{entity.name}")
 
 
-def _before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """Each run's rows as of the last batch before ``batch_id`` that touched it; none before the first batch.
+def quality_table(out: str, entity: Entity) -> Published:
+    return Published(f"{out}/quality/{entity.name}")
 
-    Snapshots are never replaced by later batches, so they are whole even if a
-    crash has left a run's curated folder half written.
-    """
-    if not path_exists(spark, path):
-        return None
-    stored = (spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
-              .filter(F.col("batch_id") < batch_id))
-    last = stored.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(last, ["run_id", "batch_id"], "left_semi").select(*schema.names)
-
-
-def curate_batch(batch: DataFrame, batch_id: int, entity: Entity, out: str) -> None:
-    """Merge one micro-batch of landed rows into the curated tables under ``out``.
-
-    The batch is reduced to one row per (run, key) and merged with the last
-    snapshot of the runs it touches; the merged rows are stored as that
-    batch's snapshot of those runs, then copied over the runs' curated
-    partitions.  Reading curated rows and overwriting them happen in separate
-    jobs through the snapshot, and both steps give the same rows when a batch
-    is repeated after a restart.
-    """
+
+def _best(rows: DataFrame, entity: Entity) -> DataFrame:
+    return latest_per_key(rows, ["run_id", entity.key], ["published_at", *entity.tiebreak]).select(*entity.curated_columns)
+
+
+def curate_batch(batch: DataFrame, entity: Entity, curated: Published, quality: Published) -> None:
+    """Merge one micro-batch of landed rows into the ``curated`` table, and its runs' reports into ``quality``."""
     spark = batch.sparkSession
-    snapshot_path = f"{out}/_snapshots/{entity.name}"
-    curated_path = f"{out}/curated/{entity.name}"
-    quality_path = f"{out}/quality"
     runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
     if not runs:
         return
-    typed = drop_missing(type_entity(batch, entity), entity.required)
-    rows = latest_per_key(typed, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
-    previous = _before(spark, snapshot_path, batch_id, rows.schema)
-    if previous is not None:
-        rows = rows.unionByName(previous.filter(F.col("run_id").isin(runs)).select(*entity.curated_columns))
-    merged = latest_per_key(rows, ["run_id", entity.key], _order(entity)).select(*entity.curated_columns)
-    (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "batch_id").parquet(snapshot_path))
-    stored = StructType([*merged.schema.fields, StructField("batch_id", LongType())])
-    snapshot = (spark.read.schema(stored).parquet(snapshot_path)
-                .filter(F.col("run_id").isin(runs) & (F.col("batch_id") == F.lit(batch_id)))
-                .select(*entity.curated_columns))
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(curated_path))
+    new = _best(drop_missing(type_entity(batch, entity), entity.required), entity)
+    curated.publish(_best(new.unionByName(curated.read(spark, new.schema, runs)), entity), runs)
     seen = spark.createDataFrame([(r,) for r in runs], "run_id string")
-    written = landed.read_curated(spark, curated_path, entity).filter(F.col("run_id").isin(runs))
-    report = evaluate_entity(written, entity, seen)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "entity").parquet(quality_path))
+    quality.publish(evaluate_entity(curated.read(spark, new.schema, runs), entity, seen), runs)
 
 
 def curate_on_arrival(spark: SparkSession, landing: str, entity: Entity, out: str, checkpoint: str,
@@ -92,9 +57,9 @@ def curate_on_arrival(spark: SparkSession, landing: str, entity: Entity, out: st
     reader = spark.readStream.schema(landed_schema(entity)).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing)
+    stream, tables = reader.load(landing), (curated_table(out, entity), quality_table(out, entity))
     return (stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: curate_batch(df, batch_id, entity, out)).start())
+            .foreachBatch(lambda df, batch_id: curate_batch(df, entity, *tables)).start())
 
 
 def run_until_caught_up(spark: SparkSession, landing: str, entity: Entity, out: str, checkpoint: str,
@@ -109,4 +74,5 @@ def run_until_caught_up(spark: SparkSession, landing: str, entity: Entity, out:
 
 def read_curated(spark: SparkSession, out: str, entity: Entity) -> DataFrame:
     """The curated table of ``entity`` under ``out``, in curated column order."""
-    return landed.read_curated(spark, f"{out}/curated/{entity.name}", entity)
+    empty = type_entity(spark.createDataFrame([], landed_schema(entity)), entity)
+    return curated_table(out, entity).read(spark, empty.select(*entity.curated_columns).schema)
