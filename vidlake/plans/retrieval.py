@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vidlake.functions.text import strip_unicode
 from vidlake.operators import knn as K
 from vidlake.operators import vectors as V
+from vidlake.operators.growing_index import GrowingIndex
+from vidlake.operators.growing_index import search as search_index
 from vidlake.operators.runs import run_starts
 from vidlake.session import work_dir
 from vidlake.sources.tables import read_table
@@ -111,6 +114,32 @@ def approx_knn_comments(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return K.search_index(spark, path, _questions(spark, tables_dir), query_id="question_id", corpus_id="vec_id", k=k)
 
 
+def grow_by_run(spark: SparkSession, runs: DataFrame, vectors: DataFrame, path: str) -> GrowingIndex:
+    """An index under ``path`` to which every run, in the order of its earliest ``indexed_at``, adds the vectors it is first to hold."""
+    schema = T.StructType([*vectors.schema.fields, T.StructField("added_run_id", T.StringType())])
+    index = GrowingIndex(path, schema, "vec_id", keep=("comment_id", "video_id", "title", "text", "added_run_id"))
+    starts = run_starts(runs, "indexed_at")
+    first = runs.join(starts, "run_id").groupBy("vec_id").agg(F.min(F.struct("run_start", "run_id"))["run_id"].alias("added_run_id"))
+    for run in starts.orderBy("run_start", "run_id").collect():  # a row per weekly run
+        index.add(vectors.join(first.filter(F.col("added_run_id") == run["run_id"]), "vec_id"))
+    return index
+
+
+def grow_comment_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The list that every comment vector has once all weekly runs have added theirs to the index."""
+    index = grow_by_run(spark, read_table(spark, tables_dir, "vector_runs"), _vectors(spark, tables_dir), work_dir(spark, "grown-index"))
+    return index.rows(spark).select("vec_id", "encoder", F.size("embedding").cast("int").alias("dim"), "added_run_id",
+                                    F.col("list").alias("list_id"))
+
+
+def saved_index_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most similar comments per question from a saved index, and the share of it that each search read."""
+    vectors = _vectors(spark, tables_dir)
+    index = GrowingIndex(work_dir(spark, "saved-index"), vectors.schema, "vec_id", keep=("title", "text", "video_id"))
+    index.add(vectors)
+    return search_index(index, _questions(spark, tables_dir), query_id="question_id", k=k)
+
+
 def retrieve_distinct(questions: DataFrame, vectors: DataFrame, k: int = 8, match: tuple[str, ...] = ()) -> DataFrame:
     """Per question the ``k`` most similar distinct texts among vectors of its length.
 

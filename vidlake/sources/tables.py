@@ -19,6 +19,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what lies in the folder ``path``, nothing if it isn't there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(f.getPath().getName() for f in files.listStatus(location)) if files.exists(location) else []
+
+
 def read_tables(spark: SparkSession, path: str, glob: str = "*.parquet",
                 recursive: bool = False) -> DataFrame:
     """Load every Parquet part file under ``path`` whose name matches ``glob``.
