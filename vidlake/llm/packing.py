@@ -1,13 +1,14 @@
 """Harmonic packing of tokenized documents into training sequences.
 
-Sizes that divide the sequence length (one whole, a half, a quarter, ... one
-token) form the classes.  A document is cut into pieces of exactly these sizes,
-largest first, and a class's sequences take a fixed number of pieces each: one
-of the whole length, two halves, four quarters.  Every full sequence therefore
-has no padding, and tasks fill theirs independently: nothing is shuffled and no
-worker waits for another.  What a task has left over in a class at its end is
-laid into sequences whose length is itself a power of two, which need no
-padding either.
+Lengths between a (k+1)-th and a k-th of the sequence length form class k, and a
+sequence of that class takes k documents, all whole.  What room they leave is
+filled with the start of the next document, whose rest then goes to the class of
+its own length.  So there is no padding, about one document per sequence is cut,
+and tasks fill theirs independently: nothing is shuffled and no worker waits for
+another.  Documents longer than a sequence fill whole ones first.  What a task
+has left over at its end is laid out in a row and cut into whole sequences and
+at last into sequences whose lengths are powers of two, which need no padding
+either.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,40 +67,72 @@ class Encoder:
         return self.fast.encode(text, allowed_special="all")
 
 
-def cut(tokens: int, capacity: int) -> list[int]:
-    """Piece lengths for a document: whole sequences, then the powers of two that make up the rest."""
-    rest = tokens % capacity
-    return [capacity] * (tokens // capacity) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+class Piece(NamedTuple):
+    """Token ids of a document from ``start`` on, not placed yet."""
+
+    doc_id: int | None
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
+
+    def split(self, at: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:at]), self._replace(start=self.start + at, ids=self.ids[at:])
 
 
 class Bins:
-    """Hands out (sequence, offset) places; each class of piece lengths fills sequences of its own."""
+    """Lays pieces into sequences; ``add`` and ``rest`` give the rows of every sequence that they finish."""
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id = capacity, first_id
-        self.waiting: dict[int, list] = defaultdict(list)
+        self.waiting: dict[int, list[Piece]] = defaultdict(list)
+        #: A sequence that has all its documents but still has room.
+        self.short: list[Piece] = []
+        self.room = 0
 
-    def _lay(self, pieces: list) -> Iterator[tuple]:
+    def _lay(self, pieces: list[Piece]) -> Iterator[tuple]:
         at = 0
         for p in pieces:
-            yield (*p, self.next_id, at)
-            at += p[2]
+            yield p.doc_id, p.start, len(p.ids), zlib.crc32(p.ids.tobytes()), p.doc_tokens, self.next_id, at
+            at += len(p.ids)
         self.next_id += 1
 
-    def add(self, piece: tuple) -> Iterator[tuple]:
-        """Take a piece; when its class has a sequence full, give that sequence's pieces."""
-        held = self.waiting[piece[2]]
-        held.append(piece)
-        if len(held) * piece[2] == self.capacity:
-            self.waiting[piece[2]] = []
-            yield from self._lay(held)
+    def add(self, piece: Piece) -> Iterator[tuple]:
+        """Take a document's tokens."""
+        while len(piece.ids) >= self.capacity:
+            whole, piece = piece.split(self.capacity)
+            yield from self._lay([whole])
+        if self.room and len(piece.ids):
+            part, piece = piece.split(self.room)
+            self.short.append(part)
+            self.room -= len(part.ids)
+            if not self.room:
+                yield from self._lay(self.short)
+        if len(piece.ids):
+            count = self.capacity // len(piece.ids)
+            held = self.waiting[count]
+            held.append(piece._replace(ids=piece.ids.copy()))  # so that the rest of a long document is freed
+            if len(held) == count:  # no other sequence has room now, or the piece would have gone there
+                del self.waiting[count]
+                self.short, self.room = held, self.capacity - sum(len(p.ids) for p in held)
+                if not self.room:
+                    yield from self._lay(held)
 
     def rest(self) -> Iterator[tuple]:
-        """Lay what is left of each class into sequences whose lengths are powers of two."""
-        for length, held in sorted(self.waiting.items()):
-            for count in cut(len(held), self.capacity // length):
-                yield from self._lay(held[:count])
-                held = held[count:]
+        """Lay out all that is left, cut into whole sequences and then into powers of two."""
+        left = [p for held in (self.short if self.room else [], *self.waiting.values()) for p in held]
+        tokens = sum(len(p.ids) for p in left)
+        left.reverse()
+        while tokens:
+            size = room = min(self.capacity, 1 << tokens.bit_length() - 1)
+            laid = []
+            while room:
+                part, more = left.pop().split(room)
+                laid.append(part)
+                room -= len(part.ids)
+                if len(more.ids):
+                    left.append(more)
+            yield from self._lay(laid)
+            tokens -= size
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -131,11 +165,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
         for b in batches:
             for doc_id, text in zip(b.column(0), b.column(1)):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
-                at, key = 0, doc_id.as_py()
-                for length in cut(len(ids), capacity):
-                    crc = zlib.crc32(ids[at:at + length].tobytes())
-                    out.extend(bins.add((key, at, length, crc, len(ids))))
-                    at += length
+                out.extend(bins.add(Piece(doc_id.as_py(), 0, ids, len(ids))))
                 if len(out) > 50_000:
                     yield batch()
         out.extend(bins.rest())
