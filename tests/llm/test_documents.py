@@ -130,11 +130,22 @@ def test_license_identifiers_and_wording(spark):
         "SPDX-License-Identifier: Artistic-2.0": "artistic-2", "SPDX-License-Identifier: PHP-3.01": "php-3", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
         f"{grant} in the Software without restriction": "mit", f"{grant} with the Software without restriction": "ncsa",
         f"{use}, provided that": "isc", f"{use}.": "0bsd", "Redistribution and use in source and binary forms, with or without": "bsd",
-        "wir gehen mit ruby und zlib": "", "this software is new": ""}
+        "wir gehen mit ruby und zlib": "", "this software is new": "",
+        "please cc by friday": "", "wir gewannen mit 0 punkten": "", "I run FreeBSD at home": "", "MPL players": "", "an Apache 2 server": "",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit", "SPDX-License-Identifier: MIT AND (ISC OR GPL-2.0-or-later)\nZlib": "gpl-2,isc,mit",
+        "License: CC-BY": "cc-by", "under MPL 2.0": "mpl-2", "CC BY 4.0": "cc-by", "FreeBSD license": "bsd-2", "mit or isc": ""}
     rows = licenses.scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert dict(zip(cases, (r["labels"] for r in rows))) == cases
 
 
+def test_license_scan_of_many_detections(spark):
+    text = "under the MIT license, Apache License version 2.0; " * 2000
+    row, = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row["n_base"], row["labels"], len(row["detections"])) == (4000, "apache-2,mit", 4000)
+    # Every other detection starts where the text repeats.
+    assert [d["first"] for d in row["detections"][::2]] == list(range(0, 9 * 2000, 9))
+
+
 def test_personal_data_patterns_and_field(spark):
     # Addresses and numbers made up for the test.
     text = "call (743) 555-3824 or +1 (743) 555-3824, mail a.b@mail.example.com, 10.0.0.300 10.0.0.30, 4111 1111 1111 1111"
@@ -242,6 +253,8 @@ def test_packing_keeps_every_token(docs, texts, none):
     for own in laid.values():
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(own), sorted(own)[1:]))
         assert sum(n for _, n in own).bit_count() == 1
+    # A sequence cuts one document at most.
+    assert sum(map(len, pieces.values())) <= len(texts) + len(laid)
     assert packing.pack(none, path).isEmpty()
 
 

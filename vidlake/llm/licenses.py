@@ -96,6 +96,21 @@ IDENTIFIERS = {
     "python-2": "(?:python|psf) 2 0", "php-3": "php 3 01?", "ruby": "ruby", "elastic-2": "elastic 2 0", "cpl-1": "cpl 1 0",
 }
 
+#: Names that are also ordinary words or other things' names: what they look like where no opening goes before.
+BARE = {
+    "mit-0": r"mit no attribution(?: license)?|mit 0 licen[cs]e",
+    "apache-2": r"(?:apache|asl) (?:(?:software |public )*licen[cs]e (?:version |v )?(?:2 0|2|v2 0|v2)|(?:version |v )?(?:2 0|v2 0) licen[cs]e)",
+    "apache-1": r"apache (?:software )?licen[cs]e (?:version |v )?(?:1 [01]|v1)",
+    "bsd-2": r"bsd 2 clause(?: licen[cs]e)?|(?:simplified bsd|freebsd) licen[cs]e",
+    "mpl-1.1": r"mozilla public licen[cs]e(?: version| v)? 1(?: [01])?|mpl(?: version| v)? 1 [01]",
+    "mpl-2": r"mozilla public licen[cs]e(?: version| v)?(?: 2(?: 0)?)?|mpl(?: version| v)? 2 0",
+    "epl-1": r"eclipse public licen[cs]e(?: version| v)? 1(?: 0)?|epl(?: version| v)? 1 0",
+    "epl-2": r"eclipse public licen[cs]e(?: version| v)? 2(?: 0)?|epl(?: version| v)? 2 0",
+    "ms-pl": r"microsoft public licen[cs]e|ms pl licen[cs]e",
+    "ms-rl": r"microsoft reciprocal licen[cs]e|ms rl licen[cs]e",
+    "cc-by": r"cc by [1-4] [05]|cc by licen[cs]e|creative commons attribution",
+}
+
 #: Sentences of the licences themselves, with their labels.
 WORDING = [
     ("boost-1", r"permission is hereby granted free of charge to any person or organization"),
@@ -114,6 +129,7 @@ WORDING = [
 #: How a text brings up a licence, surest first: first words, what precedes the name, confidence.
 FORMS = [
     ("spdx", r"spdx licen[cs]e identifier ", 1.0),
+    ("or and", r"(?:or|and) ", 1.0),
     ("licensed released distributed", r"(?:licensed|released|distributed) under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?", 0.95),
     ("license licence", r"licen[cs]e (?:is |type )?(?:the )?", 0.9),
     (None, "", 0.8),
@@ -131,9 +147,15 @@ FOLLOWED = {
     "business": "source", "academic": "free", "european": "union public", "universal": "permissive",
 }
 
+#: Keywords that count only where they end this: the operators of an SPDX expression, up to 80 characters into it.
+PRECEDED = {w: rf"spdx licen[cs]e identifier [a-z0-9 ]{{1,80}} {w}" for w in ("or", "and")}
+
 #: Words of a text that a rule sees from its keyword on.
 REACH = 28
 
+#: Detections that are compared in one go.
+RUN = 128
+
 
 class Rule(NamedTuple):
     rank: int
@@ -150,7 +172,10 @@ def rules() -> list[Rule]:
     found += [(p.split()[0], p, label, 0.95, False) for label, p in WORDING]
     for opening, before, confidence in FORMS:
         for label, first, name in NAMES:
-            name = f"{name}|{IDENTIFIERS[label]}" if opening and label in IDENTIFIERS else name
+            if opening is None:
+                name = BARE.get(label, name)
+            elif label in IDENTIFIERS:
+                name = f"{name}|{IDENTIFIERS[label]}"
             found += [(w, f"{before}(?:{name})", label, confidence, False) for w in (opening or first).split()]
     return [Rule(rank, w, f"^(?:{p})(?![^ ])", *rest) for rank, (w, p, *rest) in enumerate(found)]
 
@@ -176,7 +201,7 @@ def scan(docs: DataFrame) -> DataFrame:
     known = rules()
     by_keyword = _by_keyword(known)
     words = sorted({r.keyword for r in known})
-    places = "|".join(f"{w}(?= {FOLLOWED[w]})" if w in FOLLOWED else w for w in words)
+    places = "|".join(f"{w}(?= {FOLLOWED[w]})" if w in FOLLOWED else f"{w}(?<={PRECEDED[w]})" if w in PRECEDED else w for w in words)
     place = rf"(?<![^ ])(?=(?:{places})(?![^ ]))"
 
     hit = (docs.select("doc_id", joined_words(F.col("text")).alias("t"))
@@ -199,20 +224,27 @@ def scan(docs: DataFrame) -> DataFrame:
     hit = hit.withColumn("places", F.arrays_zip(at.alias("at"), ahead.alias("ahead")))
     hit = hit.withColumn("found", F.array_sort(F.flatten(F.transform("places", tried))))
     # In this order a detection lies inside an earlier one exactly if it ends no later than all before it.
-    none = F.lit(None).cast("array<struct<label:string,first:int,end:int>>")
-    start = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("score"), F.coalesce(none, F.array()).alias("kept"))
+    # Those kept are gathered run by run, so that a long list is not copied for each.
+    kept_type = "array<struct<label:string,first:int,end:int>>"
+    start = F.struct(F.lit(0).alias("end"), F.lit(0.0).alias("score"), F.array().cast(f"array<{kept_type}>").alias("kept"))
 
     def step(acc: Column, d: Column) -> Column:
         longer = -d["minus_end"] > acc["end"]
-        return F.struct(
-            F.greatest(acc["end"], -d["minus_end"]).alias("end"),
-            F.when(longer, F.greatest(acc["score"], d["confidence"])).otherwise(acc["score"]).alias("score"),
-            F.when(longer, F.concat(acc["kept"], F.array(F.struct(
-                d["label"].alias("label"), d["first"].alias("first"), (-d["minus_end"]).alias("end")))))
-            .otherwise(acc["kept"]).alias("kept"))
+        return F.when(longer, F.struct(
+            (-d["minus_end"]).alias("end"), F.greatest(acc["score"], d["confidence"]).alias("score"),
+            F.concat(acc["kept"], F.array(F.struct(
+                d["label"].alias("label"), d["first"].alias("first"), (-d["minus_end"]).alias("end")))).alias("kept"))).otherwise(acc)
+
+    def run(acc: Column, at: Column) -> Column:
+        fresh = F.struct(acc["end"].alias("end"), acc["score"].alias("score"), F.array().cast(kept_type).alias("kept"))
+        return F.aggregate(F.slice("found", at, RUN), fresh, step, lambda own: F.struct(
+            own["end"].alias("end"), own["score"].alias("score"), F.concat(acc["kept"], F.array(own["kept"])).alias("kept")))
+
+    runs = F.when(F.size("found") > 0, F.sequence(F.lit(1), F.size("found"), F.lit(RUN)))
+    best = F.aggregate(runs, start, run, lambda acc: F.struct(acc["score"].alias("score"), F.flatten(acc["kept"]).alias("kept")))
 
     base = F.filter("found", lambda d: d["phrase"])
-    hit = hit.withColumn("base", base).withColumn("best", F.aggregate("found", start, step))
+    hit = hit.withColumn("base", base).withColumn("best", best)
     label_list = lambda c: F.array_join(F.array_sort(F.array_distinct(c)), ",")
     return hit.select(
         "doc_id", "n_words",
