@@ -267,10 +267,10 @@ def test_fingerprints_recover_changes(spark):
 
 def test_likeness_is_exact_however_much_differs(spark):
     lists = [([], []), ([], [5]), (range(9000), range(3000, 9000)), (range(400), range(1000, 1400)), (range(60), range(60))]
-    rows = spark.createDataFrame([(i, list(a), list(b)) for i, (a, b) in enumerate(lists)], "id long, a array<long>, b array<long>")
-    hashed = rows.select("id", *(F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"))
-    found = [r[0] for r in hashed.orderBy("id").select(fingerprints.likeness("a", "b")).collect()]
-    assert found == pytest.approx([1, 0, 0.8, 0, 1])
+    rows = spark.createDataFrame([(i, list(a), list(b)) for i, (a, b) in enumerate(lists)], "id long, text array<long>, next array<long>")
+    hashed = rows.select("id", *(F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in ("text", "next"))).withColumn("edited", F.col("text"))
+    found = {r["id"]: (r["from_edited"], r["from_next"]) for r in fingerprints.compared(hashed, ["id"]).collect()}
+    assert found == {i: (0, len(set(a) ^ set(b))) for i, (a, b) in enumerate(lists)}
 
 
 def test_long_documents_have_fingerprints_with_whole_counts(spark, scratch):
@@ -285,6 +285,21 @@ def test_long_documents_have_fingerprints_with_whole_counts(spark, scratch):
         assert r["near_edited"] == pytest.approx(2 * len(a & b) / (len(a) + len(b))) and r["near_next"] == 0
 
 
+def test_fingerprints_restated(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r["doc_id"]: r for r in fingerprints.document_fingerprints(spark, scratch).collect()}
+    order = sorted(texts)
+    pieces = lambda t: set(re.findall(rf"[^\n]{{1,{fingerprints.PIECE}}}", t))
+    alike = lambda a, b: 2 * len(a & b) / (len(a) + len(b)) if a or b else 1
+    for i, after in zip(order, order[1:] + order[:1]):
+        text, other = texts[i] or "", texts[after] or ""
+        edited = text[:len(text) - len(text) // 4] + other[:len(text) // 4]
+        assert (rows[i]["n_chars"], rows[i]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert rows[i]["near_edited"] == pytest.approx(alike(pieces(text), pieces(edited)))
+        assert rows[i]["near_next"] == pytest.approx(alike(pieces(text), pieces(other)))
+    assert rows[1]["fingerprint"] == rows[2]["fingerprint"] != rows[3]["fingerprint"]
+
+
 def test_every_document_meets_the_next(docs, texts):
     order = sorted(texts)
     want = {i: texts[order[(k + 1) % len(order)]] or "" for k, i in enumerate(order)}

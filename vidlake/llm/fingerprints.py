@@ -7,9 +7,12 @@ away, and taking it out of its other cells frees further ones.
 
 A sketch has strata, each with half as many digests as the one before, so that
 its size does not depend on the text.  ``changed_paragraphs`` retries with larger
-sketches until every difference is resolved.  Where both texts are at hand, as in
-``document_fingerprints``, their digests are compared directly: that is exact for
-texts of any length, which a sketch of fixed size is not.
+sketches until every difference is resolved.
+
+How alike two documents are follows from the number of digests that the
+difference of their sketches gives away.  For that, ``document_fingerprints``
+deals a text's digests by hash into slices of a few each, with a sketch for every
+slice.  These grow with the text, so that texts of any length resolve.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ STRATA = 8
 #: Cells of each of a stratum's three tables.
 CELLS = 8
 ROUNDS = 10
+#: Digests in a slice of two compared texts on average, and cells of each of its tables.
+SLICE = 6
+SLICE_CELLS = 32
 #: Text that one task puts in order.
 RANGE_BYTES = 32 << 20
 
@@ -42,25 +48,34 @@ def _stratum(digest: Column) -> Column:
     return reduce(lambda rest, k: F.when(digest.bitwiseAND(1 << k) != 0, k).otherwise(rest), range(STRATA - 2, -1, -1), F.lit(STRATA - 1))
 
 
-def _places(digest: Column, cells: int) -> Column:
+def _places(digest: Column, cells: int) -> list[Column]:
     """The three cells of a digest, numbered through all strata and tables."""
-    return F.array(*(_stratum(digest) * (3 * cells) + k * cells
-                     + F.pmod(F.shiftright(digest, 8 + 16 * k), F.lit(cells)).cast("int") for k in range(3)))
+    return [_stratum(digest) * (3 * cells) + k * cells + F.pmod(F.shiftright(digest, 8 + 16 * k), F.lit(cells)).cast("int")
+            for k in range(3)]
 
 
-def sketches(rows: DataFrame, keys: list[str], texts: list[str], cells: int = CELLS) -> DataFrame:
-    """One row per ``keys`` with the non-empty cells of all ``texts`` (digests), in order: place, then count, xor and check of each."""
+def _marked(texts: list[str]) -> Column:
+    """The digests of all ``texts``, each with the number of its text."""
     marked = lambda v, t: F.transform(F.col(t), lambda d: F.struct(F.lit(v).alias("v"), d.alias("d")))
-    each = F.flatten(F.array(*(marked(v, t) for v, t in enumerate(texts))))
-    digest = rows.select(*keys, F.explode_outer(each).alias("x")).select(*keys, "x.v", "x.d")
-    cell = digest.select(*keys, "v", "d", F.xxhash64("d").alias("check"), F.explode(_places(F.col("d"), cells)).alias("at"))
+    return F.flatten(F.array(*(marked(v, t) for v, t in enumerate(texts))))
+
+
+def _gathered(cell: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
+    """Digests in their cells (v, d, at) summed up: one row per ``keys`` with the cells in order."""
+    check = F.xxhash64("d")
     own = lambda v, c: F.when(F.col("v") == v, c).otherwise(F.lit(0).cast("long"))
     filled = cell.groupBy(*keys, "at").agg(*(a for v, t in enumerate(texts) for a in (
         F.sum(own(v, F.lit(1).cast("long"))).alias(f"n_{t}"), F.bit_xor(own(v, F.col("d"))).alias(f"k_{t}"),
-        F.bit_xor(own(v, F.col("check"))).alias(f"c_{t}"))))
+        F.bit_xor(own(v, check)).alias(f"c_{t}"))))
     return filled.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", *(f"{x}_{t}" for t in texts for x in "nkc")))).alias("cells"))
 
 
+def sketches(rows: DataFrame, keys: list[str], texts: list[str], cells: int = CELLS) -> DataFrame:
+    """One row per ``keys`` with the non-empty cells of all ``texts`` (digests), in order: place, then count, xor and check of each."""
+    digest = rows.select(*keys, F.explode_outer(_marked(texts)).alias("x")).select(*keys, "x.v", "x.d")
+    return _gathered(digest.select(*keys, "v", "d", F.explode(F.array(*_places(F.col("d"), cells))).alias("at")), keys, texts)
+
+
 def _difference(a: str, b: str) -> Column:
     """Cells of sketch ``a`` minus those of sketch ``b``, where anything is left."""
     left = F.transform("cells", lambda c: F.struct(
@@ -85,22 +100,56 @@ def peel(cells: Column, size: int, rounds: int = ROUNDS) -> Column:
     def without(left: Column, single: Column) -> Column:
         take = lambda c, p: F.struct(c["at"].alias("at"), (c["n"] - p["n"]).alias("n"), c["k"].bitwiseXOR(p["k"]).alias("k"),
                                      c["c"].bitwiseXOR(F.xxhash64(p["k"])).alias("c"))
-        own = lambda c: F.filter(single, lambda p: F.array_contains(_places(p["k"], size), c["at"]))
+        own = lambda c: F.filter(single, lambda p: F.array_contains(p["places"], c["at"]))
         return F.filter(F.transform(left, lambda c: F.aggregate(own(c), c, take)), _filled)
 
     def step(s: Column, _: Column) -> Column:
         pure = F.filter(s["left"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["k"]) == c["c"]))
         single = F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["k"].alias("k"))))
-        return _let(single, lambda p: F.when(F.size(p) == 0, s).otherwise(
-            F.struct(without(s["left"], p).alias("left"), F.concat(s["found"], p).alias("found"))))
+        placed = lambda p: F.transform(p, lambda d: F.struct(
+            d["n"].alias("n"), d["k"].alias("k"), F.array(*_places(d["k"], size)).alias("places")))
+        return _let(single, lambda p: F.when(F.size(p) == 0, s).otherwise(F.struct(
+            _let(placed(p), lambda q: without(s["left"], q)).alias("left"), F.concat(s["found"], p).alias("found"))))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step)
 
 
-def likeness(a: str, b: str) -> Column:
-    """Share of paragraphs that two texts, given as digests, have in common; texts without paragraphs are alike only among themselves."""
-    every = F.size(a) + F.size(b)
-    return F.when(every == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / every)
+def _differing(a: str, b: str) -> Column:
+    """How many digests only one of two texts has, by the difference of their sketches in one slice.
+
+    Digests that share all their cells can't be told apart, but they can be
+    counted: a cell that is left holds two at least, and as many more as its count says.
+    """
+    held = lambda c: F.abs(c["n"]) + F.when(F.abs(c["n"]) < 2, 2).otherwise(0)
+    first_table = lambda c: F.pmod(c["at"], F.lit(3 * SLICE_CELLS)) < SLICE_CELLS
+    return _let(peel(_difference(a, b), SLICE_CELLS), lambda p: F.size(p["found"]) + F.aggregate(
+        F.filter(p["left"], first_table), F.lit(0).cast("long"), lambda n, c: n + held(c)))
+
+
+def compared(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how many digests ``text`` doesn't share with ``edited`` and with ``next``.
+
+    ``rows`` has the digests of the three texts.  A digest goes into the cells of
+    its text's fingerprint (slice -1) and into those of its slice.
+    """
+    texts = ["text", "edited", "next"]
+    slices = F.ceil((F.size("text") + F.size("next")) / SLICE).cast("int")
+    digest = rows.select(*keys, slices.alias("slices"), F.explode_outer(_marked(texts)).alias("x")).select(*keys, "slices", "x.v", "x.d")
+    d = F.col("d")
+    at = lambda number, size: [F.struct(number.cast("int").alias("slice"), p.alias("at")) for p in _places(d, size)]
+    sliced = at(F.pmod(F.hash(d), F.greatest("slices", F.lit(1))), SLICE_CELLS)
+    cells = F.when(F.col("v") == 2, F.array(*sliced)).otherwise(F.array(*at(F.lit(-1), CELLS), *sliced))
+    placed = digest.select(*keys, "v", "d", F.explode(cells).alias("c")).select(*keys, "v", "d", "c.slice", "c.at")
+    whole = F.col("slice") == -1
+    return _gathered(placed, [*keys, "slice"], texts).select(
+        *keys, *(F.when(whole, written(t)).alias(t) for t in texts[:2]),
+        *(F.when(~whole, _differing("text", t)).otherwise(0).alias(f"from_{t}") for t in texts[1:])).groupBy(*keys).agg(
+        F.max("text").alias("text"), F.max("edited").alias("edited"), F.sum("from_edited").alias("from_edited"), F.sum("from_next").alias("from_next"))
+
+
+def likeness(every: Column, differing: Column) -> Column:
+    """Share that two texts with ``every`` digests together have in common; texts without any are alike only among themselves."""
+    return F.when(every == 0, 1.0).otherwise((every - differing) / every)
 
 
 def written(text: str) -> Column:
@@ -166,10 +215,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next", F.lit(1), quarter)))
-    keys = ["part", "row", "doc_id", "n_chars", "edited_sha256", "near_edited", "near_next"]
+    keys = ["part", "row", "doc_id", "n_chars", "edited_sha256", "with_edited", "with_next"]
     rows = docs.select("part", "row", "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                        *(_digests(F.col(t)).alias(t) for t in ("text", "edited", "next")))
-    rows = rows.withColumns({"near_edited": likeness("text", "edited"), "near_next": likeness("text", "next")})
-    return sketches(rows, keys, ["text", "edited"]).select(
-        "doc_id", "n_chars", "edited_sha256", written("text").alias("fingerprint"), written("edited").alias("edited_fingerprint"),
-        "near_edited", "near_next")
+    rows = rows.withColumns({f"with_{t}": F.size("text") + F.size(t) for t in ("edited", "next")})
+    return compared(rows, keys).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("text").alias("fingerprint"), F.col("edited").alias("edited_fingerprint"),
+        likeness(F.col("with_edited"), F.col("from_edited")).alias("near_edited"),
+        likeness(F.col("with_next"), F.col("from_next")).alias("near_next"))
