@@ -33,7 +33,7 @@ CELLS = 8
 ROUNDS = 10
 #: Digests in a slice of two compared texts on average, and cells of each of its tables.
 SLICE = 6
-SLICE_CELLS = 32
+SLICE_CELLS = 256
 #: Text that one task puts in order.
 RANGE_BYTES = 32 << 20
 
@@ -60,20 +60,24 @@ def _marked(texts: list[str]) -> Column:
     return F.flatten(F.array(*(marked(v, t) for v, t in enumerate(texts))))
 
 
-def _gathered(cell: DataFrame, keys: list[str], texts: list[str]) -> DataFrame:
-    """Digests in their cells (v, d, at) summed up: one row per ``keys`` with the cells in order."""
-    check = F.xxhash64("d")
-    own = lambda v, c: F.when(F.col("v") == v, c).otherwise(F.lit(0).cast("long"))
-    filled = cell.groupBy(*keys, "at").agg(*(a for v, t in enumerate(texts) for a in (
-        F.sum(own(v, F.lit(1).cast("long"))).alias(f"n_{t}"), F.bit_xor(own(v, F.col("d"))).alias(f"k_{t}"),
-        F.bit_xor(own(v, check)).alias(f"c_{t}"))))
-    return filled.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", *(f"{x}_{t}" for t in texts for x in "nkc")))).alias("cells"))
+def _summed(cell: DataFrame, keys: list[str], signs: dict[str, Column]) -> DataFrame:
+    """Digests in their cells (d, at) summed up: one row per ``keys`` with its filled cells in order.
+
+    ``signs`` names the sketches and says whether a digest is added to one (1), taken away (-1) or neither (0).
+    """
+    none = F.lit(0).cast("long")
+    summed = cell.withColumns({f"s_{t}": sign for t, sign in signs.items()}).groupBy(*keys, "at").agg(*(a for t in signs for a in (
+        F.sum(f"s_{t}").alias(f"n_{t}"), F.bit_xor(F.when(F.col(f"s_{t}") != 0, F.col("d")).otherwise(none)).alias(f"k_{t}"),
+        F.bit_xor(F.when(F.col(f"s_{t}") != 0, F.xxhash64("d")).otherwise(none)).alias(f"c_{t}"))))
+    filled = summed.filter(reduce(Column.__or__, (F.col(f"{x}_{t}") != 0 for t in signs for x in "nk"), F.isnull("at")))
+    return filled.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", *(f"{x}_{t}" for t in signs for x in "nkc")))).alias("cells"))
 
 
 def sketches(rows: DataFrame, keys: list[str], texts: list[str], cells: int = CELLS) -> DataFrame:
     """One row per ``keys`` with the non-empty cells of all ``texts`` (digests), in order: place, then count, xor and check of each."""
     digest = rows.select(*keys, F.explode_outer(_marked(texts)).alias("x")).select(*keys, "x.v", "x.d")
-    return _gathered(digest.select(*keys, "v", "d", F.explode(F.array(*_places(F.col("d"), cells))).alias("at")), keys, texts)
+    return _summed(digest.select(*keys, "v", "d", F.explode(F.array(*_places(F.col("d"), cells))).alias("at")), keys,
+                   {t: F.when(F.col("v") == v, 1).otherwise(0) for v, t in enumerate(texts)})
 
 
 def _difference(a: str, b: str) -> Column:
@@ -88,6 +92,10 @@ def _filled(c: Column) -> Column:
     return (c["n"] != 0) | (c["k"] != 0)
 
 
+def _single(c: Column) -> Column:
+    return (F.abs(c["n"]) == 1) & (F.xxhash64(c["k"]) == c["c"])
+
+
 def _let(value: Column, use) -> Column:
     """``use(value)`` with the value computed once."""
     return F.transform(F.array(value), use)[0]
@@ -104,7 +112,7 @@ def peel(cells: Column, size: int, rounds: int = ROUNDS) -> Column:
         return F.filter(F.transform(left, lambda c: F.aggregate(own(c), c, take)), _filled)
 
     def step(s: Column, _: Column) -> Column:
-        pure = F.filter(s["left"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["k"]) == c["c"]))
+        pure = F.filter(s["left"], _single)
         single = F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["k"].alias("k"))))
         placed = lambda p: F.transform(p, lambda d: F.struct(
             d["n"].alias("n"), d["k"].alias("k"), F.array(*_places(d["k"], size)).alias("places")))
@@ -114,36 +122,44 @@ def peel(cells: Column, size: int, rounds: int = ROUNDS) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step)
 
 
-def _differing(a: str, b: str) -> Column:
+def _differing(sketch: str) -> Column:
     """How many digests only one of two texts has, by the difference of their sketches in one slice.
 
-    Digests that share all their cells can't be told apart, but they can be
-    counted: a cell that is left holds two at least, and as many more as its count says.
+    Where every cell holds a single digest, there are as many as cells in one
+    table.  Other differences are peeled.  Digests that share all their cells
+    can't be told apart, but they can be counted: a cell that is left holds two
+    at least, and as many more as its count says.
     """
+    cells = F.filter(F.transform("cells", lambda c: F.struct(
+        c["at"].alias("at"), *(c[f"{x}_{sketch}"].alias(x) for x in "nkc"))), _filled)
     held = lambda c: F.abs(c["n"]) + F.when(F.abs(c["n"]) < 2, 2).otherwise(0)
     first_table = lambda c: F.pmod(c["at"], F.lit(3 * SLICE_CELLS)) < SLICE_CELLS
-    return _let(peel(_difference(a, b), SLICE_CELLS), lambda p: F.size(p["found"]) + F.aggregate(
+    peeled = lambda left: _let(peel(left, SLICE_CELLS), lambda p: F.size(p["found"]) + F.aggregate(
         F.filter(p["left"], first_table), F.lit(0).cast("long"), lambda n, c: n + held(c)))
+    return _let(cells, lambda left: F.when(F.forall(left, _single), F.size(left) / 3).otherwise(peeled(left)).cast("long"))
 
 
 def compared(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and how many digests ``text`` doesn't share with ``edited`` and with ``next``.
 
     ``rows`` has the digests of the three texts.  A digest goes into the cells of
-    its text's fingerprint (slice -1) and into those of its slice.
+    its text's fingerprint (slice -1) and into those of its slice, where the
+    sketches of ``edited`` and ``next`` are subtracted from that of ``text``.
     """
-    texts = ["text", "edited", "next"]
     slices = F.ceil((F.size("text") + F.size("next")) / SLICE).cast("int")
-    digest = rows.select(*keys, slices.alias("slices"), F.explode_outer(_marked(texts)).alias("x")).select(*keys, "slices", "x.v", "x.d")
-    d = F.col("d")
+    digest = rows.select(*keys, slices.alias("slices"), F.explode_outer(_marked(["text", "edited", "next"])).alias("x")).select(
+        *keys, "slices", "x.v", "x.d")
+    d, v, whole = F.col("d"), F.col("v"), F.col("slice") == -1
     at = lambda number, size: [F.struct(number.cast("int").alias("slice"), p.alias("at")) for p in _places(d, size)]
     sliced = at(F.pmod(F.hash(d), F.greatest("slices", F.lit(1))), SLICE_CELLS)
-    cells = F.when(F.col("v") == 2, F.array(*sliced)).otherwise(F.array(*at(F.lit(-1), CELLS), *sliced))
+    cells = F.when(v == 2, F.array(*sliced)).otherwise(F.array(*at(F.lit(-1), CELLS), *sliced))
     placed = digest.select(*keys, "v", "d", F.explode(cells).alias("c")).select(*keys, "v", "d", "c.slice", "c.at")
-    whole = F.col("slice") == -1
-    return _gathered(placed, [*keys, "slice"], texts).select(
-        *keys, *(F.when(whole, written(t)).alias(t) for t in texts[:2]),
-        *(F.when(~whole, _differing("text", t)).otherwise(0).alias(f"from_{t}") for t in texts[1:])).groupBy(*keys).agg(
+    signs = {"one": F.when(v == 0, 1).when(v == 1, F.when(whole, 0).otherwise(-1)).otherwise(0),
+             "two": F.when(v == 0, F.when(whole, 0).otherwise(1)).when(v == 1, F.when(whole, 1).otherwise(0)).otherwise(-1)}
+    return _summed(placed, [*keys, "slice"], signs).select(
+        *keys, F.when(whole, written("one")).alias("text"), F.when(whole, written("two")).alias("edited"),
+        F.when(~whole, _differing("one")).otherwise(0).alias("from_edited"),
+        F.when(~whole, _differing("two")).otherwise(0).alias("from_next")).groupBy(*keys).agg(
         F.max("text").alias("text"), F.max("edited").alias("edited"), F.sum("from_edited").alias("from_edited"), F.sum("from_next").alias("from_next"))
 
 
@@ -216,10 +232,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarter = F.floor(n / 4).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next", F.lit(1), quarter)))
     keys = ["part", "row", "doc_id", "n_chars", "edited_sha256", "with_edited", "with_next"]
-    rows = docs.select("part", "row", "doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+    rows = docs.select("part", "row", "doc_id", n.cast("long").alias("n_chars"), F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_sha256"),
                        *(_digests(F.col(t)).alias(t) for t in ("text", "edited", "next")))
     rows = rows.withColumns({f"with_{t}": F.size("text") + F.size(t) for t in ("edited", "next")})
     return compared(rows, keys).select(
-        "doc_id", "n_chars", "edited_sha256", F.col("text").alias("fingerprint"), F.col("edited").alias("edited_fingerprint"),
+        "doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"), F.col("text").alias("fingerprint"), F.col("edited").alias("edited_fingerprint"),
         likeness(F.col("with_edited"), F.col("from_edited")).alias("near_edited"),
         likeness(F.col("with_next"), F.col("from_next")).alias("near_next"))
