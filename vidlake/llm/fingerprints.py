@@ -139,28 +139,36 @@ def _differing(sketch: str) -> Column:
     return _let(cells, lambda left: F.when(F.forall(left, _single), F.size(left) / 3).otherwise(peeled(left)).cast("long"))
 
 
-def compared(rows: DataFrame, keys: list[str]) -> DataFrame:
+def compared(rows: DataFrame, keys: list[str], facts: list[str] = ()) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and how many digests ``text`` doesn't share with ``edited`` and with ``next``.
 
     ``rows`` has the digests of the three texts.  A digest goes into the cells of
     its text's fingerprint (slice -1) and into those of its slice, where the
     sketches of ``edited`` and ``next`` are subtracted from that of ``text``.
+    ``facts`` are columns of whole numbers to hand on.  Each takes one cell of its
+    own (slice -2), as a key of every cell they would fill the tasks' memory.
     """
     slices = F.ceil((F.size("text") + F.size("next")) / SLICE).cast("int")
-    digest = rows.select(*keys, slices.alias("slices"), F.explode_outer(_marked(["text", "edited", "next"])).alias("x")).select(
+    known = F.array(*(F.struct(F.lit(3 + i).alias("v"), F.col(f).cast("long").alias("d")) for i, f in enumerate(facts)))
+    marked = _marked(["text", "edited", "next"])
+    digest = rows.select(*keys, slices.alias("slices"), F.explode_outer(F.concat(marked, known) if facts else marked).alias("x")).select(
         *keys, "slices", "x.v", "x.d")
     d, v, whole = F.col("d"), F.col("v"), F.col("slice") == -1
     at = lambda number, size: [F.struct(number.cast("int").alias("slice"), p.alias("at")) for p in _places(d, size)]
     sliced = at(F.pmod(F.hash(d), F.greatest("slices", F.lit(1))), SLICE_CELLS)
-    cells = F.when(v == 2, F.array(*sliced)).otherwise(F.array(*at(F.lit(-1), CELLS), *sliced))
+    fact = F.array(F.struct(F.lit(-2).alias("slice"), v.alias("at")))
+    cells = F.when(v > 2, fact).when(v == 2, F.array(*sliced)).otherwise(F.array(*at(F.lit(-1), CELLS), *sliced))
     placed = digest.select(*keys, "v", "d", F.explode(cells).alias("c")).select(*keys, "v", "d", "c.slice", "c.at")
-    signs = {"one": F.when(v == 0, 1).when(v == 1, F.when(whole, 0).otherwise(-1)).otherwise(0),
-             "two": F.when(v == 0, F.when(whole, 0).otherwise(1)).when(v == 1, F.when(whole, 1).otherwise(0)).otherwise(-1)}
-    return _summed(placed, [*keys, "slice"], signs).select(
+    signs = {"one": F.when(v == 0, 1).when(v == 1, F.when(whole, 0).otherwise(-1)).when(v == 2, 0).otherwise(1),
+             "two": F.when(v == 0, F.when(whole, 0).otherwise(1)).when(v == 1, F.when(whole, 1).otherwise(0)).when(v == 2, -1).otherwise(0)}
+    sliced = F.col("slice") >= 0
+    found = _summed(placed, [*keys, "slice"], signs).select(
         *keys, F.when(whole, written("one")).alias("text"), F.when(whole, written("two")).alias("edited"),
-        F.when(~whole, _differing("one")).otherwise(0).alias("from_edited"),
-        F.when(~whole, _differing("two")).otherwise(0).alias("from_next")).groupBy(*keys).agg(
-        F.max("text").alias("text"), F.max("edited").alias("edited"), F.sum("from_edited").alias("from_edited"), F.sum("from_next").alias("from_next"))
+        F.when(sliced, _differing("one")).otherwise(0).alias("from_edited"),
+        F.when(sliced, _differing("two")).otherwise(0).alias("from_next"),
+        F.when(F.col("slice") == -2, F.transform("cells", lambda c: c["k_one"])).alias("facts")).groupBy(*keys).agg(
+        *(F.max(c).alias(c) for c in ("text", "edited", "facts")), *(F.sum(c).alias(c) for c in ("from_edited", "from_next")))
+    return found.select(*keys, "text", "edited", "from_edited", "from_next", *(F.col("facts")[i].alias(f) for i, f in enumerate(facts)))
 
 
 def likeness(every: Column, differing: Column) -> Column:
@@ -217,7 +225,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     place = F.array(F.struct(part.alias("part"), F.lit(0).alias("copy")), F.struct(guard.alias("part"), F.lit(1).alias("copy")))
     placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(place).alias("p")).filter("p.part is not null")
     order = Window.partitionBy("part").orderBy("copy", F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return (placed.select("doc_id", "text", "p.part", "p.copy")
+    # By range, so that every task gets a part of its own; by hash some would get several and others none.
+    return (placed.select("doc_id", "text", "p.part", "p.copy").repartitionByRange(len(cuts), "part")
             .withColumns({"next": F.lead("text").over(order), "row": F.row_number().over(order)})
             .filter("copy = 0").select("part", "row", "doc_id", "text", "next"))
 
@@ -231,11 +240,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     docs = docs.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next", F.lit(1), quarter)))
-    keys = ["part", "row", "doc_id", "n_chars", "edited_sha256", "with_edited", "with_next"]
-    rows = docs.select("part", "row", "doc_id", n.cast("long").alias("n_chars"), F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_sha256"),
-                       *(_digests(F.col(t)).alias(t) for t in ("text", "edited", "next")))
-    rows = rows.withColumns({f"with_{t}": F.size("text") + F.size(t) for t in ("edited", "next")})
-    return compared(rows, keys).select(
-        "doc_id", "n_chars", F.lower(F.hex("edited_sha256")).alias("edited_sha256"), F.col("text").alias("fingerprint"), F.col("edited").alias("edited_fingerprint"),
+    sha = F.sha2(F.col("edited").cast("binary"), 256)
+    rows = docs.select("part", "row", "doc_id", n.alias("n_chars"), sha.alias("sha"), *(_digests(F.col(t)).alias(t) for t in ("text", "edited", "next")))
+    # A hash travels as four whole numbers.
+    quarters = {f"sha_{k}": F.conv(F.substring("sha", 1 + 16 * k, 16), 16, -10).cast("long") for k in range(4)}
+    rows = rows.withColumns(quarters | {f"with_{t}": F.size("text") + F.size(t) for t in ("edited", "next")})
+    return compared(rows, ["part", "row"], ["doc_id", "n_chars", "with_edited", "with_next", *quarters]).select(
+        "doc_id", "n_chars", F.lower(F.concat(*(F.lpad(F.hex(q), 16, "0") for q in quarters))).alias("edited_sha256"),
+        F.coalesce("text", F.lit("")).alias("fingerprint"), F.coalesce("edited", F.lit("")).alias("edited_fingerprint"),
         likeness(F.col("with_edited"), F.col("from_edited")).alias("near_edited"),
         likeness(F.col("with_next"), F.col("from_next")).alias("near_next"))
