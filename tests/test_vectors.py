@@ -40,6 +40,22 @@ def test_blocks_give_the_same_answer(spark, sf001):
     assert sorted(one.collect()) == sorted(many.collect())
 
 
+def test_few_questions_leave_the_corpus_where_it_is(spark, sf001):
+    hits = K.top_k(read_table(spark, sf001, "questions"), read_table(spark, sf001, "comment_vectors"),
+                   query_id="question_id", corpus_id="vec_id", match=("encoder",), k=5)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    before_scan = plan[plan.index("MapInArrow"):].split("Initial Plan")[0]
+    assert "Exchange" in plan and "Exchange" not in before_scan
+
+
+def test_questions_too_large_to_send_are_dealt_into_blocks(spark, sf001, monkeypatch):
+    q, c = read_table(spark, sf001, "questions"), read_table(spark, sf001, "comment_vectors")
+    search = lambda: sorted(K.top_k(q, c, query_id="question_id", corpus_id="vec_id", match=("encoder",), metric="l2", tie="vec_id").collect())
+    sent = search()
+    monkeypatch.setattr(K, "SENT_BYTES", 1000)
+    assert search() == sent
+
+
 def test_pack_undoes_widen(spark, sf001):
     stored = {r["vec_id"]: [float(x) for x in r["embedding"]] for r in
               read_table(spark, sf001, "comment_vectors").filter(F.size("embedding") == 384).collect()}

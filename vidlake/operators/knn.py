@@ -1,10 +1,11 @@
 """Nearest-neighbour search of a table of queries against a vector corpus.
 
-Exact search is a block product: queries and corpus are dealt into blocks, and
-each pair of blocks meets in one task, which scores them with matrix products and
-keeps the best ``k`` per query.  Candidates near a query's k-th score are rescored
+Exact search sends the queries to the corpus where they fit one block of checked
+size: every task scores the vectors that it reads and keeps the best ``k`` per
+query, and only these are shuffled.  More queries make it a block product: queries
+and corpus are dealt into blocks, and each pair of blocks meets in one task.
+Scores come from matrix products.  Candidates near a query's k-th score are rescored
 with sums in index order, so results don't depend on how rows were dealt.
-Neither table passes through the driver, and only survivors are shuffled again.
 
 Approximate search clusters the corpus into lists once (``build_index``) and
 then searches the lists whose centres are nearest to a query (``search_index``).
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from vidlake.functions.vector import l2_norm, l2_normalize
 # Rows of a block at most on average; smaller corpora are still dealt to all cores, in blocks of LEAST_ROWS.
 BLOCK_ROWS = 16384
 LEAST_ROWS = 1024
+# Queries of at most BLOCK_ROWS rows and so many bytes are sent to the corpus.
+SENT_BYTES = 64 << 20
 # Scores, and pairs scored once more, that a task holds at a time.
 SCORES_IN_MEMORY = 1 << 22
 PAIRS_IN_MEMORY = 1 << 13
@@ -70,6 +73,42 @@ def _cell_search(keys: Sequence[str], k: int, cosine: bool, tie: str | None):
     return pick
 
 
+def _scan_search(sent, keys: Sequence[str], by: list[str], k: int, cosine: bool, tie: str | None):
+    """The best ``k`` rows that a task reads for every query of the broadcast table ``sent``."""
+    pick = _cell_search(["_row", *keys], k, cosine, tie)
+    order = [("_row", "ascending"), ("score", "descending" if cosine else "ascending"),
+             *((c, "ascending") for c in ([tie] if tie else []) + ["_cid"])]
+
+    def groups(table: pa.Table) -> dict:
+        """Row numbers by the columns that must agree."""
+        return table.select(by).to_pandas().groupby(by, sort=False).indices
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, best = sent.value, None
+        own = {group: queries.take(pa.array(rows)) for group, rows in groups(queries).items()}
+        for batch in batches:
+            corpus = pa.Table.from_batches([batch])
+            found = [pick(own[group], corpus.take(pa.array(rows))) for group, rows in groups(corpus).items() if group in own]
+            if found:
+                best = pa.concat_tables(found if best is None else [best, *found]).sort_by(order)
+                row = best["_row"].to_numpy()
+                best = best.take(pa.array(np.flatnonzero(np.arange(len(row)) - np.searchsorted(row, row) < k)))
+        if best is not None:
+            yield from best.drop_columns("_row").to_batches()
+
+    return search
+
+
+def _sent(queries: DataFrame) -> pa.Table | None:
+    """The queries as one numbered table if they fit a block, else nothing."""
+    others = [F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in queries.columns if c != "_qvec"]
+    size = queries.agg(F.count("*"), F.sum(sum(others, 8 * F.size("_qvec")))).first()
+    if size[0] > BLOCK_ROWS or (size[1] or 0) > SENT_BYTES:
+        return None
+    table = queries.toArrow()
+    return table.append_column("_row", pa.array(np.arange(table.num_rows)))
+
+
 def _best_pairs(q: np.ndarray, c: np.ndarray, k: int, cosine: bool) -> list[np.ndarray]:
     """Query and corpus row numbers and exact scores; ties go to the smaller corpus row number."""
     q_squares, c_squares = _row_sums(q * q), _row_sums(c * c)
@@ -125,22 +164,29 @@ def top_k(queries: DataFrame, corpus: DataFrame, *, query_id: str | Sequence[str
     never match; clipped to [-1, 1]) or ``l2`` (Euclidean distance, smallest
     first).  Ties go to the smaller ``tie`` value when given, else to the smaller
     corpus id.  Scores are exact double-precision values.  ``blocks`` sets how
-    many blocks queries and corpus are dealt into.
+    many blocks queries and corpus are dealt into; without it, queries that fit
+    one block are sent to the corpus, which then isn't shuffled.
     """
     keys = [query_id] if isinstance(query_id, str) else list(query_id)
     extra = [tie] if tie else []
-    n_q, n_c = blocks or (_blocks(queries, 1), _blocks(corpus, corpus.sparkSession.sparkContext.defaultParallelism))
-    by = [f"_match{i}" for i in range(len(match))] + ["_dim", "_q", "_c"]
+    by = [f"_match{i}" for i in range(len(match))] + ["_dim"]
     matched = [F.col(m).alias(f"_match{i}") for i, m in enumerate(match)]
     q = queries.dropna(subset=[query_vec, *match]).select(
-        *keys, F.col(query_vec).alias("_qvec"), F.size(query_vec).alias("_dim"), *matched,
-        F.pmod(F.xxhash64(*keys), F.lit(n_q)).cast("int").alias("_q"), _every(n_c).alias("_c"))
+        *keys, F.col(query_vec).alias("_qvec"), F.size(query_vec).alias("_dim"), *matched)
     c = corpus.dropna(subset=[corpus_vec, *match]).select(
-        F.col(corpus_id).alias("_cid"), *extra, F.col(corpus_vec).alias("_vec"), F.size(corpus_vec).alias("_dim"), *matched,
-        F.pmod(F.xxhash64(corpus_id), F.lit(n_c)).cast("int").alias("_c"), _every(n_q).alias("_q"))
+        F.col(corpus_id).alias("_cid"), *extra, F.col(corpus_vec).alias("_vec"), F.size(corpus_vec).alias("_dim"), *matched)
     schema = T.StructType([*(q.schema[x] for x in keys), *(c.schema[x] for x in ["_cid", *extra]),
                            T.StructField("score", T.DoubleType())])
-    found = q.groupBy(*by).cogroup(c.groupBy(*by)).applyInArrow(_cell_search(keys, k, metric == "cosine", tie), schema)
+    sent = None if blocks else _sent(q)
+    if sent is not None:
+        table = corpus.sparkSession.sparkContext.broadcast(sent)
+        found = c.mapInArrow(_scan_search(table, keys, by, k, metric == "cosine", tie), schema)
+    else:
+        n_q, n_c = blocks or (_blocks(queries, 1), _blocks(corpus, corpus.sparkSession.sparkContext.defaultParallelism))
+        q = q.withColumns({"_q": F.pmod(F.xxhash64(*keys), F.lit(n_q)).cast("int"), "_c": _every(n_c)})
+        c = c.withColumns({"_c": F.pmod(F.xxhash64("_cid"), F.lit(n_c)).cast("int"), "_q": _every(n_q)})
+        by += ["_q", "_c"]
+        found = q.groupBy(*by).cogroup(c.groupBy(*by)).applyInArrow(_cell_search(keys, k, metric == "cosine", tie), schema)
     best = F.col("score").desc() if metric == "cosine" else F.col("score").asc()
     order = Window.partitionBy(*keys).orderBy(best, *extra, "_cid")
     return found.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k).select(
