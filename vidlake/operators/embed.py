@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,21 +28,18 @@ HASHING_ENCODER = "hashing-{dim}"
 
 
 def _densify(dim: int, normalize: bool):
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def densify(buckets: pd.Series, signs: pd.Series) -> pd.Series:
-        out = []
-        for b, s in zip(buckets, signs):
-            if b is None:
-                out.append(None)
-                continue
-            vec = np.zeros(dim, dtype=np.float64)
-            np.add.at(vec, np.asarray(b, dtype=np.int64), np.asarray(s, dtype=np.float64))
-            if normalize:
-                norm = np.linalg.norm(vec)
-                if norm > 0:
-                    vec /= norm
-            out.append(vec.astype(np.float32))
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def densify(buckets: pa.Array, signs: pa.Array) -> pa.Array:
+        """All texts of a batch in one matrix, a row each; null stays null."""
+        n = len(buckets)
+        row = np.repeat(np.arange(n), buckets.value_lengths().fill_null(0).to_numpy())
+        at = row * dim + buckets.flatten().to_numpy()
+        rows = np.bincount(at, weights=signs.flatten().to_numpy(), minlength=n * dim).reshape(n, dim)
+        if normalize:
+            norms = np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+            rows = rows / np.where(norms > 0, norms, 1)
+        offsets = pa.array(np.arange(n + 1, dtype=np.int32) * dim)
+        return pa.ListArray.from_arrays(offsets, pa.array(rows.astype(np.float32).ravel()), mask=buckets.is_null())
     return densify
 
 
