@@ -1,6 +1,9 @@
 """Vector jobs: hand-made search cases, laws, and approximate recall against the exact search."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +131,18 @@ def test_equal_vectors_tie_by_id(spark):
     corpus = spark.range(200).selectExpr("id", "array(cast(1 as float), cast(0 as float)) embedding")
     rows = K.top_k(questions, corpus, query_id=["a", "b"], corpus_id="id", k=3, blocks=(1, 4)).orderBy("rank").collect()
     assert [tuple(r) for r in rows] == [("x", 1, 1, 0, 1.0), ("x", 1, 2, 1, 1.0), ("x", 1, 3, 2, 1.0)]
+
+
+def test_search_memory_stays_small_in_large_blocks():
+    pick = np.random.default_rng(5)
+    q, c = (pick.standard_normal((n, 256)).astype(np.float32) for n in (6000, 16000))
+    table = lambda ids, x, name: pa.table({ids: np.arange(len(x)), name: pa.array(list(x)), "_dim": np.full(len(x), 256)})
+    queries, corpus = table("q", q, "_qvec"), table("_cid", c, "_vec")
+    tracemalloc.start()
+    found = K._cell_search(["q"], 3, True, None)(queries, corpus).to_pandas()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 << 20
+    some = found[found["q"] % 100 == 0].sort_values(["q", "score"], ascending=[True, False])
+    q, c = (x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None] for x in (q[::100], c))
+    assert some["_cid"].to_numpy().reshape(-1, 3).tolist() == np.argsort(-(q @ c.T), axis=1)[:, :3].tolist()
