@@ -146,3 +146,10 @@ def test_search_memory_stays_small_in_large_blocks():
     some = found[found["q"] % 100 == 0].sort_values(["q", "score"], ascending=[True, False])
     q, c = (x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None] for x in (q[::100], c))
     assert some["_cid"].to_numpy().reshape(-1, 3).tolist() == np.argsort(-(q @ c.T), axis=1)[:, :3].tolist()
+
+
+def test_vectors_are_only_copied_for_queries_of_their_group(spark):
+    queries = spark.range(40000).selectExpr("id % 400 as list")
+    corpus = spark.range(8000).selectExpr("id % 400 as list")
+    dealt = K._dealt(queries, corpus, ["list"], 1000).select("_nq", "_nc").distinct().collect()
+    assert [tuple(r) for r in dealt] == [(1, 1)]
