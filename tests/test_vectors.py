@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from vidlake.operators import embed as E
 from vidlake.operators import knn as K
 from vidlake.operators import vectors as V
-from vidlake.plans.retrieval import approx_knn_comments, build_comment_index, pack_vectors, retrieve_distinct
+from vidlake.operators.growing_index import GrowingIndex
+from vidlake.plans.retrieval import approx_knn_comments, build_comment_index, grow_by_run, pack_vectors, retrieve_distinct
 from vidlake.sources.tables import read_table
 
 
@@ -153,3 +155,27 @@ def test_vectors_are_only_copied_for_queries_of_their_group(spark):
     corpus = spark.range(8000).selectExpr("id % 400 as list")
     dealt = K._dealt(queries, corpus, ["list"], 1000).select("_nq", "_nc").distinct().collect()
     assert [tuple(r) for r in dealt] == [(1, 1)]
+
+
+def test_encoding_a_large_batch_holds_few_texts_in_double_precision():
+    n, dim = 10000, 384
+    buckets = pa.array([[i % dim, i % 7] if i % 5 else None for i in range(n)], pa.list_(pa.int32()))
+    signs = pa.array([[1.0, -1.0] if i % 5 else None for i in range(n)], pa.list_(pa.float64()))
+    tracemalloc.start()
+    found = E._densify(dim, True).func(buckets, signs)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40 << 20
+    assert found[5].as_py() is None and len(found) == n
+    assert {i: x for i, x in enumerate(found[9999].as_py()) if x} == {9999 % dim: pytest.approx(0.5 ** 0.5), 9999 % 7: pytest.approx(-0.5 ** 0.5)}
+
+
+def test_a_run_reads_only_the_vectors_that_it_adds(spark, scratch, monkeypatch):
+    vectors = spark.createDataFrame([(i, f"c{i}", "v", "", "", "e", [1.0, float(i)]) for i in range(4)],
+                                    "vec_id long, comment_id string, video_id string, title string, text string, encoder string, embedding array<float>")
+    runs = spark.createDataFrame([("b", 0, 1), ("b", 1, 1), ("a", 1, 2), ("a", 2, 2), ("a", 9, 2)], "run_id string, vec_id long, indexed_at int")
+    added = []
+    monkeypatch.setattr(GrowingIndex, "add", lambda self, new: added.append(
+        ("Join" in new._jdf.queryExecution().toString(), sorted((r["vec_id"], r["added_run_id"]) for r in new.collect()))))
+    grow_by_run(spark, runs, vectors, scratch)
+    assert added == [(False, [(0, "b"), (1, "b")]), (False, [(2, "a")])]
