@@ -25,21 +25,28 @@ from pyspark.sql import types as T
 
 TOKEN_PATTERN = r"\p{IsHan}+|\p{IsHiragana}+|[\p{IsKatakana}ー]+|[\p{L}\p{N}]+"
 HASHING_ENCODER = "hashing-{dim}"
+# Texts whose counts are held in double precision at a time.
+ROWS_IN_MEMORY = 1024
 
 
 def _densify(dim: int, normalize: bool):
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def densify(buckets: pa.Array, signs: pa.Array) -> pa.Array:
-        """All texts of a batch in one matrix, a row each; null stays null."""
+        """Texts become rows of a matrix, some at a time; null stays null."""
         n = len(buckets)
-        row = np.repeat(np.arange(n), buckets.value_lengths().fill_null(0).to_numpy())
-        at = row * dim + buckets.flatten().to_numpy()
-        rows = np.bincount(at, weights=signs.flatten().to_numpy(), minlength=n * dim).reshape(n, dim)
-        if normalize:
-            norms = np.sqrt((rows * rows).sum(axis=1, keepdims=True))
-            rows = rows / np.where(norms > 0, norms, 1)
-        offsets = pa.array(np.arange(n + 1, dtype=np.int32) * dim)
-        return pa.ListArray.from_arrays(offsets, pa.array(rows.astype(np.float32).ravel()), mask=buckets.is_null())
+        ends = np.concatenate([[0], np.cumsum(buckets.value_lengths().fill_null(0).to_numpy())])
+        bucket, sign = buckets.flatten().to_numpy(), signs.flatten().to_numpy()
+        out = np.empty((n, dim), np.float32)
+        for at in range(0, n, ROWS_IN_MEMORY):
+            some = ends[at:at + ROWS_IN_MEMORY + 1]
+            own, m = slice(some[0], some[-1]), len(some) - 1
+            cells = np.repeat(np.arange(m), np.diff(some)) * dim + bucket[own]
+            rows = np.bincount(cells, weights=sign[own], minlength=m * dim).reshape(m, dim)
+            if normalize:
+                norms = np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+                rows = rows / np.where(norms > 0, norms, 1)
+            out[at:at + m] = rows
+        return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * dim), pa.array(out.ravel()), mask=buckets.is_null())
     return densify
 
 
