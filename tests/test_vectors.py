@@ -179,3 +179,15 @@ def test_a_run_reads_only_the_vectors_that_it_adds(spark, scratch, monkeypatch):
         ("Join" in new._jdf.queryExecution().toString(), sorted((r["vec_id"], r["added_run_id"]) for r in new.collect()))))
     grow_by_run(spark, runs, vectors, scratch)
     assert added == [(False, [(0, "b"), (1, "b")]), (False, [(2, "a")])]
+
+
+def test_a_search_by_list_sends_each_question_once(spark, sf001, scratch, monkeypatch):
+    questions, corpus = read_table(spark, sf001, "questions"), read_table(spark, sf001, "comment_vectors")
+    K.build_index(corpus, f"{scratch}/index", corpus_id="vec_id", lists=8)
+    sizes, send = [], K._sent
+    monkeypatch.setattr(K, "_sent", lambda queries, most: sizes.append(queries.count()) or send(queries, most))
+    search = lambda: sorted(K.search_index(spark, f"{scratch}/index", questions, query_id="question_id", corpus_id="vec_id", probed=0.5).collect())
+    sent = search()
+    assert sent and 0 < sizes[-1] <= questions.count()
+    monkeypatch.setattr(K, "SENT_BYTES", 0)
+    assert search() == sent
