@@ -191,3 +191,44 @@ def test_a_search_by_list_sends_each_question_once(spark, sf001, scratch, monkey
     assert sent and 0 < sizes[-1] <= questions.count()
     monkeypatch.setattr(K, "SENT_BYTES", 0)
     assert search() == sent
+
+
+def test_a_block_search_lets_go_of_corpus_rows_as_they_pass():
+    pick = np.random.default_rng(6)
+    dim, n, held = 256, 2000, []
+    whole = pa.schema([("q", pa.int64()), ("_qvec", pa.list_(pa.float32())), ("_cid", pa.int64()), ("_vec", pa.list_(pa.float32())),
+                       ("_dim", pa.int32()), ("_q", pa.int32()), ("_asks", pa.bool_())])
+
+    def batch(at, block, asks, x):
+        own = {("q" if asks else "_cid"): pa.array(np.arange(at, at + len(x))), ("_qvec" if asks else "_vec"): pa.array(list(x), pa.list_(pa.float32()))}
+        rest = {"_dim": np.full(len(x), dim), "_q": np.full(len(x), block), "_asks": np.full(len(x), asks)}
+        return pa.RecordBatch.from_arrays([pa.array((own | rest).get(f.name, pa.nulls(len(x), f.type))).cast(f.type) for f in whole], schema=whole)
+
+    queries = [pick.standard_normal((50, dim)).astype(np.float32) for _ in range(2)]
+    best = [np.zeros((50, 0)), np.zeros((50, 0))]
+
+    def batches():
+        for block in range(3):  # nothing is asked of the last one
+            if block < 2:
+                yield batch(100 * block, block, True, queries[block])
+            for at in range(0, 20 * n, n):
+                x = pick.standard_normal((n, dim)).astype(np.float32)
+                if block < 2:
+                    unit = (x / np.linalg.norm(x.astype(float), axis=1)[:, None]).T
+                    best[block] = np.hstack([best[block], queries[block].astype(float) @ unit])
+                yield batch(at, block, False, x)
+                held.append(pa.total_allocated_bytes())
+
+    before = pa.total_allocated_bytes()
+    found = pa.Table.from_batches(K._block_search(["q"], ["_dim", "_q"], 3, True, None)(batches())).to_pandas()
+    assert max(held) - before < 16 << 20  # all corpus rows of a block take 40 MB
+    found = found.sort_values(["q", "score"], ascending=[True, False])
+    assert found["q"].tolist() == [q for start in (0, 100) for q in range(start, start + 50) for _ in range(3)]
+    assert found["_cid"].to_numpy().reshape(-1, 3).tolist() == np.argsort(-np.vstack(best), axis=1)[:, :3].tolist()
+
+
+def test_a_filter_on_vectors_does_not_encode_texts_twice(spark):
+    texts = spark.createDataFrame([(1, "good song"), (2, None)], "id int, text string")
+    vectors = E.embed(texts, "text").dropna(subset=["embedding"])
+    assert [r["id"] for r in vectors.collect()] == [1]
+    assert vectors._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -47,7 +47,8 @@ def _densify(dim: int, normalize: bool):
                 rows = rows / np.where(norms > 0, norms, 1)
             out[at:at + m] = rows
         return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * dim), pa.array(out.ravel()), mask=buckets.is_null())
-    return densify
+    # Else a filter on the vectors, such as one for nulls, would encode every text a second time in another Python process.
+    return densify.asNondeterministic()
 
 
 def hashing_embedding(text: Column | str, dim: int = 384, normalize: bool = True) -> Column:
